@@ -78,6 +78,17 @@ def join_dates(df: DataFrame, dates: DataFrame, fact_key: str = "payment_date_ke
     return df.join(dates, df[fact_key] == dates[dim_key], "left")
 
 
+def payments_star(fact: DataFrame, customers: DataFrame, projects: DataFrame,
+                  dates: DataFrame) -> DataFrame:
+    """The payment rows of the wide table: every payment with its customer,
+    project and calendar attributes (left joins, so a payment stream can be
+    joined to static dimensions)."""
+    renamed = dimension_columns(customers, "customer", "customer_key")
+    wide = fact_columns(fact).join(renamed, F.col("customer_key") == F.col("dim_customer_key"), "left")
+    wide = join_projects(wide, dimension_columns(projects, "project", "project_key"))
+    return join_dates(wide, dates)
+
+
 def star_join(fact: DataFrame, customers: DataFrame, projects: DataFrame,
               dates: DataFrame) -> DataFrame:
     """The wide table: every payment with its customer, project and calendar

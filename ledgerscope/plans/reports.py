@@ -79,6 +79,33 @@ def monthly_payload(report: DataFrame) -> DataFrame:
                         {"Mes": "month_name", "MargenGanancia": "profit_margin"}, ["month"])
 
 
+def paid_by_customer(fact: DataFrame) -> DataFrame:
+    """Payment rows and amount per fact customer key (null keys form one group)."""
+    return fact.groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("payment_amount").alias("_amount"))
+
+
+def customer_multiplicity(customers: DataFrame) -> DataFrame:
+    """How many dimension rows carry each customer key."""
+    return (customers.where(F.col("customer_key").isNotNull())
+            .groupBy(F.col("customer_key").alias("_dim_key")).agg(F.count(F.lit(1)).alias("_m")))
+
+
+def expand_customer_totals(paid: DataFrame, customers: DataFrame, with_unpaid: bool = True) -> DataFrame:
+    """Per-key totals of the customer-preserving join from per-key payment totals."""
+    listed = customer_multiplicity(customers)
+    joined = paid.join(listed, paid["customer_key"] == listed["_dim_key"],
+                       "full" if with_unpaid else "left")
+    m = F.coalesce(F.col("_m"), F.lit(1))
+    return joined.select(
+        F.coalesce(F.col("customer_key"), F.col("_dim_key")).alias("customer_key"),
+        F.when(F.col("_rows").isNotNull(), F.col("_rows") * m).otherwise(F.lit(0))
+        .cast("bigint").alias("payment_count"),
+        (F.col("_amount") * m).cast("decimal(28,2)").alias("amount_total"),
+        F.col("_m").isNotNull().alias("in_dimension"),
+    )
+
+
 def customer_totals(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Payments and amount per customer key of the customer-preserving join.
 
@@ -89,19 +116,7 @@ def customer_totals(fact: DataFrame, customers: DataFrame) -> DataFrame:
     small tables are joined. A key listed ``m`` times in the dimension
     multiplies its payments by ``m``.
     """
-    paid = fact.groupBy("customer_key").agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum("payment_amount").alias("_amount"))
-    listed = (customers.where(F.col("customer_key").isNotNull())
-              .groupBy(F.col("customer_key").alias("_dim_key")).agg(F.count(F.lit(1)).alias("_m")))
-    joined = paid.join(listed, paid["customer_key"] == listed["_dim_key"], "full")
-    m = F.coalesce(F.col("_m"), F.lit(1))
-    return joined.select(
-        F.coalesce(F.col("customer_key"), F.col("_dim_key")).alias("customer_key"),
-        F.when(F.col("_rows").isNotNull(), F.col("_rows") * m).otherwise(F.lit(0))
-        .cast("bigint").alias("payment_count"),
-        (F.col("_amount") * m).cast("decimal(28,2)").alias("amount_total"),
-        F.col("_m").isNotNull().alias("in_dimension"),
-    )
+    return expand_customer_totals(paid_by_customer(fact), customers)
 
 
 def unpaid_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
