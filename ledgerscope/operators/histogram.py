@@ -28,8 +28,10 @@ from ledgerscope.operators.ranks import (
 
 
 def bin_parameters(df: DataFrame, column: str, keys: Sequence[str] = (),
-                   approximate: bool = False, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Per group: ``n, _a`` (min), ``_b`` (max), ``_nbins`` and ``_step``."""
+                   approximate: bool = False, accuracy: int = DEFAULT_ACCURACY,
+                   bins: int | None = None) -> DataFrame:
+    """Per group: ``n, _a`` (min), ``_b`` (max), ``_nbins`` and ``_step``;
+    ``bins`` fixes the bin count instead of choosing it."""
     keys = list(keys)
     quant = approx_quantiles if approximate else exact_quantiles
     q = quant(df, column, [0.25, 0.75], ["_q1", "_q3"], keys,
@@ -38,7 +40,8 @@ def bin_parameters(df: DataFrame, column: str, keys: Sequence[str] = (),
     sturges = (b - a) / (F.log2(n) + F.lit(1.0))
     fd = F.lit(2.0) * (F.col("_q3") - F.col("_q1")) * F.pow(n, F.lit(-1.0 / 3.0))
     width = F.when(fd > 0, F.least(fd, sturges)).otherwise(sturges)
-    nbins = F.when(a == b, F.lit(1)).otherwise(F.ceil((b - a) / width)).cast("int")
+    chosen = F.lit(bins) if bins else F.ceil((b - a) / width)
+    nbins = F.when(a == b, F.lit(1)).otherwise(chosen).cast("int")
     return fit(q.where(F.col("n") > 0)
                .select(*keys, "n", "_a", "_b", nbins.alias("_nbins"))
                .withColumn("_step", (F.col("_b") - F.col("_a")) / F.col("_nbins")))
@@ -72,7 +75,7 @@ def bin_index(value: str):
 
 
 def histogram(df: DataFrame, column: str, keys: Sequence[str] = (), approximate: bool = False,
-              accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+              accuracy: int = DEFAULT_ACCURACY, bins: int | None = None) -> DataFrame:
     """``keys, bin, lower, upper, count`` per group over the non-null values,
     empty bins included; a group's counts sum to its number of values.
 
@@ -80,7 +83,7 @@ def histogram(df: DataFrame, column: str, keys: Sequence[str] = (), approximate:
     from an approximate sketch; bins and counts are still exact for that count.
     """
     keys = list(keys)
-    params = bin_parameters(df, column, keys, approximate, accuracy)
+    params = bin_parameters(df, column, keys, approximate, accuracy, bins)
     values = df.select(*keys, F.col(column).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
     binned = attach(values, params, keys).select(*keys, bin_index("_v").alias("bin"))
