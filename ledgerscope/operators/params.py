@@ -3,9 +3,9 @@
 Fit-then-apply operators (fences, bounds, scaler, bin edges, bandwidths)
 reduce the data to one row per group and then apply that row to every data
 row. ``fit`` runs the reduction once: when it has at most
-``MAX_COLLECTED_GROUPS`` rows it becomes a local table (planned as a cheap
-broadcast of known size), otherwise it is written to the shared folder and
-joined like any other table. ``attach`` applies it: a single global row
+``MAX_COLLECTED_GROUPS`` rows it becomes a table of literals (a broadcast of
+proven size), otherwise it is written to the shared folder and joined like
+any other table, leaving the join strategy to the planner. ``attach`` applies it: a single global row
 becomes literals in the projection, keyed rows are joined on null-safe keys.
 """
 
@@ -18,14 +18,25 @@ from pyspark.sql import functions as F
 
 from ledgerscope.sources.tables import materialize
 
-MAX_COLLECTED_GROUPS = 10_000
+MAX_COLLECTED_GROUPS = 2_000
+
+
+def literal_table(spark, rows, schema) -> DataFrame:
+    """A small table made of literals, evaluated in the JVM without Python
+    workers and hinted for broadcast (callers keep it to a bounded size)."""
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                       for f in schema.fields])
+    structs = [F.struct(*[F.lit(row[i]).cast(f.dataType).alias(f.name)
+                          for i, f in enumerate(schema.fields)]) for row in rows]
+    return F.broadcast(spark.range(1).select(F.inline(F.array(*structs))))
 
 
 def fit(df: DataFrame, limit: int = MAX_COLLECTED_GROUPS) -> DataFrame:
     """Evaluate a per-group parameter table once."""
     rows = df.limit(limit + 1).collect()
     if len(rows) <= limit:
-        return df.sparkSession.createDataFrame(rows, df.schema)
+        return literal_table(df.sparkSession, rows, df.schema)
     return materialize(df, "parameters")
 
 

@@ -15,7 +15,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.operators.params import attach, fit, join_groups
+from pyspark.sql.types import StringType, StructField, StructType
+
+from ledgerscope.operators.params import attach, fit, join_groups, literal_table
 from ledgerscope.operators.ranks import (
     DEFAULT_ACCURACY,
     RankTarget,
@@ -57,7 +59,8 @@ def describe(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (),
     stats = stats.select(*keys, "variable", F.col("n").alias("count"), "mean", "std", "min",
                          "p25", "p50", "p75", "max")
     if not keys:
-        names = df.sparkSession.createDataFrame([(c,) for c in columns], "variable string")
+        names = literal_table(df.sparkSession, [(c,) for c in columns],
+                              StructType([StructField("variable", StringType())]))
         stats = names.join(stats, "variable", "left").select(
             "variable", F.coalesce("count", F.lit(0)).alias("count"), *SUMMARY_COLUMNS[1:])
     return stats.orderBy(*keys, _variable_order(columns))

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StringType, StructField, StructType
+
+from ledgerscope.operators.params import literal_table
 from ledgerscope.session import output_root
 from ledgerscope.sources.tables import publish_and_read
 from ledgerscope.sources.warehouse import load_table
@@ -63,7 +66,8 @@ def audit_foreign_keys(counts: DataFrame, known: DataFrame) -> DataFrame:
         F.sum(F.when(orphan, F.col("rows")).otherwise(0)).alias("orphan_rows"),
         F.count_if(orphan).alias("orphan_keys"),
     )
-    names = counts.sparkSession.createDataFrame([(fk,) for fk, _, _ in REFERENCES], "fk_column string")
+    names = literal_table(counts.sparkSession, [(fk,) for fk, _, _ in REFERENCES],
+                          StructType([StructField("fk_column", StringType())]))
     out = names.join(audit, "fk_column", "left")
     return out.select("fk_column", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                      for c in ("fact_rows", "null_rows", "unknown_member_rows",

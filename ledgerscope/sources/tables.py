@@ -41,8 +41,8 @@ def publish_tables(tables: dict[str, DataFrame], root: str, run_id: str | None =
     spark = next(iter(tables.values())).sparkSession
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{root}/{name}/run={run_id}")
-    marker = spark.createDataFrame([(name,) for name in tables], "table string")
-    marker.coalesce(1).write.mode("errorifexists").parquet(f"{root}/{COMMITS}/run={run_id}")
+    marker = spark.range(1).select(F.explode(F.array(*[F.lit(name) for name in tables])).alias("table"))
+    marker.write.mode("errorifexists").parquet(f"{root}/{COMMITS}/run={run_id}")
     return run_id
 
 
