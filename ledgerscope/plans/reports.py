@@ -11,12 +11,13 @@ payment row and pools all years; project state is compared exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.filters import (
     DELIVERED,
     filter_known_year,
+    known_year,
     filter_month_range,
     filter_state,
 )
@@ -135,48 +136,111 @@ def payment_margin_pairs(fact: DataFrame, projects: DataFrame) -> DataFrame:
     return joined.select("payment_amount", "project_profit_margin")
 
 
+def star_report(warehouse, calendar: list[str], date_filter: Column, measure: str,
+                state: str | None = DELIVERED, by_state: bool = False) -> DataFrame:
+    """A report over the wide table's payment rows, planned for very large facts.
+
+    Equal to filtering ``star_join`` (calendar attributes by ``date_filter``,
+    project state by ``state``) and grouping by ``calendar`` (plus the project
+    state when ``by_state``), with ``measure`` either ``"count"`` (rows with a
+    matched project) or ``"margin"`` (exact margin sum, one addend per row).
+
+    Instead of joining every payment to the customer and project dimensions,
+    payments placed on the calendar (a broadcast of the fixed-size calendar)
+    are first reduced to row counts per customer key, project key and
+    calendar attributes, with partial aggregation before the shuffle. Only
+    those counts meet the projects, and the customer dimension enters as the
+    number of rows per customer key, applied to per-customer totals: a
+    customer holding a third of all payments is then a few rows per period.
+    Customers without payments never reach these reports, because the filters
+    reject their null calendar and project attributes.
+    """
+    fact, customers, projects, dates = (warehouse.fact, warehouse.customers,
+                                        warehouse.projects, warehouse.dates)
+    placed = (fact.select("customer_key", "project_key", "payment_date_key")
+              .join(dates.select("date_key", *calendar), F.col("payment_date_key") == F.col("date_key"))
+              .where(date_filter))
+    reduced = placed.groupBy("customer_key", "project_key", *calendar).agg(F.count(F.lit(1)).alias("_rows"))
+    dims = projects.select(F.col("project_key").alias("_pk"), "project_state", "project_profit_margin")
+    if state is not None:
+        dims = dims.where(F.col("project_state") == F.lit(state))
+    joined = reduced.join(dims, F.col("project_key") == F.col("_pk"), "inner" if state is not None else "left")
+    matched = F.col("_pk").isNotNull()
+    group = ["customer_key", *calendar] + (["project_state"] if by_state else [])
+    per_customer = joined.groupBy(*group).agg(
+        F.sum(F.when(matched, F.col("_rows")).otherwise(F.lit(0))).alias("_count"),
+        F.sum(F.col("project_profit_margin") * F.col("_rows")).alias("_margin"),
+        F.sum(F.when(F.col("project_profit_margin").isNotNull(), F.col("_rows"))).alias("_margin_rows"))
+    listed = customer_multiplicity(customers)
+    weighted = per_customer.join(listed, F.col("customer_key") == F.col("_dim_key"), "left")
+    m = F.coalesce(F.col("_m"), F.lit(1))
+    final = weighted.groupBy(*group[1:]).agg(
+        F.sum(F.col("_count") * m).cast("bigint").alias("_count"),
+        F.sum(F.col("_margin") * m).alias("_margin"),
+        F.sum(F.col("_margin_rows")).alias("_margin_rows"))
+    if measure == "count":
+        value = F.col("_count")
+    else:
+        value = F.when(F.col("_margin_rows") > 0, F.col("_margin")).cast("decimal(28,2)")
+    return final.select(*group[1:], value.alias("_value"))
+
+
+def _calendar_range(first: int, last: int) -> Column:
+    return F.col("month").between(F.lit(first), F.lit(last))
+
+
 # -- jobs --------------------------------------------------------------------
 
 def projects_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment rows of delivered projects per payment year, ascending."""
-    return delivered_per_year(star(spark, source_dir))
+    report = star_report(load_warehouse(spark, source_dir), ["year"], known_year(), "count")
+    return report.select("year", F.col("_value").alias("project_count")).orderBy("year")
 
 
 def projects_per_year_payload(spark: SparkSession, source_dir: str) -> DataFrame:
     """The yearly report as one JSON document under the key ``project``."""
-    return yearly_payload(delivered_per_year(star(spark, source_dir)))
+    return yearly_payload(projects_per_year(spark, source_dir))
 
 
 def margin_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered-project margin per calendar month 1..12, years pooled."""
-    return delivered_margin_by_month(star(spark, source_dir), 1, 12)
+    return margin_by_month_range(spark, source_dir, 1, 12)
 
 
 def margin_by_month_range(spark: SparkSession, source_dir: str, first: int = 0,
                           last: int = 6) -> DataFrame:
     """The monthly report for an inclusive month range; month 0 is the
     unknown-date member and forms its own group."""
-    return delivered_margin_by_month(star(spark, source_dir), first, last)
+    report = star_report(load_warehouse(spark, source_dir), ["month", "month_name"],
+                         _calendar_range(first, last), "margin")
+    return report.select("month", "month_name", F.col("_value").alias("profit_margin")).orderBy("month")
 
 
 def margin_by_month_payload(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly report as one JSON document under the key ``margins``."""
-    return monthly_payload(delivered_margin_by_month(star(spark, source_dir), 1, 12))
+    return monthly_payload(margin_by_month(spark, source_dir))
 
 
 def delivered_payments_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """The yearly report split by month, years not pooled."""
-    return delivered_per_year_month(star(spark, source_dir))
+    report = star_report(load_warehouse(spark, source_dir), ["year", "month"], known_year(), "count")
+    return report.select("year", "month", F.col("_value").alias("payment_count")).orderBy("year", "month")
 
 
 def margin_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly margin per year and month, without the unknown year."""
-    return delivered_margin_by_year_month(star(spark, source_dir))
+    report = star_report(load_warehouse(spark, source_dir), ["year", "month", "month_name"],
+                         known_year(), "margin")
+    return report.select("year", "month", "month_name", F.col("_value").alias("profit_margin")) \
+        .orderBy("year", "month")
 
 
 def payments_per_year_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment rows per payment year and project state as stored (null is a state)."""
-    return payments_per_year_and_state(star(spark, source_dir))
+    report = star_report(load_warehouse(spark, source_dir), ["year"], known_year(), "count",
+                         state=None, by_state=True)
+    return report.select("year", "project_state", F.col("_value").alias("project_count")) \
+        .orderBy("year", "project_state")
 
 
 def payment_margins(spark: SparkSession, source_dir: str) -> DataFrame:
