@@ -13,28 +13,74 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    ByteType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from ledgerscope.sources.tables import materialize
 
 MAX_COLLECTED_GROUPS = 2_000
 
 
+def _sql_literal(value, dtype: DataType) -> str:
+    """``value`` as a Spark SQL expression of type ``dtype``."""
+    type_name = dtype.simpleString()
+    if value is None:
+        return f"CAST(NULL AS {type_name})"
+    if isinstance(dtype, StringType):
+        return f"CAST(X'{value.encode('utf-8').hex()}' AS STRING)"
+    if isinstance(dtype, (DoubleType, FloatType)):
+        text = "NaN" if math.isnan(value) else ("Infinity" if value > 0 else "-Infinity") \
+            if math.isinf(value) else repr(float(value))
+        return f"CAST('{text}' AS {type_name})"
+    if isinstance(dtype, BooleanType):
+        return "TRUE" if value else "FALSE"
+    return f"CAST('{value}' AS {type_name})"
+
+
+_SIMPLE = (StringType, DoubleType, FloatType, BooleanType, LongType, IntegerType, ShortType,
+           ByteType, DecimalType, DateType, TimestampType, TimestampNTZType)
+
+
 def literal_table(spark, rows, schema) -> DataFrame:
-    """A small table made of literals, evaluated in the JVM without Python
-    workers and hinted for broadcast (callers keep it to a bounded size)."""
+    """A small table of literal rows, planned as a local relation of known size
+    (so joins broadcast it) and built with one SQL statement; callers keep it
+    to a bounded number of rows."""
+    fields = schema.fields
+    names = ", ".join(f"`{f.name}`" for f in fields)
     if not rows:
-        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
-                                       for f in schema.fields])
-    structs = [F.struct(*[F.lit(row[i]).cast(f.dataType).alias(f.name)
-                          for i, f in enumerate(schema.fields)]) for row in rows]
+        cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+        return spark.sql(f"SELECT {cols} WHERE FALSE")
+    if all(isinstance(f.dataType, _SIMPLE) for f in fields):
+        values = ", ".join("(" + ", ".join(_sql_literal(row[i], f.dataType) for i, f in enumerate(fields)) + ")"
+                           for row in rows)
+        return F.broadcast(spark.sql(f"SELECT * FROM VALUES {values} AS t({names})"))
+    structs = [F.struct(*[F.lit(row[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(fields)])
+               for row in rows]
     return F.broadcast(spark.range(1).select(F.inline(F.array(*structs))))
 
 
 def fit(df: DataFrame, limit: int = MAX_COLLECTED_GROUPS) -> DataFrame:
     """Evaluate a per-group parameter table once."""
-    rows = df.limit(limit + 1).collect()
+    # Limit then coalesce: one job over all partitions, instead of the
+    # incremental partition-by-partition scan of a plain limited collect.
+    rows = df.limit(limit + 1).coalesce(1).collect()
     if len(rows) <= limit:
         return literal_table(df.sparkSession, rows, df.schema)
     return materialize(df, "parameters")

@@ -2,13 +2,14 @@
 
 The pipeline is star join -> clean table -> margin percentage -> summary,
 fences and outliers -> winsorized percentage -> scaler -> standardized
-covariance. Jobs here are lazy except where a table must be published; within
-one job the expensive clean table is built by one deduplicating shuffle whose
-output every later pass reuses (Spark reuses the identical exchange).
+covariance. The clean and winsorized tables are staged once per version of the
+input files (see ``staged_clean``); statistics are evaluated when the job is
+called (they are small), row-level results stay lazy.
 """
 
 from __future__ import annotations
 
+import ledgerscope
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,8 @@ from ledgerscope.operators.stats import (
 from ledgerscope.plans.reports import star
 from ledgerscope.session import output_root
 from ledgerscope.sources.payloads import split_json
-from ledgerscope.sources.tables import materialize, publish_and_read
+from ledgerscope.sources.tables import input_fingerprint, publish_and_read, staged
+from ledgerscope.sources.warehouse import table_path
 
 NUMERIC_COLUMNS = ("payment_amount", "project_profit_margin", "year", "month", PERCENTAGE)
 SCALED_COLUMNS = ("payment_amount", "project_profit_margin", PERCENTAGE)
@@ -98,23 +100,37 @@ def clean_payments_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean(star(spark, source_dir))
 
 
+def _fingerprint(spark: SparkSession, source_dir: str, step: str) -> str:
+    tables = ("fact_payment", "dim_customer", "dim_project", "dim_date")
+    salt = f"{ledgerscope.__version__}|{step}|{','.join(ANALYSIS_COLUMNS)}|{WINSOR_LIMITS}"
+    return input_fingerprint(spark, [table_path(source_dir, t) for t in tables], salt)
+
+
 def staged_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The clean table written once to the shared folder and read back.
+    """The clean table, stored once per version of the input files.
 
     Jobs that read the clean table several times (sketch, exact count,
-    fences) use this so the star join and the deduplicating shuffle run once
-    and later passes scan only the columns they need."""
-    return materialize(clean_payments_table(spark, source_dir), "clean_payments")
+    fences) use this, so the star join and the deduplicating shuffle run once
+    per load of the warehouse and later passes scan only the columns they
+    need."""
+    return staged(clean_payments_table(spark, source_dir), "clean_payments",
+                  _fingerprint(spark, source_dir, "clean"))
+
+
+def staged_winsorized(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The winsorized table, stored once per version of the input files."""
+    return staged(winsorized(staged_clean(spark, source_dir)), "winsorized_payments",
+                  _fingerprint(spark, source_dir, "winsorized"))
 
 
 def winsorized_payments_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The winsorized table over the staged clean table."""
-    return winsorized(staged_clean(spark, source_dir))
+    return staged_winsorized(spark, source_dir)
 
 
 def clean_payments(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and publish the clean table (a rerun replaces it whole)."""
-    return publish_and_read(clean_payments_table(spark, source_dir),
+    return publish_and_read(staged_clean(spark, source_dir),
                             analysis_dir(spark, output_dir), "clean_payments")
 
 

@@ -28,6 +28,7 @@ from ledgerscope.plans.analysis import (
     NUMERIC_COLUMNS,
     SCALED_COLUMNS,
     staged_clean,
+    staged_winsorized,
     winsorized,
 )
 from ledgerscope.session import output_root
@@ -88,8 +89,7 @@ def heatmap(winsorized_df: DataFrame) -> DataFrame:
 # -- jobs --------------------------------------------------------------------
 
 def _inputs(spark, source_dir):
-    clean_df = staged_clean(spark, source_dir)
-    return clean_df, winsorized(clean_df)
+    return staged_clean(spark, source_dir), staged_winsorized(spark, source_dir)
 
 
 def payment_amount_histogram(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

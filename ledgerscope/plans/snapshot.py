@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from ledgerscope.plans import charts
 from ledgerscope.plans.analysis import (
-    clean_payments_table,
     snapshot_scalars,
-    winsorized,
+    staged_clean,
+    staged_winsorized,
 )
 from ledgerscope.session import output_root
-from ledgerscope.sources.tables import materialize, publish_tables
+from ledgerscope.sources.tables import publish_tables
 
 # Chart table names and how each is derived from (clean, winsorized).
 CHARTS = {
@@ -36,9 +36,8 @@ CHARTS = {
 
 
 def staged_tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Clean and winsorized tables, each written once to the shared folder."""
-    clean_df = materialize(clean_payments_table(spark, source_dir), "clean_payments")
-    return clean_df, materialize(winsorized(clean_df), "winsorized_payments")
+    """Clean and winsorized tables, each stored once per version of the inputs."""
+    return staged_clean(spark, source_dir), staged_winsorized(spark, source_dir)
 
 
 def analysis_snapshot(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ them.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -81,3 +82,36 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = f"{shared_dir(spark)}/ledgerscope/_staging/{new_run_id()}/{label}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def input_fingerprint(spark: SparkSession, paths, salt: str = "") -> str:
+    """Identity of the files under ``paths``: a hash of every file's path,
+    length and modification time (listed, not read), plus ``salt``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha256(salt.encode())
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        files = fs.listFiles(hpath, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+        digest.update("\n".join(sorted(entries)).encode())
+    return digest.hexdigest()[:24]
+
+
+def staged(df: DataFrame, label: str, fingerprint: str) -> DataFrame:
+    """``df`` stored once per input fingerprint in the shared folder.
+
+    The first job over a given set of input files writes and commits the
+    table; later jobs over the same, unchanged files read it. Any change to
+    the inputs changes the fingerprint, so a stale copy is never read.
+    """
+    spark = df.sparkSession
+    root = f"{shared_dir(spark)}/ledgerscope/_staging/{label}-{fingerprint}"
+    run_id = latest_run(spark, root, label)
+    if run_id is None:
+        run_id = publish_tables({label: df}, root)
+    return spark.read.parquet(f"{root}/{label}/run={run_id}")
