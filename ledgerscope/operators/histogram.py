@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.params import attach, fit
+
+BIN_CHUNK = 4096
 from ledgerscope.operators.ranks import (
     DEFAULT_ACCURACY,
     approx_quantiles,
@@ -74,6 +76,25 @@ def bin_index(value: str):
     return F.when(a == b, F.lit(0)).otherwise(adjusted)
 
 
+def bin_grid(params: DataFrame, keys: Sequence[str], chunk: int = BIN_CHUNK) -> DataFrame:
+    """Every bin index ``0 .. _nbins - 1`` of every group, generated in chunks.
+
+    The automatic rule can ask for very many bins on a heavy-tailed column, so
+    bins are not exploded from one array in one task: each group first yields
+    one row per chunk of ``chunk`` bins, the chunks are spread over the
+    cluster, and each task expands its own chunks.
+    """
+    chunks = params.select(
+        *keys, "_a", "_b", "_nbins", "_step",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("_nbins") - F.lit(1)) / F.lit(chunk)).cast("int")))
+        .alias("_chunk"))
+    first = F.col("_chunk") * F.lit(chunk)
+    last = F.least(first + F.lit(chunk - 1), F.col("_nbins") - F.lit(1))
+    spread = chunks.repartition("_chunk", *keys)
+    return spread.select(*keys, "_a", "_b", "_nbins", "_step",
+                         F.explode(F.sequence(first, last)).alias("bin"))
+
+
 def histogram(df: DataFrame, column: str, keys: Sequence[str] = (), approximate: bool = False,
               accuracy: int = DEFAULT_ACCURACY, bins: int | None = None) -> DataFrame:
     """``keys, bin, lower, upper, count`` per group over the non-null values,
@@ -88,8 +109,7 @@ def histogram(df: DataFrame, column: str, keys: Sequence[str] = (), approximate:
         F.col("_v").isNotNull() & ~F.isnan("_v"))
     binned = attach(values, params, keys).select(*keys, bin_index("_v").alias("bin"))
     counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = params.select(*keys, "_a", "_b", "_nbins", "_step",
-                         F.explode(F.sequence(F.lit(0), F.col("_nbins") - F.lit(1))).alias("bin"))
+    grid = bin_grid(params, keys)
     renamed = counts.select(*[F.col(k).alias(f"_c_{k}") for k in keys],
                             F.col("bin").alias("_c_bin"), "count")
     cond = [grid[k].eqNullSafe(F.col(f"_c_{k}")) for k in keys] + [grid["bin"] == F.col("_c_bin")]

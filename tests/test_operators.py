@@ -107,3 +107,31 @@ def test_density_matches_direct_sum(spark):
         assert got == pytest.approx(dens, rel=1e-9, abs=1e-15)
         approx_curve = np.array([approx[(g, i)] for i in range(200)])
         assert np.max(np.abs(approx_curve - dens)) <= 0.01 * dens.max()
+
+
+def test_parameter_tables_beyond_the_literal_bound_are_written(spark):
+    from ledgerscope.operators.params import attach, fit
+    params = spark.createDataFrame([(f"g{i}", float(i)) for i in range(5)], "g string, p double")
+    fitted = fit(params, limit=3)
+    assert "LocalTableScan" not in fitted._jdf.queryExecution().executedPlan().toString()
+    rows = spark.createDataFrame([("g1", 1.0), ("g4", 2.0), ("zz", 3.0)], "g string, v double")
+    got = sorted((r.g, r.v * r.p) for r in attach(rows, fitted, ["g"]).collect())
+    assert got == [("g1", 1.0), ("g4", 8.0)]
+
+
+def test_literal_tables_round_trip_values(spark):
+    from decimal import Decimal
+    from ledgerscope.operators.params import literal_table
+    schema = "s string, d double, m decimal(18,2), n bigint, b boolean"
+    # Made-up values that need escaping or special spelling.
+    rows = [("it's \\ é", float("-inf"), Decimal("12.30"), 7, True), (None, 0.1, None, None, None)]
+    df = literal_table(spark, rows, spark.createDataFrame([], schema).schema)
+    assert [tuple(r) for r in df.collect()] == rows
+
+
+def test_bin_grid_is_complete_across_chunks(spark):
+    from ledgerscope.operators.histogram import bin_grid
+    params = spark.createDataFrame([("a", 0.0, 1.0, 10, 0.1), ("b", 0.0, 1.0, 1, 1.0)],
+                                   "g string, _a double, _b double, _nbins int, _step double")
+    got = sorted((r.g, r.bin) for r in bin_grid(params, ["g"], chunk=3).collect())
+    assert got == [("a", i) for i in range(10)] + [("b", 0)]
