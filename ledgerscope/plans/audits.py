@@ -130,3 +130,21 @@ def late_arriving_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_payments(load_table(spark, source_dir, "fact_payment"),
                          load_table(spark, source_dir, "dim_date"),
                          load_table(spark, source_dir, "etl_lineage"))
+
+
+def failed_load_rows(fact: DataFrame, lineage: DataFrame) -> DataFrame:
+    """Per load run recorded as failed: the fact rows and amount it left behind."""
+    failed = lineage.where(~F.col("was_successful")).select(
+        "lineage_key", "table_name", "load_started", "cutoff_time")
+    counts = fact.groupBy("lineage_key").agg(F.count(F.lit(1)).alias("fact_rows"),
+                                             F.sum("payment_amount").cast("decimal(28,2)")
+                                             .alias("amount_total"))
+    return failed.join(counts, "lineage_key").select(
+        "lineage_key", "table_name", "load_started", "cutoff_time", "fact_rows", "amount_total")
+
+
+def failed_load_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments written by load runs that the load log marks as failed, per run,
+    so they can be reviewed or removed before reporting."""
+    return failed_load_rows(load_table(spark, source_dir, "fact_payment"),
+                            load_table(spark, source_dir, "etl_lineage"))

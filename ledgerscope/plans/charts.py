@@ -42,6 +42,13 @@ def chart_dir(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or output_root(spark) + "/charts"
 
 
+def write_chart_data(df: DataFrame, directory: str, name: str) -> DataFrame:
+    """Save a chart's data under its fixed name in ``directory``, replacing the
+    previous version whole (an interrupted write is never visible), and return
+    the table as stored."""
+    return publish_and_read(df, directory, name)
+
+
 # -- DataFrame forms ---------------------------------------------------------
 
 def amount_histogram(clean_df: DataFrame, approximate: bool = False) -> DataFrame:
@@ -95,7 +102,7 @@ def _inputs(spark, source_dir):
 def payment_amount_histogram(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the payment amount histogram (automatic equal-width bins)."""
     clean_df, _ = _inputs(spark, source_dir)
-    return publish_and_read(amount_histogram(clean_df), chart_dir(spark, output_dir),
+    return write_chart_data(amount_histogram(clean_df), chart_dir(spark, output_dir),
                             "histogram_payment_amount")
 
 
@@ -117,7 +124,7 @@ def approx_amount_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 def margin_percentage_box(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the box plot statistics of the margin percentage."""
     clean_df, _ = _inputs(spark, source_dir)
-    return publish_and_read(percentage_box(clean_df), chart_dir(spark, output_dir),
+    return write_chart_data(percentage_box(clean_df), chart_dir(spark, output_dir),
                             "boxplot_margin_percentage")
 
 
@@ -131,14 +138,14 @@ def winsorization_box_comparison(spark: SparkSession, source_dir: str,
                                  output_dir: str | None = None) -> DataFrame:
     """Publish the before/after winsorization box statistics."""
     clean_df, winsorized_df = _inputs(spark, source_dir)
-    return publish_and_read(winsorization_comparison(clean_df, winsorized_df),
+    return write_chart_data(winsorization_comparison(clean_df, winsorized_df),
                             chart_dir(spark, output_dir), "boxplots_before_winsorization")
 
 
 def winsorized_scatter(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish amount against winsorized percentage, one point per row."""
     _, winsorized_df = _inputs(spark, source_dir)
-    return publish_and_read(amount_percentage_scatter(winsorized_df), chart_dir(spark, output_dir),
+    return write_chart_data(amount_percentage_scatter(winsorized_df), chart_dir(spark, output_dir),
                             "scatter_plot")
 
 
@@ -182,4 +189,4 @@ def pair_plot_diagonal(spark: SparkSession, source_dir: str) -> DataFrame:
 def covariance_heatmap(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the nine heatmap cells with five-decimal labels."""
     _, winsorized_df = _inputs(spark, source_dir)
-    return publish_and_read(heatmap(winsorized_df), chart_dir(spark, output_dir), "covariance_heatmap")
+    return write_chart_data(heatmap(winsorized_df), chart_dir(spark, output_dir), "covariance_heatmap")
