@@ -135,14 +135,18 @@ def winsor_bounds(df: DataFrame, column: str, limits: tuple[float, float] = (0.0
     """Order-statistic bounds: with ``k = floor(limit * n)``, the values at
     one-based ranks ``k_low + 1`` and ``n - k_high`` (ties counted separately).
     Below ``1 / limit`` values the bounds are the minimum and maximum."""
+    return select_ranks(df, column, winsor_targets(limits), keys, accuracy=accuracy)
+
+
+def winsor_targets(limits: tuple[float, float] = (0.05, 0.05)) -> list[RankTarget]:
+    """Rank targets ``winsor_low`` and ``winsor_high`` for ``select_ranks``."""
     low, high = limits
-    targets = [
+    return [
         RankTarget("winsor_low", low,
                    lambda n: F.floor(n.cast("double") * F.lit(low)).cast("long") + F.lit(1)),
         RankTarget("winsor_high", 1.0 - high,
                    lambda n: n - F.floor(n.cast("double") * F.lit(high)).cast("long")),
     ]
-    return select_ranks(df, column, targets, keys, accuracy=accuracy)
 
 
 def clamp(column: str, low: str = "winsor_low", high: str = "winsor_high"):

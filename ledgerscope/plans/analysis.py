@@ -26,8 +26,13 @@ from ledgerscope.operators.cleaning import (
     missing_value_profile as value_profile,
     quarantine_reason,
 )
-from ledgerscope.operators.params import attach, join_groups
-from ledgerscope.operators.ranks import approx_quantiles
+from ledgerscope.operators.params import attach, fit, join_groups
+from ledgerscope.operators.ranks import (
+    approx_quantiles,
+    interpolated,
+    interpolation_targets,
+    select_ranks,
+)
 from ledgerscope.operators.stats import (
     covariance_matrix,
     describe,
@@ -35,9 +40,10 @@ from ledgerscope.operators.stats import (
     iqr_outliers,
     linear_fit,
     outlier_counts,
+    outside_fences,
     scaler_parameters as fit_scaler,
     standardize,
-    winsor_bounds,
+    winsor_targets,
     winsorize,
 )
 from ledgerscope.plans.reports import star
@@ -88,13 +94,22 @@ def percentage_fences(clean_df: DataFrame) -> DataFrame:
 
 
 def snapshot_scalars(clean_df: DataFrame) -> DataFrame:
-    """Row count, fences, outlier count and winsorization bounds of the clean table."""
-    counts = clean_df.agg(F.count(F.lit(1)).alias("clean_rows"))
-    fences = outlier_counts(clean_df, PERCENTAGE)
-    bounds = winsor_bounds(clean_df, PERCENTAGE, WINSOR_LIMITS)
-    scalars = join_groups(join_groups(counts, fences, []), bounds.select("winsor_low", "winsor_high"), [])
-    return scalars.select("clean_rows", "q1", "q3", "lower_fence", "upper_fence", "outlier_count",
-                          "winsor_low", "winsor_high")
+    """Row count, fences, outlier count and winsorization bounds of the clean
+    table. The quartiles and the winsorization ranks are selected together, so
+    the table is read three times in all (sketch, exact count, outliers)."""
+    targets = interpolation_targets([0.25, 0.75]) + winsor_targets(WINSOR_LIMITS)
+    ranked = select_ranks(clean_df, PERCENTAGE, targets,
+                          extra_aggs=[F.count(F.lit(1)).alias("clean_rows")])
+    q1 = interpolated(F.col("n"), 0.25, F.col("_q0_lo"), F.col("_q0_hi"))
+    q3 = interpolated(F.col("n"), 0.75, F.col("_q1_lo"), F.col("_q1_hi"))
+    iqr = F.col("q3") - F.col("q1")
+    fences = fit(ranked.select("clean_rows", q1.alias("q1"), q3.alias("q3"), "winsor_low", "winsor_high")
+                 .select("*", (F.col("q1") - F.lit(1.5) * iqr).alias("lower_fence"),
+                         (F.col("q3") + F.lit(1.5) * iqr).alias("upper_fence")))
+    rows = attach(clean_df.select(F.col(PERCENTAGE).alias("_v")), fences.select("lower_fence", "upper_fence"), [])
+    counted = fit(rows.agg(F.count_if(outside_fences("_v")).alias("outlier_count")))
+    return join_groups(fences, counted, []).select(
+        "clean_rows", "q1", "q3", "lower_fence", "upper_fence", "outlier_count", "winsor_low", "winsor_high")
 
 
 # -- jobs --------------------------------------------------------------------
