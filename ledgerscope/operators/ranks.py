@@ -23,6 +23,13 @@ A window over the compact table then accumulates counts in value order, and the
 target value is the first value whose cumulative count reaches the rank. A
 guard raises an error if a bracket ever misses its target, so a result is
 never silently wrong.
+
+When a group is so large that its brackets would still hold more than
+``max_bracket`` rows (continuous values at around 10^12 rows), up to
+``MAX_REFINEMENTS`` refinement passes narrow them first: each counts the rows
+below and inside every bracket and sketches the inside values, shrinking the
+bracket a few hundred times, so the ordered part stays bounded however large
+the table grows.
 """
 
 from __future__ import annotations
@@ -37,6 +44,10 @@ from ledgerscope.functions.numeric import numpy_lerp
 from ledgerscope.operators.params import attach, fit, join_groups
 
 DEFAULT_ACCURACY = 10_000
+# Largest number of rows a bracket may hold before it is narrowed further.
+DEFAULT_MAX_BRACKET = 2_000_000
+MAX_REFINEMENTS = 3
+REFINE_GRID = 1000
 
 
 @dataclass(frozen=True)
@@ -56,9 +67,48 @@ def _values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return df.select(*[F.col(k) for k in keys], F.when(~F.isnan(v), v).alias("_v"))
 
 
+def _refine(data: DataFrame, params: DataFrame, probs: list[float], targets: Sequence[RankTarget],
+            keys: list[str], extra_names: list[str], accuracy: int) -> DataFrame:
+    """One refinement pass: per group and bracket, count the rows below and
+    inside the bracket and sketch the inside values at ``REFINE_GRID + 1``
+    evenly spaced points; the new bracket is the pair of sketch points around
+    the targets' relative position, widened by the sketch's rank error. New
+    bounds are computed in the aggregation's own projection, so only scalars
+    are collected. Adds ``_inside``, the largest new bracket's row estimate."""
+    grid = [j / REFINE_GRID for j in range(REFINE_GRID + 1)]
+    bounds = [f"_{side}{i}" for i in range(len(probs)) for side in ("lo", "hi")]
+    rows = attach(data.where(F.col("_v").isNotNull()), params.select(*keys, "_n", *bounds), keys)
+    v = F.col("_v")
+    aggs = [F.max("_n").alias("_n")]
+    for i in range(len(probs)):
+        inside = v.between(F.col(f"_lo{i}"), F.col(f"_hi{i}"))
+        aggs += [F.count_if(v < F.col(f"_lo{i}")).alias(f"_rb{i}"),
+                 F.count_if(inside).alias(f"_ri{i}"),
+                 F.percentile_approx(F.when(inside, v), grid, accuracy).alias(f"_rs{i}"),
+                 F.max(F.col(f"_lo{i}")).alias(f"_lo{i}"), F.max(F.col(f"_hi{i}")).alias(f"_hi{i}")]
+    stats = (rows.groupBy(*keys) if keys else rows.groupBy()).agg(*aggs)
+    margin = 4.0 / accuracy + 1.0 / REFINE_GRID
+    cols, sizes = [], []
+    for i, p in enumerate(probs):
+        ranks = [t.rank(F.col("_n")) for t in targets if t.prob == p]
+        inside = F.col(f"_ri{i}").cast("double")
+        first = (F.least(*ranks) - F.col(f"_rb{i}")).cast("double") / inside if len(ranks) > 1 else \
+            (ranks[0] - F.col(f"_rb{i}")).cast("double") / inside
+        last = (F.greatest(*ranks) - F.col(f"_rb{i}")).cast("double") / inside if len(ranks) > 1 else first
+        lo_at = F.greatest(F.lit(0), F.floor((first - F.lit(margin)) * REFINE_GRID).cast("int"))
+        hi_at = F.least(F.lit(REFINE_GRID), F.ceil((last + F.lit(margin)) * REFINE_GRID).cast("int"))
+        usable = F.col(f"_ri{i}") >= F.lit(accuracy)
+        cols += [F.when(usable, F.element_at(f"_rs{i}", lo_at + 1)).otherwise(F.col(f"_lo{i}")).alias(f"_lo{i}"),
+                 F.when(usable, F.element_at(f"_rs{i}", hi_at + 1)).otherwise(F.col(f"_hi{i}")).alias(f"_hi{i}")]
+        sizes.append(F.when(usable, inside * F.lit(2 * margin + 2.0 / REFINE_GRID)).otherwise(inside))
+    refined = stats.select(*keys, *cols, F.greatest(*sizes, F.lit(0.0)).alias("_inside"))
+    kept = params.select(*keys, "_n", *extra_names)
+    return fit(join_groups(kept, refined, keys))
+
+
 def select_ranks(df: DataFrame, value: str, targets: Sequence[RankTarget],
                  keys: Sequence[str] = (), extra_aggs: Sequence[Column] = (),
-                 accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                 accuracy: int = DEFAULT_ACCURACY, max_bracket: int = DEFAULT_MAX_BRACKET) -> DataFrame:
     """Per group of ``keys``: ``n`` (non-null values), the ``extra_aggs``
     (computed over the non-null values, which are in column ``_v``) and one
     column per target holding the value at its rank (null when the rank is
@@ -91,7 +141,16 @@ def select_ranks(df: DataFrame, value: str, targets: Sequence[RankTarget],
         bracket_cols += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}")]
     extra_names = [c for c in sketch.columns if c not in keys + ["_n", "_pa"]]
     params = fit(sketch.select(*keys, "_n", *extra_names, *bracket_cols))
-    bracket_names = [c for c in params.columns if c.startswith(("_lo", "_hi"))]
+    bracket_names = [f"_{side}{i}" for i in range(len(probs)) for side in ("lo", "hi")]
+    for _ in range(MAX_REFINEMENTS):
+        widest = params.agg(F.max(F.col("_n")).alias("m")).first()["m"] or 0
+        if widest < accuracy or 8.0 * widest / accuracy <= max_bracket:
+            break
+        params = _refine(data, params, probs, targets, keys, extra_names, accuracy)
+        max_bracket_seen = params.agg(F.max("_inside").alias("m")).first()["m"] or 0
+        params = params.drop("_inside")
+        if max_bracket_seen <= max_bracket:
+            break
     brackets = params.select(*keys, "_n", *bracket_names)
 
     # Pass 2: exact counts of in-bracket values and of out-of-bracket rows below each bracket.
@@ -163,14 +222,15 @@ def interpolated(n: Column, p: float, lo: Column, hi: Column) -> Column:
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
                     keys: Sequence[str] = (), extra_aggs: Sequence[Column] = (),
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY,
+                    max_bracket: int = DEFAULT_MAX_BRACKET) -> DataFrame:
     """Quantiles interpolated linearly at zero-based position ``p (n - 1)``
     (for 1, 2, 3, 4 the quartiles are 1.75, 2.5, 3.25), per group.
 
     Returns ``keys``, ``n``, the extra aggregates and one column per name.
     """
     targets = interpolation_targets(probs)
-    ranked = select_ranks(df, value, targets, keys, extra_aggs, accuracy)
+    ranked = select_ranks(df, value, targets, keys, extra_aggs, accuracy, max_bracket)
     drop = [t.name for t in targets]
     cols = [F.col(c) for c in ranked.columns if c not in drop]
     for j, (p, name) in enumerate(zip(probs, names)):

@@ -67,3 +67,21 @@ def test_empty_and_null_input(spark):
     nulls = spark.createDataFrame([(None,), (5.0,)], "v double")
     row = exact_quantiles(nulls, "v", [0.5], ["m"]).first()
     assert (row.n, row.m) == (1, 5.0)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_refined_brackets_stay_exact(spark, seed):
+    rng = np.random.default_rng(seed)
+    xs = list(rng.normal(0, 1, 3000)) + [float(x) for x in rng.integers(0, 5, 500)]
+    groups = ["a"] * 2000 + ["b"] * 1500
+    df = _df(spark, [float(x) for x in xs], groups)
+    out = {r.g: r for r in exact_quantiles(df, "v", [0.05, 0.5, 0.95], ["a", "b", "c"], keys=["g"],
+                                           accuracy=100, max_bracket=10).collect()}
+    data = np.array(xs)
+    for name, part in (("a", data[:2000]), ("b", data[2000:])):
+        assert [out[name].a, out[name].b, out[name].c] == pytest.approx(
+            list(np.percentile(part, [5, 50, 95])), rel=1e-12)
+    row = winsor_bounds(_df(spark, [float(x) for x in xs]), "v", accuracy=100).first()
+    s = sorted(xs)
+    k = len(xs) // 20
+    assert (row.winsor_low, row.winsor_high) == (s[k], s[len(xs) - k - 1])
