@@ -29,7 +29,6 @@ from ledgerscope.plans.analysis import (
     SCALED_COLUMNS,
     staged_clean,
     staged_winsorized,
-    winsorized,
 )
 from ledgerscope.session import output_root
 from ledgerscope.sources.tables import publish_and_read
