@@ -145,13 +145,13 @@ def staged_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     fences) use this, so the star join and the deduplicating shuffle run once
     per load of the warehouse and later passes scan only the columns they
     need."""
-    return staged(clean_payments_table(spark, source_dir), "clean_payments",
+    return staged(lambda: clean_payments_table(spark, source_dir), spark, "clean_payments",
                   _fingerprint(spark, source_dir, "clean"))
 
 
 def staged_winsorized(spark: SparkSession, source_dir: str) -> DataFrame:
     """The winsorized table, stored once per version of the input files."""
-    return staged(winsorized(staged_clean(spark, source_dir)), "winsorized_payments",
+    return staged(lambda: winsorized(staged_clean(spark, source_dir)), spark, "winsorized_payments",
                   _fingerprint(spark, source_dir, "winsorized"))
 
 

@@ -100,7 +100,7 @@ def _inputs(spark, source_dir):
 
 def payment_amount_histogram(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the payment amount histogram (automatic equal-width bins)."""
-    clean_df, _ = _inputs(spark, source_dir)
+    clean_df = staged_clean(spark, source_dir)
     return write_chart_data(amount_histogram(clean_df), chart_dir(spark, output_dir),
                             "histogram_payment_amount")
 
@@ -122,7 +122,7 @@ def approx_amount_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def margin_percentage_box(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the box plot statistics of the margin percentage."""
-    clean_df, _ = _inputs(spark, source_dir)
+    clean_df = staged_clean(spark, source_dir)
     return write_chart_data(percentage_box(clean_df), chart_dir(spark, output_dir),
                             "boxplot_margin_percentage")
 
@@ -143,7 +143,7 @@ def winsorization_box_comparison(spark: SparkSession, source_dir: str,
 
 def winsorized_scatter(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish amount against winsorized percentage, one point per row."""
-    _, winsorized_df = _inputs(spark, source_dir)
+    winsorized_df = staged_winsorized(spark, source_dir)
     return write_chart_data(amount_percentage_scatter(winsorized_df), chart_dir(spark, output_dir),
                             "scatter_plot")
 
@@ -151,41 +151,41 @@ def winsorized_scatter(spark: SparkSession, source_dir: str, output_dir: str | N
 def scatter_sample(spark: SparkSession, source_dir: str, fraction: float = SCATTER_SAMPLE_FRACTION,
                    seed: int | None = None) -> DataFrame:
     """About one percent of the scatter points, each kept independently."""
-    _, winsorized_df = _inputs(spark, source_dir)
+    winsorized_df = staged_winsorized(spark, source_dir)
     return sample_points(amount_percentage_scatter(winsorized_df), fraction, seed)
 
 
 def joint_plot_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scatter points labelled by project state."""
-    _, winsorized_df = _inputs(spark, source_dir)
+    winsorized_df = staged_winsorized(spark, source_dir)
     return joint_points(winsorized_df)
 
 
 def joint_plot_margins(spark: SparkSession, source_dir: str) -> DataFrame:
     """Kernel density margins of amount and winsorized percentage per state."""
-    _, winsorized_df = _inputs(spark, source_dir)
+    winsorized_df = staged_winsorized(spark, source_dir)
     return joint_margins(winsorized_df)
 
 
 def approx_marginal_density(spark: SparkSession, source_dir: str) -> DataFrame:
     """The joint plot margins from binned values (bounded error, bounded work)."""
-    _, winsorized_df = _inputs(spark, source_dir)
+    winsorized_df = staged_winsorized(spark, source_dir)
     return joint_margins(winsorized_df, approximate=True)
 
 
 def pair_plot_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every pair of numeric winsorized columns as labelled points."""
-    _, winsorized_df = _inputs(spark, source_dir)
+    winsorized_df = staged_winsorized(spark, source_dir)
     return pair_lower_triangle(winsorized_df)
 
 
 def pair_plot_diagonal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Kernel density per numeric winsorized column and state."""
-    _, winsorized_df = _inputs(spark, source_dir)
+    winsorized_df = staged_winsorized(spark, source_dir)
     return pair_diagonal(winsorized_df)
 
 
 def covariance_heatmap(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the nine heatmap cells with five-decimal labels."""
-    _, winsorized_df = _inputs(spark, source_dir)
+    winsorized_df = staged_winsorized(spark, source_dir)
     return write_chart_data(heatmap(winsorized_df), chart_dir(spark, output_dir), "covariance_heatmap")

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.session import shared_dir
-from ledgerscope.sources.warehouse import path_exists
 
 COMMITS = "_commits"
 
@@ -42,19 +41,36 @@ def publish_tables(tables: dict[str, DataFrame], root: str, run_id: str | None =
     spark = next(iter(tables.values())).sparkSession
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{root}/{name}/run={run_id}")
-    marker = spark.range(1).select(F.explode(F.array(*[F.lit(name) for name in tables])).alias("table"))
-    marker.write.mode("errorifexists").parquet(f"{root}/{COMMITS}/run={run_id}")
+    marker = spark.range(1).select(F.lit(run_id).alias("run_id"),
+                                   F.explode(F.array(*[F.lit(name) for name in tables])).alias("table"))
+    marker.write.mode("errorifexists").partitionBy("table").parquet(f"{root}/{COMMITS}/run={run_id}")
     return run_id
 
 
+def _children(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def latest_run(spark: SparkSession, root: str, name: str) -> str | None:
-    """The newest committed run that holds table ``name``, or None."""
-    path = f"{root.rstrip('/')}/{COMMITS}"
-    if not path_exists(spark, path):
-        return None
-    commits = spark.read.parquet(path)
-    row = commits.where(F.col("table") == name).agg(F.max("run").alias("run")).first()
-    return row["run"] if row else None
+    """The newest committed run that holds table ``name``, or None.
+
+    A run is committed once its marker folder has a success flag; the marker
+    holds one ``table=<name>`` folder per table of the run. Only folder names
+    are listed, no data is read.
+    """
+    commits = f"{root.rstrip('/')}/{COMMITS}"
+    runs = sorted((c[len("run="):] for c in _children(spark, commits) if c.startswith("run=")),
+                  reverse=True)
+    for run_id in runs:
+        entries = _children(spark, f"{commits}/run={run_id}")
+        if "_SUCCESS" in entries and f"table={name}" in entries:
+            return run_id
+    return None
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -102,16 +118,17 @@ def input_fingerprint(spark: SparkSession, paths, salt: str = "") -> str:
     return digest.hexdigest()[:24]
 
 
-def staged(df: DataFrame, label: str, fingerprint: str) -> DataFrame:
-    """``df`` stored once per input fingerprint in the shared folder.
+def staged(build, spark: SparkSession, label: str, fingerprint: str) -> DataFrame:
+    """The table ``build()`` returns, stored once per input fingerprint in the
+    shared folder.
 
-    The first job over a given set of input files writes and commits the
-    table; later jobs over the same, unchanged files read it. Any change to
-    the inputs changes the fingerprint, so a stale copy is never read.
+    The first job over a given set of input files builds, writes and commits
+    the table; later jobs over the same, unchanged files only read it (``build``
+    is not called). Any change to the inputs changes the fingerprint, so a
+    stale copy is never read.
     """
-    spark = df.sparkSession
     root = f"{shared_dir(spark)}/ledgerscope/_staging/{label}-{fingerprint}"
     run_id = latest_run(spark, root, label)
     if run_id is None:
-        run_id = publish_tables({label: df}, root)
+        run_id = publish_tables({label: build()}, root)
     return spark.read.parquet(f"{root}/{label}/run={run_id}")
