@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import math
+import weakref
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,10 @@ from ledgerscope.sources.tables import materialize
 
 MAX_COLLECTED_GROUPS = 2_000
 
+# Rows of the parameter tables ``fit`` collected, by table, so later checks
+# and single-row lookups need no further Spark job.
+_FITTED_ROWS: "weakref.WeakKeyDictionary[DataFrame, list]" = weakref.WeakKeyDictionary()
+
 
 def _sql_literal(value, dtype: DataType) -> str:
     """``value`` as a Spark SQL expression of type ``dtype``."""
@@ -82,13 +87,21 @@ def fit(df: DataFrame, limit: int = MAX_COLLECTED_GROUPS) -> DataFrame:
     # incremental partition-by-partition scan of a plain limited collect.
     rows = df.limit(limit + 1).coalesce(1).collect()
     if len(rows) <= limit:
-        return literal_table(df.sparkSession, rows, df.schema)
+        table = literal_table(df.sparkSession, rows, df.schema)
+        _FITTED_ROWS[table] = rows
+        return table
     return materialize(df, "parameters")
 
 
+def fitted_rows(df: DataFrame) -> list | None:
+    """The rows of a table returned by ``fit``, when they were collected."""
+    return _FITTED_ROWS.get(df)
+
+
 def as_literals(params: DataFrame) -> list:
     """The columns of a one-row table as typed literal columns."""
-    row = params.first()
+    rows = fitted_rows(params)
+    row = (rows[0] if rows else None) if rows is not None else params.first()
     if row is None:
         return [F.lit(None).cast(f.dataType).alias(f.name) for f in params.schema.fields]
     return [F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in params.schema.fields]

@@ -41,7 +41,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.numeric import numpy_lerp
-from ledgerscope.operators.params import attach, fit, join_groups
+from ledgerscope.operators.params import attach, fit, fitted_rows, join_groups
 
 DEFAULT_ACCURACY = 10_000
 # Largest number of rows a bracket may hold before it is narrowed further.
@@ -67,6 +67,14 @@ def _values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return df.select(*[F.col(k) for k in keys], F.when(~F.isnan(v), v).alias("_v"))
 
 
+def _largest(params: DataFrame, column: str) -> float:
+    """Largest value of ``column`` in a fitted parameter table."""
+    rows = fitted_rows(params)
+    if rows is None:
+        rows = params.select(column).collect()
+    return max((r[column] or 0 for r in rows), default=0)
+
+
 def _refine(data: DataFrame, params: DataFrame, probs: list[float], targets: Sequence[RankTarget],
             keys: list[str], extra_names: list[str], accuracy: int) -> DataFrame:
     """One refinement pass: per group and bracket, count the rows below and
@@ -143,13 +151,12 @@ def select_ranks(df: DataFrame, value: str, targets: Sequence[RankTarget],
     params = fit(sketch.select(*keys, "_n", *extra_names, *bracket_cols))
     bracket_names = [f"_{side}{i}" for i in range(len(probs)) for side in ("lo", "hi")]
     for _ in range(MAX_REFINEMENTS):
-        widest = params.agg(F.max(F.col("_n")).alias("m")).first()["m"] or 0
+        widest = _largest(params, "_n")
         if widest < accuracy or 8.0 * widest / accuracy <= max_bracket:
             break
-        params = _refine(data, params, probs, targets, keys, extra_names, accuracy)
-        max_bracket_seen = params.agg(F.max("_inside").alias("m")).first()["m"] or 0
-        params = params.drop("_inside")
-        if max_bracket_seen <= max_bracket:
+        refined = _refine(data, params, probs, targets, keys, extra_names, accuracy)
+        params = fit(refined.drop("_inside"))
+        if _largest(refined, "_inside") <= max_bracket:
             break
     brackets = params.select(*keys, "_n", *bracket_names)
 
