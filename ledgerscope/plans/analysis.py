@@ -9,14 +9,9 @@ called (they are small), row-level results stay lazy.
 
 from __future__ import annotations
 
-import functools
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import ledgerscope
 from ledgerscope.operators.cleaning import (
     ANALYSIS_COLUMNS,
     PERCENTAGE,
@@ -49,7 +44,7 @@ from ledgerscope.operators.stats import (
 from ledgerscope.plans.reports import star
 from ledgerscope.session import output_root
 from ledgerscope.sources.payloads import split_json
-from ledgerscope.sources.tables import input_fingerprint, publish_and_read, staged
+from ledgerscope.sources.tables import code_fingerprint, input_fingerprint, publish_and_read, staged
 from ledgerscope.sources.warehouse import table_path
 
 NUMERIC_COLUMNS = ("payment_amount", "project_profit_margin", "year", "month", PERCENTAGE)
@@ -119,22 +114,9 @@ def clean_payments_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean(star(spark, source_dir))
 
 
-@functools.cache
-def _code_fingerprint() -> str:
-    """Hash of the library's own source, so a changed library never reads a
-    table staged by another version."""
-    root = os.path.dirname(os.path.abspath(ledgerscope.__file__))
-    digest = hashlib.sha256()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(f for f in files if f.endswith((".py", ".sql"))):
-            with open(os.path.join(folder, name), "rb") as handle:
-                digest.update(name.encode() + handle.read())
-    return digest.hexdigest()
-
-
 def _fingerprint(spark: SparkSession, source_dir: str, step: str) -> str:
     tables = ("fact_payment", "dim_customer", "dim_project", "dim_date")
-    salt = f"{_code_fingerprint()}|{step}|{','.join(ANALYSIS_COLUMNS)}|{WINSOR_LIMITS}"
+    salt = f"{code_fingerprint()}|{step}|{','.join(ANALYSIS_COLUMNS)}|{WINSOR_LIMITS}"
     return input_fingerprint(spark, [table_path(source_dir, t) for t in tables], salt)
 
 

@@ -15,7 +15,9 @@ them.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import os
 import time
 import uuid
 
@@ -100,6 +102,19 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@functools.cache
+def code_fingerprint() -> str:
+    """Hash of the library's own source, so a changed library never reads a
+    table staged, or resumes a stream checkpointed, by another version."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha256()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(f for f in files if f.endswith((".py", ".sql"))):
+            with open(os.path.join(folder, name), "rb") as handle:
+                digest.update(name.encode() + handle.read())
+    return digest.hexdigest()
+
+
 def input_fingerprint(spark: SparkSession, paths, salt: str = "") -> str:
     """Identity of the files under ``paths``: a hash of every file's path,
     length and modification time (listed, not read), plus ``salt``."""

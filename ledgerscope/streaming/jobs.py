@@ -35,7 +35,7 @@ from ledgerscope.operators.joins import payments_star
 from ledgerscope.plans import analysis, audits, reports
 from ledgerscope.session import output_root
 from ledgerscope.sources.schemas import FACT_PAYMENT
-from ledgerscope.sources.tables import new_run_id, publish_tables, read_published
+from ledgerscope.sources.tables import code_fingerprint, new_run_id, publish_tables, read_published
 from ledgerscope.sources.warehouse import load_table, stream_table, table_path
 
 LATENESS_DAYS = 2
@@ -57,8 +57,10 @@ def stream_star(spark: SparkSession, source_dir: str, payments: DataFrame) -> Da
 
 def job_dir(spark: SparkSession, name: str, source_dir: str, output_dir: str | None) -> str:
     """Folder of one streaming job over one source (state is never shared
-    between different sources)."""
-    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    between different sources or library versions; a restart of the same job
+    resumes from it)."""
+    key = f"{source_dir.rstrip('/')}|{code_fingerprint()}"
+    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{output_dir or output_root(spark) + '/streams'}/{name}/{tag}"
 
 
