@@ -85,3 +85,24 @@ def test_refined_brackets_stay_exact(spark, seed):
     s = sorted(xs)
     k = len(xs) // 20
     assert (row.winsor_low, row.winsor_high) == (s[k], s[len(xs) - k - 1])
+
+
+def test_statistics_do_not_depend_on_partitioning(spark):
+    from ledgerscope.operators.histogram import histogram
+    from ledgerscope.operators.stats import box_stats, describe
+    rng = np.random.default_rng(5)
+    rows = [(str(g), float(x)) for g, x in zip(rng.integers(0, 3, 2000), np.round(rng.lognormal(2, 1, 2000), 2))]
+    base = spark.createDataFrame(rows, "g string, v double")
+    results = []
+    for df in (base.coalesce(1), base.repartition(7), base.repartition(3, "g")):
+        results.append((
+            sorted(tuple(r) for r in describe(df, ["v"], keys=["g"], accuracy=50).collect()),
+            sorted(tuple(r) for r in box_stats(df, "v", keys=["g"], accuracy=50).collect()),
+            sorted(tuple(r) for r in histogram(df, "v").collect()),
+        ))
+    for other in results[1:]:
+        for a, b in zip(results[0], other):
+            assert len(a) == len(b)
+            for ra, rb in zip(a, b):
+                for x, y in zip(ra, rb):
+                    assert x == pytest.approx(y, rel=1e-12) if isinstance(x, float) else x == y
