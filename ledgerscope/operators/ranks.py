@@ -99,10 +99,11 @@ def _refine(data: DataFrame, params: DataFrame, probs: list[float], targets: Seq
     cols, sizes = [], []
     for i, p in enumerate(probs):
         ranks = [t.rank(F.col("_n")) for t in targets if t.prob == p]
+        lowest = F.least(*ranks) if len(ranks) > 1 else ranks[0]
+        highest = F.greatest(*ranks) if len(ranks) > 1 else ranks[0]
         inside = F.col(f"_ri{i}").cast("double")
-        first = (F.least(*ranks) - F.col(f"_rb{i}")).cast("double") / inside if len(ranks) > 1 else \
-            (ranks[0] - F.col(f"_rb{i}")).cast("double") / inside
-        last = (F.greatest(*ranks) - F.col(f"_rb{i}")).cast("double") / inside if len(ranks) > 1 else first
+        first = (lowest - F.col(f"_rb{i}")).cast("double") / inside
+        last = (highest - F.col(f"_rb{i}")).cast("double") / inside
         lo_at = F.greatest(F.lit(0), F.floor((first - F.lit(margin)) * REFINE_GRID).cast("int"))
         hi_at = F.least(F.lit(REFINE_GRID), F.ceil((last + F.lit(margin)) * REFINE_GRID).cast("int"))
         usable = F.col(f"_ri{i}") >= F.lit(accuracy)
