@@ -5,6 +5,8 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from ledgerscope.functions.formatting import fixed_decimal_label
 from ledgerscope.functions.numeric import rint_round
@@ -135,3 +137,27 @@ def test_bin_grid_is_complete_across_chunks(spark):
                                    "g string, _a double, _b double, _nbins int, _step double")
     got = sorted((r.g, r.bin) for r in bin_grid(params, ["g"], chunk=3).collect())
     assert got == [("a", i) for i in range(10)] + [("b", 0)]
+
+
+def _numpy_auto_histogram(xs):
+    xs = np.asarray(xs, dtype=float)
+    a, b = xs.min(), xs.max()
+    if a == b:
+        return [len(xs)]
+    q1, q3 = np.percentile(xs, [25, 75])
+    sturges = (b - a) / (np.log2(len(xs)) + 1)
+    fd = 2 * (q3 - q1) * len(xs) ** (-1 / 3)
+    width = min(fd, sturges) if fd > 0 else sturges
+    return list(np.histogram(xs, bins=int(np.ceil((b - a) / width)), range=(a, b))[0])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(xs=st.lists(st.one_of(st.integers(-20, 20).map(float),
+                             st.floats(-1e4, 1e4, allow_nan=False).map(lambda v: round(v, 2))),
+                   min_size=1, max_size=200))
+def test_auto_histogram_matches_numpy(spark, xs):
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    rows = histogram(df, "x").orderBy("bin").collect()
+    counts = [r["count"] for r in rows]
+    assert sum(counts) == len(xs)
+    assert counts == _numpy_auto_histogram(xs)
