@@ -55,3 +55,15 @@ def test_daily_watermarked_stream_splits_late_payments(spark, split_warehouse):
     assert late.where("lag_days <= 2").count() == 0
     late_batch = audits.late_arriving_payments(spark, split_warehouse)
     assert late.select("payment_key").distinct().count() == late_batch.count()
+
+
+def test_daily_watermarked_stream_restart_repeats_nothing(spark, split_warehouse):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    late_path = f"{jobs.job_dir(spark, 'daily_payments', split_warehouse, out)}/late_payments"
+    first = sorted(tuple(r) for r in jobs.daily_payments_watermarked_stream(
+        spark, split_warehouse, output_dir=out, max_files_per_trigger=2).collect())
+    late_first = spark.read.parquet(late_path).count()
+    again = sorted(tuple(r) for r in jobs.daily_payments_watermarked_stream(
+        spark, split_warehouse, output_dir=out, max_files_per_trigger=2).collect())
+    assert first == again
+    assert spark.read.parquet(late_path).count() == late_first
