@@ -35,14 +35,14 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, id_column: str =
 
     turns = (side(chosen, CHOSEN).unionByName(side(rejected, REJECTED))
              .groupBy("id", "turn", "role", "text").agg(F.bit_or("side").alias("sides")))
-    parting = turns.groupBy("id").agg(
+    parting = turns.groupBy(F.col("id").alias("parted")).agg(
         F.min(F.when(F.col("sides") != CHOSEN | REJECTED, F.col("turn"))).alias("parting"))
     shared = F.col("parting").isNull() | (F.col("turn") < F.col("parting"))
     in_completions = F.filter(F.array(
         F.when(F.col("sides").bitwiseAND(CHOSEN) > 0, F.lit("chosen")),
         F.when(F.col("sides").bitwiseAND(REJECTED) > 0, F.lit("rejected"))), lambda part: part.isNotNull())
     before, after = TURN_START.split("{}")
-    return (turns.join(parting, F.col("id").eqNullSafe(parting["id"])).drop(parting["id"])
+    return (turns.join(parting, F.col("id").eqNullSafe(F.col("parted")))
             .select(F.col("id").alias(id_column),
                     F.explode(F.when(shared, F.array(F.lit("prompt"))).otherwise(in_completions)).alias("part"),
                     F.col("turn").alias(turn_column), F.col("role").alias(role_column),
