@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerscope.session import shared_dir
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)``.
@@ -15,6 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     of steps that grows with the logarithm of the graph. Each step is
     aggregation and equi-joins, and is stored under ``spark.checkpoint.dir``.
     """
+    shared_dir(links.sparkSession)  # gives checkpoints a folder
     links = links.where("a <> b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct().checkpoint()
     seen = None
