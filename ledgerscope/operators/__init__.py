@@ -1,99 +1 @@
-"""Reusable ``DataFrame -> DataFrame`` operators built from Spark expressions."""
-
-from ledgerscope.operators.cleaning import (
-    ANALYSIS_COLUMNS,
-    PERCENTAGE,
-    add_margin_percentage,
-    clean_table,
-    cleaning_stage_counts,
-    deduplicate,
-    drop_columns,
-    drop_missing,
-    drop_placeholders,
-    duplicate_rows,
-    missing_value_profile,
-    select_columns,
-    sentinel_to_null,
-)
-from ledgerscope.operators.density import kde_curves
-from ledgerscope.operators.filters import filter_known_year, filter_month_range, filter_state
-from ledgerscope.operators.histogram import histogram
-from ledgerscope.operators.joins import (
-    join_customers,
-    join_dates,
-    join_projects,
-    star_join,
-    warehouse_star,
-)
-from ledgerscope.operators.points import (
-    heatmap_cells,
-    labelled_points,
-    pair_points,
-    sample_points,
-    scatter_points,
-)
-from ledgerscope.operators.ranks import (
-    RankTarget,
-    approx_quantiles,
-    exact_quantiles,
-    select_ranks,
-)
-from ledgerscope.operators.stats import (
-    box_stats,
-    covariance_matrix,
-    describe,
-    iqr_fences,
-    iqr_outliers,
-    linear_fit,
-    outlier_counts,
-    scaler_parameters,
-    standardize,
-    winsor_bounds,
-    winsorize,
-)
-
-__all__ = [
-    "ANALYSIS_COLUMNS",
-    "PERCENTAGE",
-    "RankTarget",
-    "add_margin_percentage",
-    "approx_quantiles",
-    "box_stats",
-    "clean_table",
-    "cleaning_stage_counts",
-    "covariance_matrix",
-    "deduplicate",
-    "describe",
-    "drop_columns",
-    "drop_missing",
-    "drop_placeholders",
-    "duplicate_rows",
-    "exact_quantiles",
-    "filter_known_year",
-    "filter_month_range",
-    "filter_state",
-    "heatmap_cells",
-    "histogram",
-    "iqr_fences",
-    "iqr_outliers",
-    "join_customers",
-    "join_dates",
-    "join_projects",
-    "kde_curves",
-    "labelled_points",
-    "linear_fit",
-    "missing_value_profile",
-    "outlier_counts",
-    "pair_points",
-    "sample_points",
-    "scaler_parameters",
-    "scatter_points",
-    "select_columns",
-    "select_ranks",
-    "sentinel_to_null",
-    "standardize",
-    "star_join",
-    "warehouse_star",
-    "winsor_bounds",
-    "winsorize",
-]
+"""Reusable ``DataFrame -> DataFrame`` operators; import them from their modules."""

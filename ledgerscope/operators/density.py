@@ -48,7 +48,7 @@ def curve_parameters(long: DataFrame, hue: str, gridsize: int = 200, cut: float
               .withColumn("_lo", F.col("_min") - F.lit(cut) * F.col("_h"))
               .withColumn("_hi", F.col("_max") + F.lit(cut) * F.col("_h")))
     return fit(params.withColumn("_step", (F.col("_hi") - F.col("_lo")) / F.lit(gridsize - 1)).select(
-        "variable", hue, "_n", "_total", "_h", "_lo", "_hi", "_step"))
+        "variable", hue, "_n", "_total", "_h", "_lo", "_hi", "_step"), ["variable", hue])
 
 
 def _grid_x(i, gridsize):

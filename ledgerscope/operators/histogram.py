@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscope.operators.params import attach, fit
+from ledgerscope.operators.params import attach
 
 BIN_CHUNK = 4096
 from ledgerscope.operators.ranks import (
@@ -44,9 +44,9 @@ def bin_parameters(df: DataFrame, column: str, keys: Sequence[str] = (),
     width = F.when(fd > 0, F.least(fd, sturges)).otherwise(sturges)
     chosen = F.lit(bins) if bins else F.ceil((b - a) / width)
     nbins = F.when(a == b, F.lit(1)).otherwise(chosen).cast("int")
-    return fit(q.where(F.col("n") > 0)
-               .select(*keys, "n", "_a", "_b", nbins.alias("_nbins"))
-               .withColumn("_step", (F.col("_b") - F.col("_a")) / F.col("_nbins")))
+    return (q.where(F.col("n") > 0)
+            .select(*keys, "n", "_a", "_b", nbins.alias("_nbins"))
+            .withColumn("_step", (F.col("_b") - F.col("_a")) / F.col("_nbins")))
 
 
 def _lower(i):

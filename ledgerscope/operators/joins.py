@@ -49,21 +49,12 @@ def fact_columns(fact: DataFrame) -> DataFrame:
     return fact.withColumnRenamed("lineage_key", "payment_lineage_key")
 
 
-def join_customers(payments: DataFrame, customers: DataFrame,
-                   fact_key: str = "customer_key", dim_key: str = "dim_customer_key") -> DataFrame:
-    """Full outer join of payments and (renamed) customers, skew-safe.
-
-    Every payment appears once per matching customer row (once with nulls if
-    none matches); every customer row whose key no payment carries appears once
-    with null payment columns. Null keys match nothing.
-    """
-    paid = payments.join(customers, payments[fact_key] == customers[dim_key], "left")
+def unpaid_rows(payments: DataFrame, customers: DataFrame, fact_key: str = "customer_key",
+                dim_key: str = "dim_customer_key") -> DataFrame:
+    """The (renamed) customer rows whose key no payment carries."""
     paid_keys = (payments.select(F.col(fact_key).alias("_paid_key"))
                  .where(F.col("_paid_key").isNotNull()).distinct())
-    unpaid = customers.join(paid_keys, customers[dim_key] == paid_keys["_paid_key"], "left_anti")
-    payment_nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in payments.schema.fields]
-    unpaid = unpaid.select(*payment_nulls, *[F.col(c) for c in customers.columns])
-    return paid.unionByName(unpaid)
+    return customers.join(paid_keys, customers[dim_key] == paid_keys["_paid_key"], "left_anti")
 
 
 def join_projects(df: DataFrame, projects: DataFrame, fact_key: str = "project_key",
@@ -97,10 +88,10 @@ def star_join(fact: DataFrame, customers: DataFrame, projects: DataFrame,
     A dimension key present on several rows multiplies the payment row;
     repeated fact rows stay repeated.
     """
-    wide = join_customers(fact_columns(fact),
-                          dimension_columns(customers, "customer", "customer_key"))
-    wide = join_projects(wide, dimension_columns(projects, "project", "project_key"))
-    return join_dates(wide, dates)
+    wide = payments_star(fact, customers, projects, dates)
+    unpaid = unpaid_rows(fact, dimension_columns(customers, "customer", "customer_key"))
+    # Added last: they have no project or date to look up.
+    return wide.unionByName(unpaid, allowMissingColumns=True)
 
 
 def warehouse_star(warehouse) -> DataFrame:

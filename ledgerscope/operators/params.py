@@ -2,11 +2,8 @@
 
 Fit-then-apply operators (fences, bounds, scaler, bin edges, bandwidths)
 reduce the data to one row per group and then apply that row to every data
-row. ``fit`` runs the reduction once: when it has at most
-``MAX_COLLECTED_GROUPS`` rows it becomes a table of literals (a broadcast of
-proven size), otherwise it is written to the shared folder and joined like
-any other table, leaving the join strategy to the planner. ``attach`` applies it: a single global row
-becomes literals in the projection, keyed rows are joined on null-safe keys.
+row. ``fit`` runs the reduction once. ``attach`` applies it: a single global
+row becomes literals in the projection, keyed rows are joined on null-safe keys.
 """
 
 from __future__ import annotations
@@ -14,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import math
-import weakref
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,12 +32,6 @@ from pyspark.sql.types import (
 
 from ledgerscope.sources.tables import materialize
 
-MAX_COLLECTED_GROUPS = 2_000
-
-# Rows of the parameter tables ``fit`` collected, by table, so later checks
-# and single-row lookups need no further Spark job.
-_FITTED_ROWS: "weakref.WeakKeyDictionary[DataFrame, list]" = weakref.WeakKeyDictionary()
-
 
 def _sql_literal(value, dtype: DataType) -> str:
     """``value`` as a Spark SQL expression of type ``dtype``."""
@@ -81,30 +71,21 @@ def literal_table(spark, rows, schema) -> DataFrame:
     return F.broadcast(spark.range(1).select(F.inline(F.array(*structs))))
 
 
-def fit(df: DataFrame, limit: int = MAX_COLLECTED_GROUPS) -> DataFrame:
-    """Evaluate a per-group parameter table once."""
-    # Limit then coalesce: one job over all partitions, instead of the
-    # incremental partition-by-partition scan of a plain limited collect.
-    rows = df.limit(limit + 1).coalesce(1).collect()
-    if len(rows) <= limit:
-        table = literal_table(df.sparkSession, rows, df.schema)
-        _FITTED_ROWS[table] = rows
-        return table
-    return materialize(df, "parameters")
+def fit(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Evaluate a parameter table once, before another pass reads the data.
 
-
-def fitted_rows(df: DataFrame) -> list | None:
-    """The rows of a table returned by ``fit``, when they were collected."""
-    return _FITTED_ROWS.get(df)
+    Without grouping keys it has one row at most, which becomes literals. With
+    keys it is written to the shared folder, and the planner chooses how to
+    join it."""
+    if keys:
+        return materialize(df, "parameters")
+    return literal_table(df.sparkSession, df.collect(), df.schema)
 
 
 def as_literals(params: DataFrame) -> list:
     """The columns of a one-row table as typed literal columns."""
-    rows = fitted_rows(params)
-    row = (rows[0] if rows else None) if rows is not None else params.first()
-    if row is None:
-        return [F.lit(None).cast(f.dataType).alias(f.name) for f in params.schema.fields]
-    return [F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in params.schema.fields]
+    row = params.first()
+    return [F.lit(row and row[f.name]).cast(f.dataType).alias(f.name) for f in params.schema.fields]
 
 
 def attach(df: DataFrame, params: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,10 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ledgerscope.functions.formatting import fixed_decimal_label
-from ledgerscope.operators.params import literal_table
 
 
 def scatter_points(df: DataFrame, x: str, y: str) -> DataFrame:
@@ -49,27 +47,12 @@ def sample_points(df: DataFrame, fraction: float = 0.01, seed: int | None = None
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-def heatmap_cells(matrix: DataFrame, digits: int = 5, order: Sequence[str] | None = None,
-                  max_cells: int = 10_000) -> DataFrame:
+def heatmap_cells(matrix: DataFrame, digits: int = 5, order: Sequence[str] | None = None) -> DataFrame:
     """``row_var, col_var, value, label`` with the value printed in fixed
     notation, correctly rounded from the binary double; rows follow ``order``
-    when given.
-
-    A matrix has one cell per pair of variables, so up to ``max_cells`` cells
-    are labelled on the driver with Python's exact formatter and returned as a
-    literal table; larger matrices are labelled on the executors.
-    """
-    cells = matrix.select("row_var", "col_var", F.col("value").cast("double").alias("value"))
-    rows = cells.limit(max_cells + 1).collect()
-    if len(rows) <= max_cells:
-        spec = f"{{:.{digits}f}}"
-        labelled = [(r.row_var, r.col_var, r.value, None if r.value is None else spec.format(r.value))
-                    for r in rows]
-        schema = StructType([StructField("row_var", StringType()), StructField("col_var", StringType()),
-                             StructField("value", DoubleType()), StructField("label", StringType())])
-        out = literal_table(matrix.sparkSession, labelled, schema)
-    else:
-        out = cells.withColumn("label", fixed_decimal_label(F.col("value"), digits))
+    when given."""
+    value = F.col("value").cast("double")
+    out = matrix.select("row_var", "col_var", value.alias("value"), fixed_decimal_label(value, digits).alias("label"))
     if order:
         pos = lambda c: F.array_position(F.array(*[F.lit(v) for v in order]), F.col(c))
         out = out.orderBy(pos("row_var"), pos("col_var"))

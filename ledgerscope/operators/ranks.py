@@ -25,11 +25,11 @@ guard raises an error if a bracket ever misses its target, so a result is
 never silently wrong.
 
 When a group is so large that its brackets would still hold more than
-``max_bracket`` rows (continuous values at around 10^12 rows), up to
-``MAX_REFINEMENTS`` refinement passes narrow them first: each counts the rows
-below and inside every bracket and sketches the inside values, shrinking the
-bracket a few hundred times, so the ordered part stays bounded however large
-the table grows.
+``max_bracket`` rows (continuous values at around 10^12 rows), refinement
+passes narrow them first, until they fit or hold equal values: each counts the
+rows below and inside every bracket and sketches the inside values, shrinking
+the bracket a few hundred times, so the ordered part stays bounded however
+large the table grows.
 """
 
 from __future__ import annotations
@@ -41,12 +41,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions.numeric import numpy_lerp
-from ledgerscope.operators.params import attach, fit, fitted_rows, join_groups
+from ledgerscope.operators.params import attach, fit, join_groups
 
 DEFAULT_ACCURACY = 10_000
 # Largest number of rows a bracket may hold before it is narrowed further.
 DEFAULT_MAX_BRACKET = 2_000_000
-MAX_REFINEMENTS = 3
 REFINE_GRID = 1000
 
 
@@ -69,10 +68,7 @@ def _values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 def _largest(params: DataFrame, column: str) -> float:
     """Largest value of ``column`` in a fitted parameter table."""
-    rows = fitted_rows(params)
-    if rows is None:
-        rows = params.select(column).collect()
-    return max((r[column] or 0 for r in rows), default=0)
+    return params.agg(F.max(column)).first()[0] or 0
 
 
 def _refine(data: DataFrame, params: DataFrame, probs: list[float], targets: Sequence[RankTarget],
@@ -109,10 +105,12 @@ def _refine(data: DataFrame, params: DataFrame, probs: list[float], targets: Seq
         usable = F.col(f"_ri{i}") >= F.lit(accuracy)
         cols += [F.when(usable, F.element_at(f"_rs{i}", lo_at + 1)).otherwise(F.col(f"_lo{i}")).alias(f"_lo{i}"),
                  F.when(usable, F.element_at(f"_rs{i}", hi_at + 1)).otherwise(F.col(f"_hi{i}")).alias(f"_hi{i}")]
-        sizes.append(F.when(usable, inside * F.lit(2 * margin + 2.0 / REFINE_GRID)).otherwise(inside))
+        # Equal values are one row to order, however many there are.
+        sizes.append(F.when(F.element_at(f"_rs{i}", lo_at + 1) == F.element_at(f"_rs{i}", hi_at + 1), F.lit(0.0))
+                     .when(usable, inside * F.lit(2 * margin + 2.0 / REFINE_GRID)).otherwise(inside))
     refined = stats.select(*keys, *cols, F.greatest(*sizes, F.lit(0.0)).alias("_inside"))
     kept = params.select(*keys, "_n", *extra_names)
-    return fit(join_groups(kept, refined, keys))
+    return fit(join_groups(kept, refined, keys), keys)
 
 
 def select_ranks(df: DataFrame, value: str, targets: Sequence[RankTarget],
@@ -149,15 +147,14 @@ def select_ranks(df: DataFrame, value: str, targets: Sequence[RankTarget],
         hi = F.when(exact_small, F.lit(float("inf"))).otherwise(F.col("_pa")[2 * i + 1])
         bracket_cols += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}")]
     extra_names = [c for c in sketch.columns if c not in keys + ["_n", "_pa"]]
-    params = fit(sketch.select(*keys, "_n", *extra_names, *bracket_cols))
+    params = fit(sketch.select(*keys, "_n", *extra_names, *bracket_cols), keys)
     bracket_names = [f"_{side}{i}" for i in range(len(probs)) for side in ("lo", "hi")]
-    for _ in range(MAX_REFINEMENTS):
-        widest = _largest(params, "_n")
-        if widest < accuracy or 8.0 * widest / accuracy <= max_bracket:
-            break
+    largest = _largest(params, "_n")
+    held = 8.0 * largest / accuracy if largest >= accuracy else 0.0
+    while held > max_bracket:
         refined = _refine(data, params, probs, targets, keys, extra_names, accuracy)
-        params = fit(refined.drop("_inside"))
-        if _largest(refined, "_inside") <= max_bracket:
+        params, before, held = refined.drop("_inside"), held, _largest(refined, "_inside")
+        if held >= before:  # as narrow as the sketch can make them
             break
     brackets = params.select(*keys, "_n", *bracket_names)
 
@@ -193,7 +190,7 @@ def select_ranks(df: DataFrame, value: str, targets: Sequence[RankTarget],
         # Guards: the bracket must start at or below the rank and reach it.
         picks.append(F.min(F.when(in_bracket, upto - F.col("_c"))).alias(f"_start_{t.name}"))
         picks.append(F.max(F.when(in_bracket, upto)).alias(f"_end_{t.name}"))
-    chosen = fit((located.groupBy(*keys) if keys else located.groupBy()).agg(*picks))
+    chosen = fit((located.groupBy(*keys) if keys else located.groupBy()).agg(*picks), keys)
     result = join_groups(params, chosen, keys)
 
     out = [F.col(k) for k in keys] + [F.col("_n").alias("n")] + [F.col(c) for c in extra_names]
@@ -206,7 +203,7 @@ def select_ranks(df: DataFrame, value: str, targets: Sequence[RankTarget],
             missed, F.raise_error(F.lit(f"rank bracket missed its target for {t.name}"))
         ).otherwise(F.col(t.name))
         out.append(checked.cast("double").alias(t.name))
-    return fit(result.select(*out))
+    return result.select(*out)
 
 
 def interpolation_targets(probs: Sequence[float], prefix: str = "q") -> list[RankTarget]:
@@ -259,4 +256,4 @@ def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: S
                          *extra_aggs)
     cols = [F.col(c) for c in sketch.columns if c != "_pa"]
     cols += [F.col("_pa")[i].alias(name) for i, name in enumerate(names)]
-    return fit(sketch.select(*cols))
+    return fit(sketch.select(*cols), keys)

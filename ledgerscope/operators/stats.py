@@ -72,9 +72,9 @@ def iqr_fences(df: DataFrame, column: str, keys: Sequence[str] = (), k: float =
     quant = approx_quantiles if approximate else exact_quantiles
     q = quant(df, column, [0.25, 0.75], ["q1", "q3"], keys, accuracy=accuracy)
     iqr = F.col("q3") - F.col("q1")
-    return fit(q.select(*keys, "n", "q1", "q3", iqr.alias("iqr"),
+    return q.select(*keys, "n", "q1", "q3", iqr.alias("iqr"),
                         (F.col("q1") - F.lit(k) * iqr).alias("lower_fence"),
-                        (F.col("q3") + F.lit(k) * iqr).alias("upper_fence")))
+                        (F.col("q3") + F.lit(k) * iqr).alias("upper_fence"))
 
 
 def outside_fences(column: str):
@@ -96,8 +96,8 @@ def outlier_counts(df: DataFrame, column: str, keys: Sequence[str] = (), k: floa
     rows = attach(df.select(*keys, F.col(column).cast("double").alias("_v")),
                   fences.select(*keys, "lower_fence", "upper_fence"), keys)
     counted = fit((rows.groupBy(*keys) if keys else rows.groupBy()).agg(
-        F.count_if(outside_fences("_v")).alias("outlier_count")))
-    return fit(join_groups(fences, counted, keys, {"outlier_count": F.lit(0).cast("bigint")}))
+        F.count_if(outside_fences("_v")).alias("outlier_count")), keys)
+    return join_groups(fences, counted, keys, {"outlier_count": F.lit(0).cast("bigint")})
 
 
 def box_stats(df: DataFrame, column: str, keys: Sequence[str] = (), whis: float = 1.5,
@@ -113,8 +113,8 @@ def box_stats(df: DataFrame, column: str, keys: Sequence[str] = (), whis: float
     q = exact_quantiles(df, column, [0.25, 0.5, 0.75], ["q1", "median", "q3"], keys,
                         accuracy=accuracy)
     iqr = F.col("q3") - F.col("q1")
-    fences = fit(q.select(*keys, (F.col("q1") - F.lit(whis) * iqr).alias("lower_fence"),
-                          (F.col("q3") + F.lit(whis) * iqr).alias("upper_fence")))
+    fences = q.select(*keys, (F.col("q1") - F.lit(whis) * iqr).alias("lower_fence"),
+                      (F.col("q3") + F.lit(whis) * iqr).alias("upper_fence"))
     rows = attach(df.select(*keys, F.col(column).cast("double").alias("_v"))
                   .where(F.col("_v").isNotNull() & ~F.isnan("_v")), fences, keys)
     v = F.col("_v")
@@ -122,12 +122,12 @@ def box_stats(df: DataFrame, column: str, keys: Sequence[str] = (), whis: float
         F.min(F.when(v >= F.col("lower_fence"), v)).alias("_wl"),
         F.max(F.when(v <= F.col("upper_fence"), v)).alias("_wh"),
         F.count_if(outside_fences("_v")).alias("flier_count"),
-    ))
+    ), keys)
     joined = join_groups(q, whiskers, keys, {"flier_count": F.lit(0).cast("bigint")})
     low = F.when(F.col("_wl") > F.col("q1"), F.col("q1")).otherwise(F.col("_wl"))
     high = F.when(F.col("_wh") < F.col("q3"), F.col("q3")).otherwise(F.col("_wh"))
-    return fit(joined.select(*keys, "n", "q1", "median", "q3", low.alias("whisker_low"),
-                             high.alias("whisker_high"), "flier_count"))
+    return joined.select(*keys, "n", "q1", "median", "q3", low.alias("whisker_low"),
+                         high.alias("whisker_high"), "flier_count")
 
 
 def winsor_bounds(df: DataFrame, column: str, limits: tuple[float, float] = (0.05, 0.05),
@@ -193,7 +193,7 @@ def covariance_matrix(df: DataFrame, columns: Sequence[str], keys: Sequence[str]
     aggs += [F.covar_samp(columns[i], columns[j]).alias(f"_cov{i}_{j}") for i, j in _pairs(columns)]
     if standardized:
         aggs += [F.stddev_pop(c).alias(f"_sd{i}") for i, c in enumerate(columns)]
-    stats = fit((data.groupBy(*keys) if keys else data.groupBy()).agg(*aggs))
+    stats = fit((data.groupBy(*keys) if keys else data.groupBy()).agg(*aggs), keys)
 
     def scale(i):
         sd = F.col(f"_sd{i}")
@@ -249,7 +249,7 @@ def linear_fit(df: DataFrame, x: str, y: str, keys: Sequence[str] = ()) -> DataF
     data = complete_rows(df, [x, y], keys)
     stats = fit((data.groupBy(*keys) if keys else data.groupBy()).agg(
         F.count(F.lit(1)).alias("n"), F.avg(x).alias("_mx"), F.avg(y).alias("_my"),
-        F.var_samp(x).alias("_vx"), F.var_samp(y).alias("_vy"), F.covar_samp(x, y).alias("_cxy")))
+        F.var_samp(x).alias("_vx"), F.var_samp(y).alias("_vy"), F.covar_samp(x, y).alias("_cxy")), keys)
     ok = (F.col("n") >= 2) & (F.col("_vx") != 0)
     slope = F.when(ok, F.col("_cxy") / F.col("_vx"))
     intercept = F.when(ok, F.col("_my") - slope * F.col("_mx"))

@@ -2,9 +2,10 @@
 
 The pipeline is star join -> clean table -> margin percentage -> summary,
 fences and outliers -> winsorized percentage -> scaler -> standardized
-covariance. The clean and winsorized tables are staged once per version of the
-input files (see ``staged_clean``); statistics are evaluated when the job is
-called (they are small), row-level results stay lazy.
+covariance. Each job builds the clean table once and follows the source tables;
+with ``snapshot_dir`` it reads the tables that ``analysis_snapshot`` stored there.
+Statistics are evaluated when the job is called (they are small), row-level
+results stay lazy.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from ledgerscope.operators.cleaning import (
     missing_value_profile as value_profile,
     quarantine_reason,
 )
-from ledgerscope.operators.params import attach, fit, join_groups
+from ledgerscope.operators.params import attach, fit, join_groups, literal_table
 from ledgerscope.operators.ranks import (
     approx_quantiles,
     interpolated,
@@ -44,8 +45,7 @@ from ledgerscope.operators.stats import (
 from ledgerscope.plans.reports import star
 from ledgerscope.session import output_root
 from ledgerscope.sources.payloads import split_json
-from ledgerscope.sources.tables import code_fingerprint, input_fingerprint, publish_and_read, staged
-from ledgerscope.sources.warehouse import table_path
+from ledgerscope.sources.tables import materialize, publish_and_read
 
 NUMERIC_COLUMNS = ("payment_amount", "project_profit_margin", "year", "month", PERCENTAGE)
 SCALED_COLUMNS = ("payment_amount", "project_profit_margin", PERCENTAGE)
@@ -80,6 +80,12 @@ def quarantine(wide: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def every_row(stats: DataFrame, column: str, values, counts) -> DataFrame:
+    """One row per value of ``column``, with zero ``counts`` where ``stats`` has none."""
+    names = literal_table(stats.sparkSession, [(v,) for v in values], stats.select(column).schema)
+    return names.join(stats, column, "left").fillna(0, counts).select(stats.columns)
+
+
 def summary_payload(summary: DataFrame) -> DataFrame:
     return split_json(summary, "variable", NUMERIC_COLUMNS, SUMMARY_INDEX)
 
@@ -98,9 +104,9 @@ def snapshot_scalars(clean_df: DataFrame) -> DataFrame:
     q1 = interpolated(F.col("n"), 0.25, F.col("_q0_lo"), F.col("_q0_hi"))
     q3 = interpolated(F.col("n"), 0.75, F.col("_q1_lo"), F.col("_q1_hi"))
     iqr = F.col("q3") - F.col("q1")
-    fences = fit(ranked.select("clean_rows", q1.alias("q1"), q3.alias("q3"), "winsor_low", "winsor_high")
-                 .select("*", (F.col("q1") - F.lit(1.5) * iqr).alias("lower_fence"),
-                         (F.col("q3") + F.lit(1.5) * iqr).alias("upper_fence")))
+    fences = (ranked.select("clean_rows", q1.alias("q1"), q3.alias("q3"), "winsor_low", "winsor_high")
+              .select("*", (F.col("q1") - F.lit(1.5) * iqr).alias("lower_fence"),
+                      (F.col("q3") + F.lit(1.5) * iqr).alias("upper_fence")))
     rows = attach(clean_df.select(F.col(PERCENTAGE).alias("_v")), fences.select("lower_fence", "upper_fence"), [])
     counted = fit(rows.agg(F.count_if(outside_fences("_v")).alias("outlier_count")))
     return join_groups(fences, counted, []).select(
@@ -114,43 +120,30 @@ def clean_payments_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean(star(spark, source_dir))
 
 
-def _fingerprint(spark: SparkSession, source_dir: str, step: str) -> str:
-    tables = ("fact_payment", "dim_customer", "dim_project", "dim_date")
-    salt = f"{code_fingerprint()}|{step}|{','.join(ANALYSIS_COLUMNS)}|{WINSOR_LIMITS}"
-    return input_fingerprint(spark, [table_path(source_dir, t) for t in tables], salt)
-
-
-def staged_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The clean table, stored once per version of the input files.
-
-    Jobs that read the clean table several times (sketch, exact count,
-    fences) use this, so the star join and the deduplicating shuffle run once
-    per load of the warehouse and later passes scan only the columns they
-    need."""
-    return staged(lambda: clean_payments_table(spark, source_dir), spark, "clean_payments",
-                  _fingerprint(spark, source_dir, "clean"))
-
-
-def staged_winsorized(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The winsorized table, stored once per version of the input files."""
-    return staged(lambda: winsorized(staged_clean(spark, source_dir)), spark, "winsorized_payments",
-                  _fingerprint(spark, source_dir, "winsorized"))
+def staged_clean(spark: SparkSession, source_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The clean table, stored for the several passes of one job, or that of the
+    analysis snapshot in ``snapshot_dir``."""
+    if snapshot_dir:
+        return spark.read.parquet(f"{snapshot_dir.rstrip('/')}/clean_payments")
+    return materialize(clean_payments_table(spark, source_dir), "clean_payments")
 
 
-def winsorized_payments_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The winsorized table over the staged clean table."""
-    return staged_winsorized(spark, source_dir)
+def staged_winsorized(spark: SparkSession, source_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The clean table with the percentage clamped, or that of the snapshot."""
+    if snapshot_dir:
+        return spark.read.parquet(f"{snapshot_dir.rstrip('/')}/winsorized_payments")
+    return winsorized(staged_clean(spark, source_dir))
 
 
 def clean_payments(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and publish the clean table (a rerun replaces it whole)."""
-    return publish_and_read(staged_clean(spark, source_dir),
+    return publish_and_read(clean_payments_table(spark, source_dir),
                             analysis_dir(spark, output_dir), "clean_payments")
 
 
 def winsorized_payments(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and publish the winsorized table."""
-    return publish_and_read(winsorized_payments_table(spark, source_dir),
+    return publish_and_read(staged_winsorized(spark, source_dir),
                             analysis_dir(spark, output_dir), "winsorized_payments")
 
 
@@ -175,49 +168,58 @@ def payment_quarantine(spark: SparkSession, source_dir: str, output_dir: str | N
                             analysis_dir(spark, output_dir), "payment_quarantine")
 
 
-def eda_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def eda_summary(spark: SparkSession, source_dir: str,
+                snapshot_dir: str | None = None) -> DataFrame:
     """Summary statistics of every numeric column of the clean table."""
-    return describe(staged_clean(spark, source_dir), NUMERIC_COLUMNS)
+    return describe(staged_clean(spark, source_dir, snapshot_dir), NUMERIC_COLUMNS)
 
 
-def eda_summary_payload(spark: SparkSession, source_dir: str) -> DataFrame:
+def eda_summary_payload(spark: SparkSession, source_dir: str,
+                        snapshot_dir: str | None = None) -> DataFrame:
     """The summary as one JSON document with index, columns and data."""
-    return summary_payload(eda_summary(spark, source_dir))
+    return summary_payload(eda_summary(spark, source_dir, snapshot_dir))
 
 
-def eda_summary_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+def eda_summary_by_state(spark: SparkSession, source_dir: str,
+                         snapshot_dir: str | None = None) -> DataFrame:
     """Summary statistics per project state."""
-    return describe(staged_clean(spark, source_dir), NUMERIC_COLUMNS, keys=[HUE])
+    return describe(staged_clean(spark, source_dir, snapshot_dir), NUMERIC_COLUMNS, keys=[HUE])
 
 
-def approx_eda_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_eda_summary(spark: SparkSession, source_dir: str,
+                       snapshot_dir: str | None = None) -> DataFrame:
     """Summary statistics with sketch quartiles (one pass fewer)."""
-    return describe(staged_clean(spark, source_dir), NUMERIC_COLUMNS, approximate=True)
+    return describe(staged_clean(spark, source_dir, snapshot_dir), NUMERIC_COLUMNS, approximate=True)
 
 
-def winsorized_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def winsorized_summary(spark: SparkSession, source_dir: str,
+                       snapshot_dir: str | None = None) -> DataFrame:
     """Summary statistics after winsorization."""
-    return describe(winsorized_payments_table(spark, source_dir), NUMERIC_COLUMNS)
+    return describe(staged_winsorized(spark, source_dir, snapshot_dir), NUMERIC_COLUMNS)
 
 
-def margin_percentage_fences(spark: SparkSession, source_dir: str) -> DataFrame:
+def margin_percentage_fences(spark: SparkSession, source_dir: str,
+                             snapshot_dir: str | None = None) -> DataFrame:
     """Quartiles, interquartile range and fences of the margin percentage."""
-    return percentage_fences(staged_clean(spark, source_dir))
+    return percentage_fences(staged_clean(spark, source_dir, snapshot_dir))
 
 
-def margin_percentage_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+def margin_percentage_outliers(spark: SparkSession, source_dir: str,
+                               snapshot_dir: str | None = None) -> DataFrame:
     """Clean rows strictly outside the fences (nothing is removed from the table)."""
-    clean_df = staged_clean(spark, source_dir)
+    clean_df = staged_clean(spark, source_dir, snapshot_dir)
     return iqr_outliers(clean_df, PERCENTAGE, percentage_fences(clean_df))
 
 
-def outlier_counts_by_column(spark: SparkSession, source_dir: str) -> DataFrame:
+def outlier_counts_by_column(spark: SparkSession, source_dir: str,
+                             snapshot_dir: str | None = None) -> DataFrame:
     """Fences and outlier counts for every numeric column."""
-    clean_df = staged_clean(spark, source_dir)
+    clean_df = staged_clean(spark, source_dir, snapshot_dir)
     long = clean_df.select(*[F.col(c).cast("double").alias(c) for c in NUMERIC_COLUMNS]).unpivot(
         [], list(NUMERIC_COLUMNS), "variable", "value")
-    return outlier_counts(long, "value", keys=["variable"]).select(
+    counted = outlier_counts(long, "value", keys=["variable"]).select(
         "variable", "n", "q1", "q3", "lower_fence", "upper_fence", "outlier_count")
+    return every_row(counted, "variable", NUMERIC_COLUMNS, ["n", "outlier_count"])
 
 
 def approx_margin_percentage_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -226,20 +228,22 @@ def approx_margin_percentage_quartiles(spark: SparkSession, source_dir: str) ->
                             [0.25, 0.5, 0.75], ["q1", "median", "q3"])
 
 
-def approx_outlier_count(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_outlier_count(spark: SparkSession, source_dir: str,
+                         snapshot_dir: str | None = None) -> DataFrame:
     """Fences from sketch quartiles and the exact count of values outside them."""
-    counted = outlier_counts(staged_clean(spark, source_dir), PERCENTAGE, approximate=True)
+    counted = outlier_counts(staged_clean(spark, source_dir, snapshot_dir), PERCENTAGE, approximate=True)
     return counted.select("n", "q1", "q3", "lower_fence", "upper_fence", "outlier_count")
 
 
-def approx_winsorization_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_winsorization_bounds(spark: SparkSession, source_dir: str,
+                                snapshot_dir: str | None = None) -> DataFrame:
     """Winsorization bounds from one sketch pass, and the exact clamped count.
 
     The sketch probabilities sit just above the lower target rank
     ``floor(n / 20) + 1`` and at the upper one, so the sketch's own rank rule
     (the value at rank ``ceil(p n)``) meets them exactly on small tables.
     """
-    clean_df = staged_clean(spark, source_dir)
+    clean_df = staged_clean(spark, source_dir, snapshot_dir)
     low, high = WINSOR_LIMITS
     sketch = approx_quantiles(clean_df, PERCENTAGE, [low + 1e-9, 1.0 - high],
                               ["low_bound", "high_bound"],
@@ -256,21 +260,24 @@ def approx_winsorization_bounds(spark: SparkSession, source_dir: str) -> DataFra
     return join_groups(bounds, clamped, []).select("n", "low_bound", "high_bound", "clamped_rows")
 
 
-def scaler_parameters(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def scaler_parameters(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                      snapshot_dir: str | None = None) -> DataFrame:
     """Fit and publish the standardization parameters of the winsorized table."""
-    params = fit_scaler(winsorized_payments_table(spark, source_dir), SCALED_COLUMNS)
+    params = fit_scaler(staged_winsorized(spark, source_dir, snapshot_dir), SCALED_COLUMNS)
     return publish_and_read(params, analysis_dir(spark, output_dir), "scaler_parameters")
 
 
-def standardized_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+def standardized_payments(spark: SparkSession, source_dir: str,
+                          snapshot_dir: str | None = None) -> DataFrame:
     """Z-scores of amount, margin and winsorized percentage for complete rows."""
-    data = winsorized_payments_table(spark, source_dir)
+    data = staged_winsorized(spark, source_dir, snapshot_dir)
     return standardize(data, SCALED_COLUMNS, fit_scaler(data, SCALED_COLUMNS))
 
 
-def standardized_covariance(spark: SparkSession, source_dir: str) -> DataFrame:
+def standardized_covariance(spark: SparkSession, source_dir: str,
+                            snapshot_dir: str | None = None) -> DataFrame:
     """Sample covariance of the standardized columns (correlation x n/(n-1))."""
-    matrix = covariance_matrix(winsorized_payments_table(spark, source_dir), SCALED_COLUMNS,
+    matrix = covariance_matrix(staged_winsorized(spark, source_dir, snapshot_dir), SCALED_COLUMNS,
                                standardized=True)
     return matrix.select("row_var", "col_var", "value")
 
@@ -281,14 +288,16 @@ def raw_covariance_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return matrix.select("row_var", "col_var", "value")
 
 
-def correlation_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+def correlation_by_state(spark: SparkSession, source_dir: str,
+                         snapshot_dir: str | None = None) -> DataFrame:
     """The standardized covariance per project state (bounds of the whole table)."""
-    matrix = covariance_matrix(winsorized_payments_table(spark, source_dir), SCALED_COLUMNS,
+    matrix = covariance_matrix(staged_winsorized(spark, source_dir, snapshot_dir), SCALED_COLUMNS,
                                keys=[HUE], standardized=True)
     return matrix.select(HUE, "row_var", "col_var", "n", "value")
 
 
-def margin_amount_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+def margin_amount_regression(spark: SparkSession, source_dir: str,
+                             snapshot_dir: str | None = None) -> DataFrame:
     """Least-squares line of winsorized percentage on amount per project state."""
-    return linear_fit(winsorized_payments_table(spark, source_dir), "payment_amount", PERCENTAGE,
+    return linear_fit(staged_winsorized(spark, source_dir, snapshot_dir), "payment_amount", PERCENTAGE,
                       keys=[HUE])

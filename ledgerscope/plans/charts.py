@@ -27,8 +27,10 @@ from ledgerscope.plans.analysis import (
     HUE,
     NUMERIC_COLUMNS,
     SCALED_COLUMNS,
+    every_row,
     staged_clean,
     staged_winsorized,
+    winsorized,
 )
 from ledgerscope.session import output_root
 from ledgerscope.sources.tables import publish_and_read
@@ -63,8 +65,9 @@ def winsorization_comparison(clean_df: DataFrame, winsorized_df: DataFrame) -> D
     before = clean_df.select(F.lit("before").alias("stage"), F.col(PERCENTAGE))
     after = winsorized_df.select(F.lit("after").alias("stage"), F.col(PERCENTAGE))
     stats = box_stats(before.unionByName(after), PERCENTAGE, keys=["stage"])
-    return stats.select("stage", "n", "q1", "median", "q3", "whisker_low", "whisker_high",
-                        "flier_count")
+    stats = stats.select("stage", "n", "q1", "median", "q3", "whisker_low", "whisker_high",
+                         "flier_count")
+    return every_row(stats, "stage", ("before", "after"), ["n", "flier_count"])
 
 
 def amount_percentage_scatter(winsorized_df: DataFrame) -> DataFrame:
@@ -94,98 +97,114 @@ def heatmap(winsorized_df: DataFrame) -> DataFrame:
 
 # -- jobs --------------------------------------------------------------------
 
-def _inputs(spark, source_dir):
-    return staged_clean(spark, source_dir), staged_winsorized(spark, source_dir)
+def _inputs(spark, source_dir, snapshot_dir):
+    clean_df = staged_clean(spark, source_dir, snapshot_dir)
+    return clean_df, staged_winsorized(spark, source_dir, snapshot_dir) if snapshot_dir else winsorized(clean_df)
 
 
-def payment_amount_histogram(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def payment_amount_histogram(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                             snapshot_dir: str | None = None) -> DataFrame:
     """Publish the payment amount histogram (automatic equal-width bins)."""
-    clean_df = staged_clean(spark, source_dir)
+    clean_df = staged_clean(spark, source_dir, snapshot_dir)
     return write_chart_data(amount_histogram(clean_df), chart_dir(spark, output_dir),
                             "histogram_payment_amount")
 
 
-def margin_percentage_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+def margin_percentage_histogram(spark: SparkSession, source_dir: str,
+                                snapshot_dir: str | None = None) -> DataFrame:
     """Histogram of the margin percentage with the same bin rule."""
-    return histogram(staged_clean(spark, source_dir), PERCENTAGE)
+    return histogram(staged_clean(spark, source_dir, snapshot_dir), PERCENTAGE)
 
 
-def histogram_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+def histogram_by_state(spark: SparkSession, source_dir: str,
+                       snapshot_dir: str | None = None) -> DataFrame:
     """Payment amount histogram per project state, each with its own bins."""
-    return histogram(staged_clean(spark, source_dir), AMOUNT, keys=[HUE])
+    return histogram(staged_clean(spark, source_dir, snapshot_dir), AMOUNT, keys=[HUE])
 
 
-def approx_amount_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_amount_histogram(spark: SparkSession, source_dir: str,
+                            snapshot_dir: str | None = None) -> DataFrame:
     """Amount histogram whose bin count uses a sketch interquartile range."""
-    return amount_histogram(staged_clean(spark, source_dir), approximate=True)
+    return amount_histogram(staged_clean(spark, source_dir, snapshot_dir), approximate=True)
 
 
-def margin_percentage_box(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def margin_percentage_box(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                          snapshot_dir: str | None = None) -> DataFrame:
     """Publish the box plot statistics of the margin percentage."""
-    clean_df = staged_clean(spark, source_dir)
+    clean_df = staged_clean(spark, source_dir, snapshot_dir)
     return write_chart_data(percentage_box(clean_df), chart_dir(spark, output_dir),
                             "boxplot_margin_percentage")
 
 
-def box_stats_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+def box_stats_by_state(spark: SparkSession, source_dir: str,
+                       snapshot_dir: str | None = None) -> DataFrame:
     """Box plot statistics of the percentage per project state."""
-    stats = box_stats(staged_clean(spark, source_dir), PERCENTAGE, keys=[HUE])
+    stats = box_stats(staged_clean(spark, source_dir, snapshot_dir), PERCENTAGE, keys=[HUE])
     return stats.where(F.col("n") > 0)
 
 
 def winsorization_box_comparison(spark: SparkSession, source_dir: str,
-                                 output_dir: str | None = None) -> DataFrame:
+                                 output_dir: str | None = None,
+                                 snapshot_dir: str | None = None) -> DataFrame:
     """Publish the before/after winsorization box statistics."""
-    clean_df, winsorized_df = _inputs(spark, source_dir)
+    clean_df, winsorized_df = _inputs(spark, source_dir, snapshot_dir)
     return write_chart_data(winsorization_comparison(clean_df, winsorized_df),
                             chart_dir(spark, output_dir), "boxplots_before_winsorization")
 
 
-def winsorized_scatter(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def winsorized_scatter(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                       snapshot_dir: str | None = None) -> DataFrame:
     """Publish amount against winsorized percentage, one point per row."""
-    winsorized_df = staged_winsorized(spark, source_dir)
+    winsorized_df = staged_winsorized(spark, source_dir, snapshot_dir)
     return write_chart_data(amount_percentage_scatter(winsorized_df), chart_dir(spark, output_dir),
                             "scatter_plot")
 
 
 def scatter_sample(spark: SparkSession, source_dir: str, fraction: float = SCATTER_SAMPLE_FRACTION,
-                   seed: int | None = None) -> DataFrame:
+                   seed: int | None = None,
+                   snapshot_dir: str | None = None) -> DataFrame:
     """About one percent of the scatter points, each kept independently."""
-    winsorized_df = staged_winsorized(spark, source_dir)
+    winsorized_df = staged_winsorized(spark, source_dir, snapshot_dir)
     return sample_points(amount_percentage_scatter(winsorized_df), fraction, seed)
 
 
-def joint_plot_points(spark: SparkSession, source_dir: str) -> DataFrame:
+def joint_plot_points(spark: SparkSession, source_dir: str,
+                      snapshot_dir: str | None = None) -> DataFrame:
     """Scatter points labelled by project state."""
-    winsorized_df = staged_winsorized(spark, source_dir)
+    winsorized_df = staged_winsorized(spark, source_dir, snapshot_dir)
     return joint_points(winsorized_df)
 
 
-def joint_plot_margins(spark: SparkSession, source_dir: str) -> DataFrame:
+def joint_plot_margins(spark: SparkSession, source_dir: str,
+                       snapshot_dir: str | None = None) -> DataFrame:
     """Kernel density margins of amount and winsorized percentage per state."""
-    winsorized_df = staged_winsorized(spark, source_dir)
+    winsorized_df = staged_winsorized(spark, source_dir, snapshot_dir)
     return joint_margins(winsorized_df)
 
 
-def approx_marginal_density(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_marginal_density(spark: SparkSession, source_dir: str,
+                            snapshot_dir: str | None = None) -> DataFrame:
     """The joint plot margins from binned values (bounded error, bounded work)."""
-    winsorized_df = staged_winsorized(spark, source_dir)
+    winsorized_df = staged_winsorized(spark, source_dir, snapshot_dir)
     return joint_margins(winsorized_df, approximate=True)
 
 
-def pair_plot_points(spark: SparkSession, source_dir: str) -> DataFrame:
+def pair_plot_points(spark: SparkSession, source_dir: str,
+                     snapshot_dir: str | None = None) -> DataFrame:
     """Every pair of numeric winsorized columns as labelled points."""
-    winsorized_df = staged_winsorized(spark, source_dir)
+    winsorized_df = staged_winsorized(spark, source_dir, snapshot_dir)
     return pair_lower_triangle(winsorized_df)
 
 
-def pair_plot_diagonal(spark: SparkSession, source_dir: str) -> DataFrame:
+def pair_plot_diagonal(spark: SparkSession, source_dir: str,
+                       snapshot_dir: str | None = None) -> DataFrame:
     """Kernel density per numeric winsorized column and state."""
-    winsorized_df = staged_winsorized(spark, source_dir)
+    winsorized_df = staged_winsorized(spark, source_dir, snapshot_dir)
     return pair_diagonal(winsorized_df)
 
 
-def covariance_heatmap(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def covariance_heatmap(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                       snapshot_dir: str | None = None) -> DataFrame:
     """Publish the nine heatmap cells with five-decimal labels."""
-    winsorized_df = staged_winsorized(spark, source_dir)
+    winsorized_df = staged_winsorized(spark, source_dir, snapshot_dir)
     return write_chart_data(heatmap(winsorized_df), chart_dir(spark, output_dir), "covariance_heatmap")

@@ -11,6 +11,8 @@ payment row and pools all years; project state is compared exactly.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,9 @@ from ledgerscope.operators.filters import (
     filter_state,
 )
 from ledgerscope.operators.joins import dimension_columns, warehouse_star
+from ledgerscope.operators.params import fit
 from ledgerscope.sources.payloads import records_json
-from ledgerscope.sources.warehouse import load_table, load_warehouse
+from ledgerscope.sources.warehouse import Warehouse, load_table, load_warehouse
 
 
 def star(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -191,10 +194,32 @@ def _calendar_range(first: int, last: int) -> Column:
 
 # -- jobs --------------------------------------------------------------------
 
+def yearly_projects(warehouse: Warehouse) -> DataFrame:
+    """``year, project_count``: payment rows of delivered projects, ascending by year."""
+    report = star_report(warehouse, ["year"], known_year(), "count")
+    return report.select("year", F.col("_value").alias("project_count")).orderBy("year")
+
+
+def monthly_margins(warehouse: Warehouse, first: int, last: int) -> DataFrame:
+    """``month, month_name, profit_margin`` of delivered projects in a month range."""
+    report = star_report(warehouse, ["month", "month_name"], _calendar_range(first, last), "margin")
+    return report.select("month", "month_name", F.col("_value").alias("profit_margin")).orderBy("month")
+
+
+def both_reports(warehouse: Warehouse) -> DataFrame:
+    """The yearly and the monthly report as ``report, period, period_name, value``."""
+    yearly = yearly_projects(warehouse).select(
+        F.lit("projects_per_year").alias("report"), F.col("year").alias("period"),
+        F.lit(None).cast("string").alias("period_name"), F.col("project_count").cast("decimal(28,2)").alias("value"))
+    monthly = monthly_margins(warehouse, 1, 12).select(
+        F.lit("margin_by_month").alias("report"), F.col("month").alias("period"),
+        F.col("month_name").alias("period_name"), F.col("profit_margin").alias("value"))
+    return yearly.unionByName(monthly)
+
+
 def projects_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment rows of delivered projects per payment year, ascending."""
-    report = star_report(load_warehouse(spark, source_dir), ["year"], known_year(), "count")
-    return report.select("year", F.col("_value").alias("project_count")).orderBy("year")
+    return yearly_projects(load_warehouse(spark, source_dir))
 
 
 def projects_per_year_payload(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -211,9 +236,7 @@ def margin_by_month_range(spark: SparkSession, source_dir: str, first: int = 0,
                           last: int = 6) -> DataFrame:
     """The monthly report for an inclusive month range; month 0 is the
     unknown-date member and forms its own group."""
-    report = star_report(load_warehouse(spark, source_dir), ["month", "month_name"],
-                         _calendar_range(first, last), "margin")
-    return report.select("month", "month_name", F.col("_value").alias("profit_margin")).orderBy("month")
+    return monthly_margins(load_warehouse(spark, source_dir), first, last)
 
 
 def margin_by_month_payload(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -221,6 +244,33 @@ def margin_by_month_payload(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly_payload(margin_by_month(spark, source_dir))
 
 
+def margin_by_month_range_payload(spark: SparkSession, source_dir: str,
+                                  ranges=((0, 6), (1, 12), (5, 5), (9, 3))) -> DataFrame:
+    """The monthly response for each inclusive month range that a caller asks for:
+    ``first_month, last_month, payload``. A range without months gives an empty list."""
+    margins = margin_by_month_range(spark, source_dir, min(a for a, _ in ranges), max(b for _, b in ranges))
+    margins = fit(margins, ["month"])
+    answers = [monthly_payload(margins.where(F.col("month").between(first, last))).select(
+        F.lit(first).alias("first_month"), F.lit(last).alias("last_month"), "payload") for first, last in ranges]
+    return functools.reduce(DataFrame.unionByName, answers)
+
+
+def customer_totals_by_source_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments and amount per source customer, all its versions together.
+
+    Payments of no listed customer form the row with a null key. Repeated
+    dimension rows multiply payments, as in the other reports."""
+    paid = paid_by_customer(load_table(spark, source_dir, "fact_payment"))
+    versions = load_table(spark, source_dir, "dim_customer").groupBy(
+        F.col("customer_key").alias("_dim_key"), "source_customer_key").agg(F.count(F.lit(1)).alias("_m"))
+    joined = paid.join(versions, F.col("customer_key") == F.col("_dim_key"), "full")
+    m = F.coalesce("_m", F.lit(1))
+    return joined.groupBy("source_customer_key").agg(
+        F.count_distinct("_dim_key").alias("version_count"),
+        F.coalesce(F.sum(F.col("_rows") * m), F.lit(0)).alias("payment_count"),
+        F.sum(F.col("_amount") * m).cast("decimal(28,2)").alias("amount_total"))
+
+
 def delivered_payments_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """The yearly report split by month, years not pooled."""
     report = star_report(load_warehouse(spark, source_dir), ["year", "month"], known_year(), "count")

@@ -9,17 +9,21 @@ never see a mix of runs.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.plans import charts
 from ledgerscope.plans.analysis import (
+    clean_payments_table,
     snapshot_scalars,
     staged_clean,
     staged_winsorized,
+    winsorized,
 )
 from ledgerscope.session import output_root
-from ledgerscope.sources.tables import publish_tables
+from ledgerscope.sources.tables import Publication
 
 # Chart table names and how each is derived from (clean, winsorized).
 CHARTS = {
@@ -35,32 +39,30 @@ CHARTS = {
 }
 
 
-def staged_tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Clean and winsorized tables, each stored once per version of the inputs."""
-    return staged_clean(spark, source_dir), staged_winsorized(spark, source_dir)
-
-
 def analysis_snapshot(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the clean and winsorized tables and the fitted scalars once and
-    publish all three as one commit; returns the scalars row."""
-    root = output_dir or output_root(spark) + "/snapshot"
-    clean_df, winsorized_df = staged_tables(spark, source_dir)
-    scalars = snapshot_scalars(clean_df)
-    run_id = publish_tables({"clean_payments": clean_df, "winsorized_payments": winsorized_df,
-                             "fitted_scalars": scalars}, root)
-    return spark.read.parquet(f"{root}/fitted_scalars/run={run_id}")
+    """Store the clean and winsorized tables and the fitted scalars in one folder,
+    which replaces the previous one as a whole; returns the scalars row.
+
+    Chart and summary jobs that are given this folder as ``snapshot_dir`` read
+    these tables, whatever becomes of the sources."""
+    snapshot = Publication(spark, output_dir or output_root(spark) + "/snapshot")
+    clean_df = snapshot.write(clean_payments_table(spark, source_dir), "clean_payments")
+    snapshot.write(winsorized(clean_df), "winsorized_payments")
+    snapshot.write(snapshot_scalars(clean_df), "fitted_scalars")
+    snapshot.finish()
+    return spark.read.parquet(f"{snapshot.folder}/fitted_scalars")
 
 
-def chart_data_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every chart table under its fixed name in one folder (one commit)
-    and report ``chart, rows_written``."""
-    root = output_dir or output_root(spark) + "/chart_export"
-    clean_df, winsorized_df = staged_tables(spark, source_dir)
-    tables = {name: build(clean_df, winsorized_df) for name, build in CHARTS.items()}
-    run_id = publish_tables(tables, root)
-    counts = None
-    for name in CHARTS:
-        written = spark.read.parquet(f"{root}/{name}/run={run_id}").agg(
-            F.lit(name).alias("chart"), F.count(F.lit(1)).alias("rows_written"))
-        counts = written if counts is None else counts.unionByName(written)
-    return counts
+def chart_data_export(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                      snapshot_dir: str | None = None) -> DataFrame:
+    """Write every chart table under its fixed name in one folder, which replaces
+    the previous one as a whole, and report ``chart, rows_written``."""
+    export = Publication(spark, output_dir or output_root(spark) + "/chart_export")
+    clean_df = staged_clean(spark, source_dir, snapshot_dir)
+    winsorized_df = staged_winsorized(spark, source_dir, snapshot_dir) if snapshot_dir else winsorized(clean_df)
+    for name, build in CHARTS.items():
+        export.write(build(clean_df, winsorized_df), name)
+    export.finish()
+    counts = [spark.read.parquet(f"{export.folder}/{name}").agg(
+        F.lit(name).alias("chart"), F.count(F.lit(1)).alias("rows_written")) for name in CHARTS]
+    return functools.reduce(DataFrame.unionByName, counts)

@@ -37,13 +37,17 @@ def build_session(app_name: str = "ledgerscope", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and staged tables."""
-    path = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The shared folder the cluster names for checkpoints and stored tables.
+
+    Without ``spark.checkpoint.dir`` it is a folder in the warehouse, which all
+    executors share as well. Checkpoints of this session go there too.
+    """
+    context = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_DIR_CONF, None) or context.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            f"set {CHECKPOINT_DIR_CONF} to a folder every executor can reach")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -5,8 +5,6 @@ from ledgerscope.sources.schemas import WAREHOUSE_SCHEMAS
 from ledgerscope.sources.tables import (
     materialize,
     publish_and_read,
-    publish_tables,
-    read_published,
 )
 from ledgerscope.sources.warehouse import (
     SchemaMismatch,
@@ -27,8 +25,6 @@ __all__ = [
     "load_warehouse",
     "materialize",
     "publish_and_read",
-    "publish_tables",
-    "read_published",
     "read_table",
     "records_json",
     "scan_source",

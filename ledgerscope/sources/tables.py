@@ -1,149 +1,88 @@
-"""Publishing result tables so that a rerun replaces them whole.
+"""Storing result tables so that a name always holds one whole result.
 
-Each publication writes its tables into fresh run folders and then records a
-commit marker naming them::
-
-    <root>/<table>/run=<run id>/part-*.parquet
-    <root>/_commits/run=<run id>/part-*.parquet   (one row per table)
-
-Readers take the newest committed run of a table. A run stopped half way
-leaves an uncommitted folder that no reader sees, so a table is never a mix of
-two runs and several tables published together always come from one run.
-Nothing is deleted: earlier runs stay until the owner of the folder removes
-them.
+New results are written beside their destination and moved in when complete.
+What stood there before is moved to ``_replaced`` in the same folder, not
+deleted; its owner may clear that. Readers skip folders whose names begin with
+an underscore, so nothing unfinished or replaced is ever read.
 """
 
 from __future__ import annotations
 
-import functools
-import hashlib
-import os
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerscope.session import shared_dir
 
-COMMITS = "_commits"
-
 
 def new_run_id() -> str:
     """Sortable, unique run id (nanosecond clock plus a random suffix)."""
     return f"r{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
 
 
-def publish_tables(tables: dict[str, DataFrame], root: str, run_id: str | None = None) -> str:
-    """Write every table of ``tables`` under ``root`` and commit them together."""
-    if not tables:
-        raise ValueError("nothing to publish")
-    run_id = run_id or new_run_id()
-    root = root.rstrip("/")
-    spark = next(iter(tables.values())).sparkSession
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{root}/{name}/run={run_id}")
-    marker = spark.range(1).select(F.lit(run_id).alias("run_id"),
-                                   F.explode(F.array(*[F.lit(name) for name in tables])).alias("table"))
-    marker.write.mode("errorifexists").partitionBy("table").parquet(f"{root}/{COMMITS}/run={run_id}")
-    return run_id
-
-
-def _children(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+def _path(spark: SparkSession, path: str):
+    """The Hadoop path and its (possibly remote) file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def latest_run(spark: SparkSession, root: str, name: str) -> str | None:
-    """The newest committed run that holds table ``name``, or None.
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    to, fs = _path(spark, target)
+    fs.mkdirs(to.getParent())
+    if not fs.rename(_path(spark, source)[0], to):
+        raise OSError(f"cannot move {source} to {target}")
 
-    A run is committed once its marker folder has a success flag; the marker
-    holds one ``table=<name>`` folder per table of the run. Only folder names
-    are listed, no data is read.
-    """
-    commits = f"{root.rstrip('/')}/{COMMITS}"
-    runs = sorted((c[len("run="):] for c in _children(spark, commits) if c.startswith("run=")),
-                  reverse=True)
-    for run_id in runs:
-        entries = _children(spark, f"{commits}/run={run_id}")
-        if "_SUCCESS" in entries and f"table={name}" in entries:
-            return run_id
-    return None
 
+class Publication:
+    """Tables that appear together in one folder, replacing its earlier content."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.parent, _, self.name = self.folder.rpartition("/")
+        self.run_id = new_run_id()
+        self.new = f"{self.parent}/_new-{self.run_id}"
 
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The newest committed version of table ``name`` under ``root``."""
-    run_id = latest_run(spark, root, name)
-    if run_id is None:
-        raise FileNotFoundError(f"no committed table {name} under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}/run={run_id}")
+    def write(self, df: DataFrame, name: str = "") -> DataFrame:
+        """Store a table (the folder itself without ``name``) and return it, to be
+        read only until ``finish``."""
+        path = f"{self.new}/{name}".rstrip("/")
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def finish(self) -> None:
+        hpath, fs = _path(self.spark, self.folder)
+        if fs.exists(hpath):
+            _move(self.spark, self.folder, f"{self.parent}/_replaced/{self.name}-{self.run_id}")
+        _move(self.spark, self.new, self.folder)
 
 
 def publish_and_read(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Publish one table and return it read back from storage."""
-    run_id = publish_tables({name: df}, root)
-    return df.sparkSession.read.parquet(f"{root.rstrip('/')}/{name}/run={run_id}")
+    """Make ``df`` the content of ``<root>/<name>`` and return it as stored."""
+    target = Publication(df.sparkSession, f"{root.rstrip('/')}/{name}")
+    target.write(df)
+    target.finish()
+    return df.sparkSession.read.parquet(target.folder)
+
+
+def add_part(df: DataFrame, folder: str, part: str) -> None:
+    """Add ``df`` to a table as its part of that name, unless it is there already."""
+    spark, target = df.sparkSession, f"{folder}/{part}"
+    hpath, fs = _path(spark, target)
+    if not fs.exists(hpath):
+        new = f"{folder}/_new-{new_run_id()}"
+        df.write.parquet(new)
+        _move(spark, new, target)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, cutting its lineage.
 
-    Used where several passes read the same expensive intermediate (the clean
-    table): later passes scan compressed columnar files, prune to the columns
-    they need, and survive the loss of any executor.
-    """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/ledgerscope/_staging/{new_run_id()}/{label}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
-@functools.cache
-def code_fingerprint() -> str:
-    """Hash of the library's own source, so a changed library never reads a
-    table staged, or resumes a stream checkpointed, by another version."""
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    digest = hashlib.sha256()
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(f for f in files if f.endswith((".py", ".sql"))):
-            with open(os.path.join(folder, name), "rb") as handle:
-                digest.update(name.encode() + handle.read())
-    return digest.hexdigest()
-
-
-def input_fingerprint(spark: SparkSession, paths, salt: str = "") -> str:
-    """Identity of the files under ``paths``: a hash of every file's path,
-    length and modification time (listed, not read), plus ``salt``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = hashlib.sha256(salt.encode())
-    for path in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(conf)
-        files = fs.listFiles(hpath, True)
-        entries = []
-        while files.hasNext():
-            status = files.next()
-            entries.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
-        digest.update("\n".join(sorted(entries)).encode())
-    return digest.hexdigest()[:24]
-
-
-def staged(build, spark: SparkSession, label: str, fingerprint: str) -> DataFrame:
-    """The table ``build()`` returns, stored once per input fingerprint in the
-    shared folder.
-
-    The first job over a given set of input files builds, writes and commits
-    the table; later jobs over the same, unchanged files only read it (``build``
-    is not called). Any change to the inputs changes the fingerprint, so a
-    stale copy is never read.
+    Used where several passes read the same expensive intermediate: later
+    passes scan compressed columnar files, prune to the columns they need, and
+    survive the loss of any executor.
     """
-    root = f"{shared_dir(spark)}/ledgerscope/_staging/{label}-{fingerprint}"
-    run_id = latest_run(spark, root, label)
-    if run_id is None:
-        run_id = publish_tables({label: build()}, root)
-    return spark.read.parquet(f"{root}/{label}/run={run_id}")
+    path = f"{shared_dir(df.sparkSession)}/ledgerscope/_staging/{new_run_id()}/{label}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -93,6 +93,34 @@ def load_warehouse(spark: SparkSession, source_dir: str, with_lineage: bool = Fa
     )
 
 
+def _plain(name: str) -> str:
+    """A column name without the marks in which source and warehouse differ."""
+    return name.replace(" ", "").replace("_", "").lower().replace("quater", "quarter")
+
+
+def with_warehouse_names(df: DataFrame, schema: StructType) -> DataFrame:
+    """Columns named as in a source database (``payment key``, ``_SourceCustomerKey``,
+    ``First Date Of Quater``) under their declared names; others keep theirs."""
+    declared = {_plain(name): name for name in schema.names}
+    return df.toDF(*(declared.get(_plain(name), name) for name in df.columns))
+
+
+def scan_warehouse(spark: SparkSession, sources: dict[str, str], fmt: str = "parquet", **options) -> Warehouse:
+    """The star schema from tables that carry the source database's column names.
+
+    ``sources`` gives the path, or with ``fmt="jdbc"`` the database table, of
+    ``fact_payment``, ``dim_customer``, ``dim_project`` and ``dim_date``. Fails
+    if a declared column is missing or has another type.
+    """
+    def table(name: str) -> DataFrame:
+        schema = WAREHOUSE_SCHEMAS[name]
+        df = with_warehouse_names(scan_source(spark, sources[name], fmt=fmt, **options), schema)
+        check_schema(df.schema, schema, sources[name])
+        return df.select(*schema.names)
+
+    return Warehouse(table("fact_payment"), table("dim_customer"), table("dim_project"), table("dim_date"))
+
+
 def _status(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -1,208 +1,188 @@
 """Incremental versions of the reports and validations over a payment stream.
 
-The fact table is read as a stream of its files; the dimensions and the load
-log are static tables joined to every micro-batch (stream-static left joins,
-so the dimensions are broadcast or shuffled by the planner as in batch).
-
-* Aggregating reports keep their state in the state store and publish the
-  complete result after every batch as a new committed version, so a reader
-  always sees the result of one whole batch.
-* Row-producing jobs (clean table, quarantine, late payments, closed days)
-  append to Parquet file sinks, whose commit log makes every batch land
-  exactly once.
-* Progress lives in a checkpoint folder per job and source, so a restart
-  after a stop resumes where it left off, neither losing nor repeating rows.
-
-Each job runs until the available files are consumed and returns the current
-result table.
+The fact table is read as a stream of its files. Each batch is reduced the way
+the batch jobs reduce the whole table, with adaptive execution, and stored as
+the batch's part of a table of partial results. The current result sums up the
+parts. A batch that is processed again after a stop finds its part stored and
+adds nothing.
+
+Progress lives in a checkpoint folder per job and source. Each job runs until
+the available files are consumed and returns the current result.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.operators.cleaning import (
-    ANALYSIS_COLUMNS,
-    add_margin_percentage,
-    any_null,
-    any_placeholder,
-    select_columns,
-)
+from ledgerscope.operators.cleaning import ANALYSIS_COLUMNS
+from ledgerscope.operators.filters import known_year
 from ledgerscope.operators.joins import payments_star
 from ledgerscope.plans import analysis, audits, reports
 from ledgerscope.session import output_root
 from ledgerscope.sources.schemas import FACT_PAYMENT
-from ledgerscope.sources.tables import code_fingerprint, new_run_id, publish_tables, read_published
-from ledgerscope.sources.warehouse import load_table, stream_table, table_path
+from ledgerscope.sources.tables import add_part
+from ledgerscope.sources.warehouse import load_table, load_warehouse, path_exists, stream_table, table_path
 
 LATENESS_DAYS = 2
 
 
-def payment_stream(spark: SparkSession, source_dir: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The fact table of ``source_dir`` as a stream of its files."""
-    return stream_table(spark, table_path(source_dir, "fact_payment"), FACT_PAYMENT,
-                        max_files_per_trigger)
-
-
-def stream_star(spark: SparkSession, source_dir: str, payments: DataFrame) -> DataFrame:
-    """Streamed payments joined to the static dimensions."""
-    return payments_star(payments, load_table(spark, source_dir, "dim_customer"),
-                         load_table(spark, source_dir, "dim_project"),
-                         load_table(spark, source_dir, "dim_date"))
-
-
 def job_dir(spark: SparkSession, name: str, source_dir: str, output_dir: str | None) -> str:
-    """Folder of one streaming job over one source (state is never shared
-    between different sources or library versions; a restart of the same job
-    resumes from it)."""
-    key = f"{source_dir.rstrip('/')}|{code_fingerprint()}"
-    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
+    """Folder of one streaming job over one source; a restart resumes from it."""
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{output_dir or output_root(spark) + '/streams'}/{name}/{tag}"
 
 
-def run_complete(result: DataFrame, folder: str, finish=None) -> None:
-    """Run a complete-mode aggregation, publishing every batch's whole result
-    (optionally transformed by ``finish``) as a new committed version."""
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table = finish(batch) if finish else batch
-        publish_tables({"result": table}, folder, f"b{batch_id:012d}{new_run_id()}")
+def stored_parts(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame:
+    """All parts of a table of partial results; ``like`` has its columns."""
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], like.schema)
+    return spark.read.schema(like.schema).parquet(folder).select(like.columns)
 
-    query = (result.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", f"{folder}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
 
+def run_batches(spark: SparkSession, source_dir: str, folder: str, max_files_per_trigger: int | None,
+                reduce: Callable[[DataFrame, int], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+    """Reduce every new batch of payments to parts of the tables that ``reduce``
+    names, and return these tables."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # Streams plan without adaptive execution unless told otherwise.
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        for name, part in reduce(batch, batch_id).items():
+            add_part(part, f"{folder}/{name}", f"batch={batch_id:012d}")
 
-def run_append(rows: DataFrame, folder: str, name: str = "result") -> DataFrame:
-    """Append a row stream to a Parquet table and return the table."""
-    path = f"{folder}/{name}"
-    query = (rows.writeStream.outputMode("append").format("parquet")
-             .option("checkpointLocation", f"{folder}/_checkpoint_{name}")
-             .trigger(availableNow=True).start(path))
-    query.awaitTermination()
-    return rows.sparkSession.read.parquet(path)
+    payments = stream_table(spark, table_path(source_dir, "fact_payment"), FACT_PAYMENT, max_files_per_trigger)
+    (payments.writeStream.foreachBatch(store).option("checkpointLocation", f"{folder}/_checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    nothing = reduce(spark.createDataFrame([], FACT_PAYMENT), 0)
+    return {name: stored_parts(spark, f"{folder}/{name}", like) for name, like in nothing.items()}
 
 
-def _latest(spark: SparkSession, folder: str, schema_like: DataFrame) -> DataFrame:
-    try:
-        return read_published(spark, folder, "result")
-    except FileNotFoundError:
-        return spark.createDataFrame([], schema_like.schema)
+def _partial_result(spark, source_dir, output_dir, name, max_files, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    folder = job_dir(spark, name, source_dir, output_dir)
+    return run_batches(spark, source_dir, folder, max_files, lambda batch, _: {"parts": reduce(batch)})["parts"]
 
 
-# -- jobs --------------------------------------------------------------------
-
 def projects_per_year_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """The yearly delivered-projects report kept current from the payment stream."""
-    folder = job_dir(spark, "projects_per_year", source_dir, output_dir)
-    wide = stream_star(spark, source_dir, payment_stream(spark, source_dir, max_files_per_trigger))
-    report = reports.delivered_per_year(wide)
-    run_complete(report, folder)
-    return _latest(spark, folder, report).orderBy("year")
+    warehouse = load_warehouse(spark, source_dir)
+    parts = _partial_result(
+        spark, source_dir, output_dir, "projects_per_year", max_files_per_trigger,
+        lambda batch: reports.star_report(replace(warehouse, fact=batch), ["year"], known_year(), "count"))
+    return parts.groupBy("year").agg(F.sum("_value").alias("project_count")).orderBy("year")
 
 
 def margin_by_month_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """The monthly delivered-projects margin report kept current from the stream."""
-    folder = job_dir(spark, "margin_by_month", source_dir, output_dir)
-    wide = stream_star(spark, source_dir, payment_stream(spark, source_dir, max_files_per_trigger))
-    report = reports.delivered_margin_by_month(wide, 1, 12)
-    run_complete(report, folder)
-    return _latest(spark, folder, report).orderBy("month")
+    warehouse = load_warehouse(spark, source_dir)
+    parts = _partial_result(
+        spark, source_dir, output_dir, "margin_by_month", max_files_per_trigger,
+        lambda batch: reports.star_report(replace(warehouse, fact=batch), ["month", "month_name"],
+                                          F.col("month").between(1, 12), "margin"))
+    return parts.groupBy("month", "month_name").agg(
+        F.sum("_value").cast("decimal(28,2)").alias("profit_margin")).orderBy("month")
 
 
 def customer_payment_totals_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-customer payment counts and amounts kept current from the stream.
-
-    The stream keeps one state row per customer key; each batch's totals are
-    expanded by the static dimension's key multiplicity before publishing."""
-    folder = job_dir(spark, "customer_payment_totals", source_dir, output_dir)
-    paid = reports.paid_by_customer(payment_stream(spark, source_dir, max_files_per_trigger))
-    customers = load_table(spark, source_dir, "dim_customer")
-    run_complete(paid, folder,
-                 lambda batch: reports.expand_customer_totals(batch, customers, with_unpaid=False))
-    empty = reports.expand_customer_totals(
-        spark.createDataFrame([], "customer_key bigint, _rows bigint, _amount decimal(28,2)"),
-        customers, with_unpaid=False)
-    return _latest(spark, folder, empty)
+    """Per-customer payment counts and amounts kept current from the stream."""
+    parts = _partial_result(spark, source_dir, output_dir, "customer_payment_totals", max_files_per_trigger,
+                            reports.paid_by_customer)
+    paid = parts.groupBy("customer_key").agg(F.sum("_rows").alias("_rows"), F.sum("_amount").alias("_amount"))
+    return reports.expand_customer_totals(paid, load_table(spark, source_dir, "dim_customer"), with_unpaid=False)
 
 
 def orphan_key_audit_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Referential checks of arriving payments, kept current.
+    """Referential checks of arriving payments, kept current."""
+    parts = _partial_result(spark, source_dir, output_dir, "orphan_key_audit", max_files_per_trigger,
+                            audits.key_counts)
+    counts = parts.groupBy("fk_column", "key").agg(F.sum("rows").alias("rows"))
+    return audits.audit_foreign_keys(counts, audits.dimension_keys(audits.load_dimensions(spark, source_dir)))
+
 
-    The stream keeps one state row per distinct foreign key value; each batch
-    checks those against the static dimensions and publishes the audit."""
-    folder = job_dir(spark, "orphan_key_audit", source_dir, output_dir)
-    counts = audits.key_counts(payment_stream(spark, source_dir, max_files_per_trigger))
-    known = audits.dimension_keys(audits.load_dimensions(spark, source_dir))
-    run_complete(counts, folder, lambda batch: audits.audit_foreign_keys(batch, known))
-    empty = audits.audit_foreign_keys(
-        spark.createDataFrame([], "fk_column string, key bigint, rows bigint"), known)
-    return _latest(spark, folder, empty)
+def _wide(spark: SparkSession, source_dir: str) -> Callable[[DataFrame], DataFrame]:
+    """Joins payments to the dimensions."""
+    dimensions = [load_table(spark, source_dir, name) for name in ("dim_customer", "dim_project", "dim_date")]
+    return lambda payments: payments_star(payments, *dimensions)
 
 
 def clean_payments_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """The clean table built incrementally, deduplicated across the whole stream.
 
-    Rows are filtered per batch, then deduplicated against every row emitted
-    before (the seen rows are kept in the state store, which survives
-    restarts), and appended to the clean table."""
-    folder = job_dir(spark, "clean_payments", source_dir, output_dir)
-    wide = stream_star(spark, source_dir, payment_stream(spark, source_dir, max_files_per_trigger))
-    kept = select_columns(wide, ANALYSIS_COLUMNS)
-    passing = kept.where(~any_null(kept) & ~any_placeholder(kept))
-    rows = add_margin_percentage(passing.dropDuplicates(list(ANALYSIS_COLUMNS)))
-    return run_append(rows, folder)
+    The stored parts hold each batch's distinct clean rows and are the memory
+    for the deduplication, so it covers all batches, also after a restart."""
+    wide = _wide(spark, source_dir)
+    parts = _partial_result(spark, source_dir, output_dir, "clean_payments", max_files_per_trigger,
+                            lambda batch: analysis.clean(wide(batch)))
+    return parts.dropDuplicates(list(ANALYSIS_COLUMNS))
 
 
 def payment_quarantine_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving payments that cleaning would discard, appended with their reason."""
-    folder = job_dir(spark, "payment_quarantine", source_dir, output_dir)
-    wide = stream_star(spark, source_dir, payment_stream(spark, source_dir, max_files_per_trigger))
-    return run_append(analysis.quarantine(wide), folder)
-
-
-def daily_payments_watermarked_stream(spark: SparkSession, source_dir: str,
-                                      output_dir: str | None = None,
-                                      lateness_days: int = LATENESS_DAYS,
-                                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Daily payment totals that close each day after a lateness allowance.
-
-    Each payment is placed on its payment date (from the calendar) and its
-    arrival is the start of the load that wrote it (from the load log).
-    Payments loaded more than ``lateness_days`` after their date go to a late
-    table; the others are summed per day under an event-time watermark of the
-    same allowance, and a day's row is appended once the watermark passes its
-    end, after which the day's state is dropped. Payments without a known
-    date or load are not placed on any day.
+    """Arriving payments that cleaning would discard, with their reason."""
+    wide = _wide(spark, source_dir)
+    return _partial_result(spark, source_dir, output_dir, "payment_quarantine", max_files_per_trigger,
+                           lambda batch: analysis.quarantine(wide(batch)))
+
+
+def daily_payments(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                   lateness_days: int = LATENESS_DAYS,
+                   max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Daily totals and late payments, which together hold every placed payment.
+
+    A payment is placed on its payment date (from the calendar) and arrives
+    when its load started (from the load log); payments without either are not
+    placed. A day closes ``lateness_days`` after it, by the latest load that
+    earlier batches held. A payment goes to the late table if its day was
+    closed when it was loaded or when its batch came, and otherwise counts in
+    the total of its day. A payment dated in the future closes nothing.
+
+    The totals have a row per day, with ``closed`` telling whether it can still
+    change.
     """
     folder = job_dir(spark, "daily_payments", source_dir, output_dir)
-    payments = payment_stream(spark, source_dir, max_files_per_trigger)
-    dates = load_table(spark, source_dir, "dim_date").select("date_key", "full_date")
-    lineage = load_table(spark, source_dir, "etl_lineage").select("lineage_key", "load_started")
-    placed = (payments.join(dates, payments["payment_date_key"] == dates["date_key"], "inner")
-              .join(lineage, "lineage_key", "inner")
-              .where(F.col("full_date").isNotNull() & F.col("load_started").isNotNull())
-              .withColumn("lag_days", F.datediff(F.to_date("load_started"), F.col("full_date")))
-              .withColumn("payment_time", F.col("full_date").cast("timestamp")))
-    late = placed.where(F.col("lag_days") > lateness_days).select(
-        "payment_key", F.col("full_date").alias("payment_date"), "load_started", "lag_days",
-        "payment_amount")
-    run_append(late, folder, "late_payments")
-    on_time = placed.where(F.col("lag_days") <= lateness_days)
-    daily = (on_time.withWatermark("payment_time", f"{lateness_days} days")
-             .groupBy(F.window("payment_time", "1 day"))
-             .agg(F.count(F.lit(1)).alias("payment_count"),
-                  F.sum("payment_amount").alias("amount_total"))
-             .select(F.to_date(F.col("window.start")).alias("payment_date"), "payment_count",
-                     F.col("amount_total").cast("decimal(28,2)").alias("amount_total")))
-    return run_append(daily, folder, "daily_totals")
+    dates = load_table(spark, source_dir, "dim_date").select("date_key", F.col("full_date").alias("payment_date"))
+    loads = load_table(spark, source_dir, "etl_lineage").select("lineage_key", "load_started")
+    clock_like = spark.createDataFrame([], "load_started timestamp_ntz, at long")
+
+    def last_closed(before: int | None = None):
+        clock = stored_parts(spark, f"{folder}/clock", clock_like)
+        clock = clock if before is None else clock.where(F.col("at") < before)
+        return clock.agg(F.date_sub(F.to_date(F.max("load_started")), lateness_days + 1)).first()[0]
+
+    def reduce(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        placed = (batch.join(dates, F.col("payment_date_key") == F.col("date_key")).join(loads, "lineage_key")
+                  .where("payment_date is not null and load_started is not null")
+                  .withColumn("lag_days", F.datediff(F.to_date("load_started"), "payment_date")))
+        late = (F.col("lag_days") > lateness_days) | F.coalesce(
+            F.col("payment_date") <= F.lit(last_closed(batch_id)), F.lit(False))
+        totals = placed.where(~late).groupBy("payment_date").agg(
+            F.count("*").alias("payment_count"), F.sum("payment_amount").alias("amount_total"))
+        return {
+            "daily_totals": totals,
+            "late_payments": placed.where(late).select(
+                "payment_key", "payment_date", "load_started", "lag_days", "payment_amount"),
+            "clock": placed.agg(F.max("load_started").alias("load_started"),
+                                F.lit(batch_id).cast("long").alias("at")),
+        }
+
+    tables = run_batches(spark, source_dir, folder, max_files_per_trigger, reduce)
+    closed = F.coalesce(F.col("payment_date") <= F.lit(last_closed()), F.lit(False))
+    totals = tables["daily_totals"].groupBy("payment_date").agg(
+        F.sum("payment_count").alias("payment_count"),
+        F.sum("amount_total").cast("decimal(28,2)").alias("amount_total")).withColumn("closed", closed)
+    return totals, tables["late_payments"]
+
+
+def daily_payments_watermarked_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                                      lateness_days: int = LATENESS_DAYS,
+                                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """The daily totals of ``daily_payments``."""
+    return daily_payments(spark, source_dir, output_dir, lateness_days, max_files_per_trigger)[0]

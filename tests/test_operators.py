@@ -111,14 +111,12 @@ def test_density_matches_direct_sum(spark):
         assert np.max(np.abs(approx_curve - dens)) <= 0.01 * dens.max()
 
 
-def test_parameter_tables_beyond_the_literal_bound_are_written(spark):
-    from ledgerscope.operators.params import attach, fit
-    params = spark.createDataFrame([(f"g{i}", float(i)) for i in range(5)], "g string, p double")
-    fitted = fit(params, limit=3)
-    assert "LocalTableScan" not in fitted._jdf.queryExecution().executedPlan().toString()
-    rows = spark.createDataFrame([("g1", 1.0), ("g4", 2.0), ("zz", 3.0)], "g string, v double")
-    got = sorted((r.g, r.v * r.p) for r in attach(rows, fitted, ["g"]).collect())
-    assert got == [("g1", 1.0), ("g4", 8.0)]
+def test_quartiles_of_many_groups(spark):
+    from ledgerscope.operators.ranks import exact_quantiles
+    values = np.random.default_rng(3).normal(size=(3000, 4))
+    df = spark.createDataFrame([(g, float(v)) for g, row in enumerate(values) for v in row], "g long, v double")
+    got = {r.g: r.m for r in exact_quantiles(df, "v", [0.25], ["m"], keys=["g"]).collect()}
+    assert [got[g] for g in range(3000)] == pytest.approx(list(np.percentile(values, 25, axis=1)), rel=1e-12)
 
 
 def test_literal_tables_round_trip_values(spark):

@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerscope.plans import analysis, audits, reports
 from ledgerscope.streaming import jobs
@@ -46,24 +47,19 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, split_warehouse, st
     assert_same_rows(again, expected)
 
 
-def test_daily_watermarked_stream_splits_late_payments(spark, split_warehouse):
+@pytest.mark.parametrize("files_at_once", [None, 2, 1])
+def test_daily_totals_and_late_payments_hold_every_payment(spark, split_warehouse, files_at_once):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    daily = jobs.daily_payments_watermarked_stream(spark, split_warehouse, output_dir=out)
-    rows = daily.collect()
-    assert rows and len({r.payment_date for r in rows}) == len(rows)
-    late = spark.read.parquet(f"{jobs.job_dir(spark, 'daily_payments', split_warehouse, out)}/late_payments")
-    assert late.where("lag_days <= 2").count() == 0
-    late_batch = audits.late_arriving_payments(spark, split_warehouse)
-    assert late.select("payment_key").distinct().count() == late_batch.count()
 
+    def run():
+        daily, late = jobs.daily_payments(spark, split_warehouse, out, max_files_per_trigger=files_at_once)
+        return sorted(tuple(r) for r in daily.collect()), late.count()
 
-def test_daily_watermarked_stream_restart_repeats_nothing(spark, split_warehouse):
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    late_path = f"{jobs.job_dir(spark, 'daily_payments', split_warehouse, out)}/late_payments"
-    first = sorted(tuple(r) for r in jobs.daily_payments_watermarked_stream(
-        spark, split_warehouse, output_dir=out, max_files_per_trigger=2).collect())
-    late_first = spark.read.parquet(late_path).count()
-    again = sorted(tuple(r) for r in jobs.daily_payments_watermarked_stream(
-        spark, split_warehouse, output_dir=out, max_files_per_trigger=2).collect())
-    assert first == again
-    assert spark.read.parquet(late_path).count() == late_first
+    daily, late = run()
+    placed = spark.read.parquet(f"{split_warehouse}/fact_payment.parquet").join(
+        spark.read.parquet(f"{split_warehouse}/dim_date.parquet").where("full_date is not null"),
+        F.col("payment_date_key") == F.col("date_key")).join(
+        spark.read.parquet(f"{split_warehouse}/etl_lineage.parquet").select("lineage_key"), "lineage_key").count()
+    assert sum(row[1] for row in daily) + late == placed
+    assert len({row[0] for row in daily}) == len(daily) and {row[3] for row in daily} >= {True}
+    assert run() == (daily, late)  # a restart adds nothing
