@@ -72,8 +72,12 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         # A piece is a word after a space, or a line break and the word after it.
         pieces = [("\n" + text).replace("\n", " \n").split(" ")[1:] if text else [] for text in texts]
-        self._learn(set(chain.from_iterable(pieces)))
-        return [self._joined(text, own) for text, own in zip(texts, pieces)]
+        new = self._learn(set(chain.from_iterable(pieces)))
+        encoded = [self._joined(text, own) for text, own in zip(texts, pieces)]
+        if len(self.known) > REMEMBERED_PIECES:  # the common pieces came first and stay
+            for piece in new:
+                del self.known[piece]
+        return encoded
 
     def _joined(self, text: str | None, pieces: list[str]) -> bytes:
         if not pieces:
@@ -83,9 +87,7 @@ class Encoder:
         except TypeError:  # a piece has no ids of its own
             return self.whole(text)
 
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
+    def _learn(self, pieces: set[str]) -> list[str]:
         new = [piece for piece in pieces if piece not in self.known]
         plain = [piece for piece in new if not _ODD_PIECE.search(piece)]
         self.known.update(dict.fromkeys(new))
@@ -99,6 +101,7 @@ class Encoder:
             for piece, begin, end in zip(some, begins, ends):
                 own = ids[begin:end]
                 self.known[piece] = self.line_break + own if piece[0] == "\n" else own
+        return new
 
 
 @functools.lru_cache(maxsize=2)
