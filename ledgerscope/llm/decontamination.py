@@ -74,8 +74,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
     ``windows`` counts the item's distinct windows found in the document,
     ``share`` is their part of all the item's windows, and ``slots`` counts the
-    distinct values that its placeholders had to agree on. Items without words
-    are never found.
+    distinct values that its placeholders had to agree on, in the alignment with
+    most of them. Items without words are never found.
     """
     items = template_windows(benchmark, item_column, item_text_column, window)
     # Stored, so that the join is planned by the real size of the benchmark.
@@ -86,19 +86,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
         template_windows(docs, id_column, text_column, window).join(items, "hash")
         .select("id", "item", "hash", (F.col("place") - F.col("item_place")).alias("shift"), "slots", "item_slots"),
         "template-matches")
-    shares = (found.groupBy("id", "item").agg(F.count_distinct("hash").alias("windows")).join(totals, "item")
-              .withColumn("share", F.col("windows") / F.col("item_windows")).where(F.col("share") >= least_share))
-    # Values are compared where document and item run in step.
-    slots = (found.where("slots is not null")
-             .select("id", "item", "shift", F.explode(F.arrays_zip("slots", "item_slots")).alias("pair"))
-             .where(F.col("pair.slots.template").isin(NUMBER, NAME, UNIT))
-             .groupBy("id", "item", "shift", F.col("pair.item_slots.value").alias("value"))
-             .agg(F.min("pair.slots.value").alias("least"), F.max("pair.slots.value").alias("most"))
-             .groupBy("id", "item").agg(F.count_distinct("value").alias("slots"),
-                                        F.bool_and(F.col("least") == F.col("most")).alias("consistent")))
-    return (shares.join(slots, ["id", "item"], "left").where(F.coalesce("consistent", F.lit(True)))
-            .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "windows", "share",
-                    F.coalesce("slots", F.lit(0)).alias("slots")))
+    # Values are compared where document and item run in step. Other places may
+    # hold a window of the item by chance, so each alignment is judged alone.
+    alignments = (found.where("slots is not null")
+                  .select("id", "item", "shift", F.explode(F.arrays_zip("slots", "item_slots")).alias("pair"))
+                  .where(F.col("pair.slots.template").isin(NUMBER, NAME, UNIT))
+                  .groupBy("id", "item", "shift", F.col("pair.item_slots.value").alias("value"))
+                  .agg(F.min("pair.slots.value").alias("least"), F.max("pair.slots.value").alias("most"))
+                  .groupBy("id", "item", "shift").agg(F.count("value").alias("agreed"),
+                                                      F.bool_and(F.col("least") == F.col("most")).alias("consistent")))
+    return (found.join(alignments, ["id", "item", "shift"], "left").where(F.coalesce("consistent", F.lit(True)))
+            .groupBy("id", "item").agg(F.count_distinct("hash").alias("windows"),
+                                       F.coalesce(F.max("agreed"), F.lit(0)).alias("slots"))
+            .join(totals, "item").withColumn("share", F.col("windows") / F.col("item_windows"))
+            .where(F.col("share") >= least_share)
+            .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "windows", "share", "slots"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",

@@ -51,10 +51,11 @@ def test_document_operators_take_odd_and_empty_tables(spark, docs):
 
 def test_changed_values_are_found_only_if_consistent(spark):
     question = "A train covers 120 km in 3 hours. It needs 3 hours again for the next 120 km of the same long way."
-    texts = [question.replace("120", "90").replace("3", "2"), question.replace("120", "90", 1), "Another text. " * 9]
+    texts = [question.replace("120", "90").replace("3", "2"), question.replace("120", "90", 1), "Another text. " * 9,
+             question + " We wait 5 hours. It needs 4 minutes now."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     leaks = find_leaks(docs, spark.createDataFrame([(7, question)], "item_id long, text string")).collect()
-    assert [(r.doc_id, r.item_id) for r in leaks] == [(0, 7)]
+    assert [(r.doc_id, r.item_id) for r in sorted(leaks)] == [(0, 7), (3, 7)]
 
 
 def test_preferences_share_the_common_turns(spark):
