@@ -94,6 +94,27 @@ def star_join(fact: DataFrame, customers: DataFrame, projects: DataFrame,
     return wide.unionByName(unpaid, allowMissingColumns=True)
 
 
+def valid_versions(needed: DataFrame, dim: DataFrame, key: str, source_key: str, date: str) -> DataFrame:
+    """The dimension version valid on a date, whichever version was referred to.
+
+    ``needed`` has distinct pairs of a version's ``key`` and a ``date``. Each is
+    answered from all versions with the same ``source_key``: of those that begin
+    on or before the date and end after its first moment, the one that begins
+    last, then that of greatest key. Pairs without any are left out. Returns
+    ``key, date, version``, the last a struct of the version's columns.
+    """
+    versions = dim.distinct()
+    sources = versions.select(key, F.col(source_key).alias("_source")).distinct()
+    rest = [c for c in dim.columns if c not in ("valid_from", key)]
+    valid = (F.to_date("valid_from") <= F.col(date)) & (
+        F.col("valid_to").isNull() | (F.col("valid_to") > F.col(date).cast("timestamp_ntz")))
+    # Structs compare field by field.
+    candidates = versions.select(F.col(source_key).alias("_source"), "valid_from", "valid_to",
+                                 F.struct("valid_from", key, *rest).alias("version"))
+    return (needed.join(sources, key).join(candidates, "_source").where(valid)
+            .groupBy(key, date).agg(F.max("version").alias("version")))
+
+
 def warehouse_star(warehouse) -> DataFrame:
     """``star_join`` over a loaded ``Warehouse``."""
     return star_join(warehouse.fact, warehouse.customers, warehouse.projects, warehouse.dates)

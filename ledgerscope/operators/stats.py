@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -241,6 +242,33 @@ def standardize(df: DataFrame, columns: Sequence[str], params: DataFrame,
     return rows.select(*columns, *zs)
 
 
+def mahalanobis(df: DataFrame, columns: Sequence[str], out: str = "distance") -> DataFrame:
+    """Complete rows of ``df`` with their distance from the mean of ``columns`` in
+    units of the sample covariance: ``sqrt((x - m)' S^-1 (x - m))``.
+
+    Null in every row if the covariance has no inverse. Columns are scaled to unit
+    deviation first, so their units do not matter to that decision."""
+    size = len(columns)
+    stats = complete_rows(df, columns).agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)],
+        *[F.covar_samp(columns[i], columns[j]).alias(f"c{i}_{j}") for i, j in _pairs(columns)]).first()
+    complete = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns]))
+    no_distance = complete.withColumn(out, F.lit(None).cast("double"))
+    if stats["n"] <= size or any(stats[f"c{i}_{i}"] <= 0 for i in range(size)):
+        return no_distance
+    deviation = [stats[f"c{i}_{i}"] ** 0.5 for i in range(size)]
+    correlation = np.array([[stats[f"c{min(i, j)}_{max(i, j)}"] / (deviation[i] * deviation[j])
+                             for j in range(size)] for i in range(size)])
+    if np.linalg.matrix_rank(correlation, tol=1e-10, hermitian=True) < size:
+        return no_distance
+    # Uncorrelated scores of unit variance; the distance is their length.
+    whitening = np.linalg.inv(np.linalg.cholesky(correlation))
+    z = [(F.col(c).cast("double") - stats[f"m{i}"]) / deviation[i] for i, c in enumerate(columns)]
+    scores = [reduce(lambda a, b: a + b, [z[j] * float(whitening[i, j]) for j in range(i + 1)])
+              for i in range(size)]
+    return complete.withColumn(out, F.sqrt(reduce(lambda a, b: a + b, [s * s for s in scores])))
+
+
 def linear_fit(df: DataFrame, x: str, y: str, keys: Sequence[str] = ()) -> DataFrame:
     """Least-squares line of ``y`` on ``x`` per group over complete rows:
     ``n, slope, intercept, r2``; null slope and intercept when n < 2 or x is

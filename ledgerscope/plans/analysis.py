@@ -35,6 +35,7 @@ from ledgerscope.operators.stats import (
     iqr_fences,
     iqr_outliers,
     linear_fit,
+    mahalanobis,
     outlier_counts,
     outside_fences,
     scaler_parameters as fit_scaler,
@@ -296,6 +297,12 @@ def correlation_by_state(spark: SparkSession, source_dir: str,
     return matrix.select(HUE, "row_var", "col_var", "n", "value")
 
 
+def unusual_payments(spark: SparkSession, source_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Clean payments with their distance from the bulk in amount, margin and
+    percentage taken together, for outliers that no single column shows."""
+    return mahalanobis(staged_clean(spark, source_dir, snapshot_dir), SCALED_COLUMNS)
+
+
 def margin_amount_regression(spark: SparkSession, source_dir: str,
                              snapshot_dir: str | None = None) -> DataFrame:
     """Least-squares line of winsorized percentage on amount per project state."""

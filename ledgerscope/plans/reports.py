@@ -12,6 +12,7 @@ payment row and pools all years; project state is compared exactly.
 from __future__ import annotations
 
 import functools
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,14 +140,16 @@ def payment_margin_pairs(fact: DataFrame, projects: DataFrame) -> DataFrame:
     return joined.select("payment_amount", "project_profit_margin")
 
 
-def star_report(warehouse, calendar: list[str], date_filter: Column, measure: str,
-                state: str | None = DELIVERED, by_state: bool = False) -> DataFrame:
+def star_report(warehouse, calendar: list[str], date_filter: Column,
+                state: str | None = DELIVERED, by_state: bool = False,
+                flags: dict[str, Column] | None = None) -> DataFrame:
     """A report over the wide table's payment rows, planned for very large facts.
 
     Equal to filtering ``star_join`` (calendar attributes by ``date_filter``,
     project state by ``state``) and grouping by ``calendar`` (plus the project
-    state when ``by_state``), with ``measure`` either ``"count"`` (rows with a
-    matched project) or ``"margin"`` (exact margin sum, one addend per row).
+    state when ``by_state``, plus ``flags``, named expressions over a payment and
+    its calendar day). ``payment_count`` counts the rows with a matched project,
+    ``profit_margin`` is their exact margin sum, one addend per row.
 
     Instead of joining every payment to the customer and project dimensions,
     payments placed on the calendar (a broadcast of the fixed-size calendar)
@@ -160,16 +163,18 @@ def star_report(warehouse, calendar: list[str], date_filter: Column, measure: st
     """
     fact, customers, projects, dates = (warehouse.fact, warehouse.customers,
                                         warehouse.projects, warehouse.dates)
-    placed = (fact.select("customer_key", "project_key", "payment_date_key")
-              .join(dates.select("date_key", *calendar), F.col("payment_date_key") == F.col("date_key"))
-              .where(date_filter))
-    reduced = placed.groupBy("customer_key", "project_key", *calendar).agg(F.count(F.lit(1)).alias("_rows"))
+    placed = (fact.join(dates.select("date_key", *calendar), F.col("payment_date_key") == F.col("date_key"))
+              .where(date_filter)
+              .select("customer_key", "project_key", *calendar,
+                      *[flag.alias(name) for name, flag in (flags or {}).items()]))
+    period = [*calendar, *(flags or {})]
+    reduced = placed.groupBy("customer_key", "project_key", *period).agg(F.count(F.lit(1)).alias("_rows"))
     dims = projects.select(F.col("project_key").alias("_pk"), "project_state", "project_profit_margin")
     if state is not None:
         dims = dims.where(F.col("project_state") == F.lit(state))
     joined = reduced.join(dims, F.col("project_key") == F.col("_pk"), "inner" if state is not None else "left")
     matched = F.col("_pk").isNotNull()
-    group = ["customer_key", *calendar] + (["project_state"] if by_state else [])
+    group = ["customer_key", *period] + (["project_state"] if by_state else [])
     per_customer = joined.groupBy(*group).agg(
         F.sum(F.when(matched, F.col("_rows")).otherwise(F.lit(0))).alias("_count"),
         F.sum(F.col("project_profit_margin") * F.col("_rows")).alias("_margin"),
@@ -181,11 +186,9 @@ def star_report(warehouse, calendar: list[str], date_filter: Column, measure: st
         F.sum(F.col("_count") * m).cast("bigint").alias("_count"),
         F.sum(F.col("_margin") * m).alias("_margin"),
         F.sum(F.col("_margin_rows")).alias("_margin_rows"))
-    if measure == "count":
-        value = F.col("_count")
-    else:
-        value = F.when(F.col("_margin_rows") > 0, F.col("_margin")).cast("decimal(28,2)")
-    return final.select(*group[1:], value.alias("_value"))
+    return final.select(
+        *group[1:], F.col("_count").alias("payment_count"),
+        F.when(F.col("_margin_rows") > 0, F.col("_margin")).cast("decimal(28,2)").alias("profit_margin"))
 
 
 def _calendar_range(first: int, last: int) -> Column:
@@ -196,14 +199,14 @@ def _calendar_range(first: int, last: int) -> Column:
 
 def yearly_projects(warehouse: Warehouse) -> DataFrame:
     """``year, project_count``: payment rows of delivered projects, ascending by year."""
-    report = star_report(warehouse, ["year"], known_year(), "count")
-    return report.select("year", F.col("_value").alias("project_count")).orderBy("year")
+    report = star_report(warehouse, ["year"], known_year())
+    return report.select("year", F.col("payment_count").alias("project_count")).orderBy("year")
 
 
 def monthly_margins(warehouse: Warehouse, first: int, last: int) -> DataFrame:
     """``month, month_name, profit_margin`` of delivered projects in a month range."""
-    report = star_report(warehouse, ["month", "month_name"], _calendar_range(first, last), "margin")
-    return report.select("month", "month_name", F.col("_value").alias("profit_margin")).orderBy("month")
+    report = star_report(warehouse, ["month", "month_name"], _calendar_range(first, last))
+    return report.select("month", "month_name", "profit_margin").orderBy("month")
 
 
 def both_reports(warehouse: Warehouse) -> DataFrame:
@@ -273,23 +276,42 @@ def customer_totals_by_source_customer(spark: SparkSession, source_dir: str) ->
 
 def delivered_payments_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """The yearly report split by month, years not pooled."""
-    report = star_report(load_warehouse(spark, source_dir), ["year", "month"], known_year(), "count")
-    return report.select("year", "month", F.col("_value").alias("payment_count")).orderBy("year", "month")
+    report = star_report(load_warehouse(spark, source_dir), ["year", "month"], known_year())
+    return report.select("year", "month", "payment_count").orderBy("year", "month")
 
 
 def margin_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly margin per year and month, without the unknown year."""
-    report = star_report(load_warehouse(spark, source_dir), ["year", "month", "month_name"],
-                         known_year(), "margin")
-    return report.select("year", "month", "month_name", F.col("_value").alias("profit_margin")) \
+    report = star_report(load_warehouse(spark, source_dir), ["year", "month", "month_name"], known_year())
+    return report.select("year", "month", "month_name", "profit_margin") \
         .orderBy("year", "month")
 
 
+def month_close_restatement(spark: SparkSession, source_dir: str, close_days: int = 2) -> DataFrame:
+    """How far late loads have moved each month's delivered margin since it closed.
+
+    A month closes ``close_days`` after its last day. Beside the present figures
+    stand those over only the payments loaded until then, found through the load
+    log; a payment whose load is not in the log counts as loaded later."""
+    warehouse = load_warehouse(spark, source_dir, with_lineage=True)
+    loads = warehouse.lineage.select("lineage_key", F.to_date("load_started").alias("loaded_on"))
+    fact = warehouse.fact.join(loads, "lineage_key", "left")
+    month_end = F.when(F.col("month").between(1, 12), F.last_day(F.make_date("year", "month", F.lit(1))))
+    in_time = F.coalesce(F.col("loaded_on") <= F.date_add(month_end, close_days), F.lit(False))
+    report = star_report(replace(warehouse, fact=fact), ["year", "month", "month_name"], known_year(),
+                         flags={"in_time": in_time})
+    return report.groupBy("year", "month", "month_name").agg(
+        F.coalesce(F.sum(F.when(F.col("in_time"), F.col("payment_count"))), F.lit(0)).alias("payments_at_close"),
+        F.sum(F.when(F.col("in_time"), F.col("profit_margin"))).cast("decimal(28,2)").alias("margin_at_close"),
+        F.sum("payment_count").alias("payment_count"),
+        F.sum("profit_margin").cast("decimal(28,2)").alias("profit_margin")).orderBy("year", "month")
+
+
 def payments_per_year_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment rows per payment year and project state as stored (null is a state)."""
-    report = star_report(load_warehouse(spark, source_dir), ["year"], known_year(), "count",
+    report = star_report(load_warehouse(spark, source_dir), ["year"], known_year(),
                          state=None, by_state=True)
-    return report.select("year", "project_state", F.col("_value").alias("project_count")) \
+    return report.select("year", "project_state", F.col("payment_count").alias("project_count")) \
         .orderBy("year", "project_state")
 
 

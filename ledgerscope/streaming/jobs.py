@@ -71,21 +71,30 @@ def projects_per_year_stream(spark: SparkSession, source_dir: str, output_dir: s
     """The yearly delivered-projects report kept current from the payment stream."""
     warehouse = load_warehouse(spark, source_dir)
     parts = _partial_result(
-        spark, source_dir, output_dir, "projects_per_year", max_files_per_trigger,
-        lambda batch: reports.star_report(replace(warehouse, fact=batch), ["year"], known_year(), "count"))
-    return parts.groupBy("year").agg(F.sum("_value").alias("project_count")).orderBy("year")
+        spark, source_dir, output_dir, "yearly_projects", max_files_per_trigger,
+        lambda batch: reports.star_report(replace(warehouse, fact=batch), ["year"], known_year()))
+    return parts.groupBy("year").agg(F.sum("payment_count").alias("project_count")).orderBy("year")
 
 
-def margin_by_month_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+def monthly_margins_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """The monthly delivered-projects margin report kept current from the stream."""
+    """``month, month_name, profit_margin, payment_count`` of delivered projects,
+    kept current from the stream. Payments count whenever they arrive, however
+    late, so the order of the files does not matter."""
     warehouse = load_warehouse(spark, source_dir)
     parts = _partial_result(
-        spark, source_dir, output_dir, "margin_by_month", max_files_per_trigger,
+        spark, source_dir, output_dir, "monthly_margins", max_files_per_trigger,
         lambda batch: reports.star_report(replace(warehouse, fact=batch), ["month", "month_name"],
-                                          F.col("month").between(1, 12), "margin"))
+                                          F.col("month").between(1, 12)))
     return parts.groupBy("month", "month_name").agg(
-        F.sum("_value").cast("decimal(28,2)").alias("profit_margin")).orderBy("month")
+        F.sum("profit_margin").cast("decimal(28,2)").alias("profit_margin"),
+        F.sum("payment_count").alias("payment_count")).orderBy("month")
+
+
+def margin_by_month_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """The monthly delivered-projects margin report kept current from the stream."""
+    return monthly_margins_stream(spark, source_dir, output_dir, max_files_per_trigger).drop("payment_count")
 
 
 def customer_payment_totals_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,

@@ -10,10 +10,10 @@ import os
 
 import duckdb
 
-from ledgerscope.plans import analysis, audits, charts, reports, snapshot
+from ledgerscope.plans import analysis, audits, charts, reconciliation, reports, snapshot
 from ledgerscope.sources.schemas import WAREHOUSE_SCHEMAS
 
-JOB_MODULES = (reports, analysis, charts, audits, snapshot)
+JOB_MODULES = (reports, analysis, charts, audits, snapshot, reconciliation)
 
 
 def data_root() -> str:

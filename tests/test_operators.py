@@ -13,7 +13,7 @@ from ledgerscope.functions.numeric import rint_round
 from ledgerscope.operators.cleaning import clean_table, drop_placeholders, sentinel_to_null
 from ledgerscope.operators.density import kde_curves
 from ledgerscope.operators.histogram import histogram
-from ledgerscope.operators.stats import box_stats, covariance_matrix, winsorize
+from ledgerscope.operators.stats import box_stats, covariance_matrix, mahalanobis, winsorize
 from pyspark.sql import functions as F
 
 
@@ -159,3 +159,23 @@ def test_auto_histogram_matches_numpy(spark, xs):
     counts = [r["count"] for r in rows]
     assert sum(counts) == len(xs)
     assert counts == _numpy_auto_histogram(xs)
+
+
+def test_distance_from_the_bulk_matches_the_matrix_formula(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(200, 3)) @ np.array([[3.0, 1, 0], [0, 2, 500], [0, 0, 1]]) + [10, -4, 1e6]
+    df = spark.createDataFrame([tuple(map(float, row)) for row in x], "a double, b double, c double")
+    rows = mahalanobis(df, ["a", "b", "c"]).collect()
+    centred = np.array([row[:3] for row in rows]) - x.mean(axis=0)
+    expected = np.sqrt(np.einsum("ij,jk,ik->i", centred, np.linalg.inv(np.cov(x.T)), centred))
+    assert [row.distance for row in rows] == pytest.approx(expected)
+    assert sum(row.distance ** 2 for row in rows) == pytest.approx(3 * 199)
+
+
+def test_distance_is_null_without_an_inverse(spark):
+    rows = [(float(i), float(i * i), float(3 * i + i * i)) for i in range(20)]
+    for data in (rows, rows[:3], [(1.0, b, c * b) for _, b, c in rows]):
+        df = spark.createDataFrame(data, "a double, b double, c double")
+        got = mahalanobis(df, ["a", "b", "c"]).collect()
+        assert len(got) == len(data) and all(row.distance is None for row in got)
+    assert mahalanobis(df.limit(0), ["a", "b", "c"]).collect() == []
