@@ -1,10 +1,12 @@
 """Finding benchmark questions in documents, also with other numbers and names.
 
-Texts are reduced to templates: numbers, names and units become typed
-placeholders, one for each word. Windows of template words are joined by hash.
-A document holds a question if it has most of the question's windows and fills
-its placeholders consistently: wherever the question repeats a value, the
-document repeats one as well.
+Texts are reduced to words without case and punctuation. Numbers and units become
+typed placeholders, one for each word. Windows of words are joined by hash, once
+with names as they are and once with a placeholder for every capitalised word: the
+first finds copies in any case, the second copies with other names. A document
+holds a question if it has most of the question's windows in either form and fills
+its placeholders consistently: wherever the question repeats a value, the document
+repeats one as well.
 
 All steps are DataFrame functions.
 """
@@ -26,45 +28,51 @@ UNITS = ("mm cm m km in ft yd mi mg g kg lb oz ml l s sec min h hr hrs day days
          "mile miles inch inches foot feet gram grams kilogram kilograms pound pounds liter liters litre litres "
          "dollar dollars euro euros cent cents percent degrees")
 
-# A word with a digit and without letters; a capitalised word inside a sentence;
-# a unit after a number.
-_NUMBER_WORD = r"(?<!\S)[^\s\p{L}]*\d[^\s\p{L}]*(?!\S)"
-_NAME_WORD = r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}\S*"
-_UNIT_WORD = rf"(?<={NUMBER} )(?:{'|'.join(UNITS.split())})(?![\p{{L}}\d])"
-_PUNCTUATION = ".,;:!?\"'()[]"
+# Words that are capitalised for beginning a sentence, not for being names.
+SENTENCE_WORDS = ("A After All An And Are As At Because Before But By Can Did Do Does During Each Every Find For From "
+                  "Give Given Had Has Have He Her His How If In Is It Its Let Many My No Not Now Of On One Or Our She "
+                  "So Some Such That The Their Then There These They This Those To Was We Were What When Where Which "
+                  "While Who Whose Why Will With You Your")
 
+# Neither letters, digits nor white space; such characters are left out, so that
+# the signs below can only stand where they were put.
+_PUNCTUATION = r"[^\p{L}\p{M}\p{N}\s\p{Z}]+"
+_NAME_SIGN = "^"
+_NAME_START = rf"(?<!\S)(?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(SENTENCE_WORDS.split())})(?!\S))"
+_NUMBER_WORD = r"(?<!\S)\p{N}+(?!\S)"
+_UNIT_WORD = rf"(?<={NUMBER} )\^?(?:{'|'.join(UNITS.split())})(?!\S)"
 
-def _words(text: Column) -> Column:
-    """The words of a text, without punctuation."""
-    return F.split(F.trim(F.regexp_replace(F.translate(text, _PUNCTUATION, ""), r"\s+", " ")), " ")
 
-
-def template(text: Column) -> Column:
-    """The text with a placeholder for each number, name and unit, otherwise in lower case."""
-    for pattern, placeholder in ((_NUMBER_WORD, NUMBER), (_NAME_WORD, NAME), (_UNIT_WORD, UNIT)):
-        text = F.regexp_replace(text, pattern, placeholder)
-    return F.lower(text)
+def _templates(text: Column) -> tuple[Column, Column, Column]:
+    """The words of a text in lower case; with placeholders for numbers and units; and for names too."""
+    text = F.trim(F.regexp_replace(F.regexp_replace(text, _PUNCTUATION, ""), r"[\s\p{Z}]+", " "))
+    signed = F.lower(F.regexp_replace(text, _NAME_START, _NAME_SIGN))
+    for pattern, placeholder in ((_NUMBER_WORD, NUMBER), (_UNIT_WORD, UNIT)):
+        signed = F.regexp_replace(signed, pattern, placeholder)
+    return tuple(F.split(form, " ") for form in (
+        F.lower(text), F.translate(signed, _NAME_SIGN, ""), F.regexp_replace(signed, r"\^\S+", NAME)))
 
 
 def template_windows(texts: DataFrame, id_column: str, text_column: str, window: int = WINDOW) -> DataFrame:
-    """``(id, place, hash, slots)``: each window of template words.
+    """``(id, place, window, hash, values, templates)``: each window of words.
 
-    ``slots`` has, for windows with placeholders, the placeholder and the
-    original of every word. A shorter text is one window; a null text or one
-    without words has none.
+    A window with names has two rows, one with the hash of its words and one with
+    that of its template; ``window`` is the former in both. ``values`` are its
+    words and ``templates`` what stands for them. A shorter text is one window; a
+    null text or one without words has none.
     """
-    text = F.coalesce(text_column, F.lit(""))
-    words = texts.select(F.col(id_column).alias("id"), _words(template(text)).alias("words"),
-                         _words(text).alias("originals"))
-    words = words.where("words[0] <> ''")
-    places = words.select("id", "words", "originals", F.explode(
-        F.sequence(F.lit(0), F.greatest(F.size("words") - window, F.lit(0)))).alias("place"))
-    own = [F.get("words", F.col("place") + i) for i in range(window)]
-    filled = [F.struct(word.alias("template"), F.get("originals", F.col("place") + i).alias("value"))
-              for i, word in enumerate(own)]
-    has_slot = F.concat_ws(" ", *own).rlike(f"{NUMBER}|{NAME}|{UNIT}")
-    return places.select("id", "place", F.xxhash64(*own).alias("hash"),
-                         F.when(has_slot, F.array(*filled)).alias("slots"))
+    values, plain, named = _templates(F.coalesce(text_column, F.lit("")))
+    words = texts.select(F.col(id_column).alias("id"), values.alias("values"), plain.alias("plain"),
+                         named.alias("named")).where("values[0] <> ''")
+    places = words.select("*", F.explode(
+        F.sequence(F.lit(0), F.greatest(F.size("values") - window, F.lit(0)))).alias("place"))
+    of_words, of_template = (F.xxhash64(*[F.get(form, F.col("place") + i) for i in range(window)])
+                             for form in ("plain", "named"))
+    hashed = places.select("*", of_words.alias("window"), of_template.alias("other"))
+    hashed = hashed.select("id", "place", "window", "values", "named", F.explode(
+        F.when(F.col("window") == F.col("other"), F.array("window")).otherwise(F.array("window", "other"))).alias("hash"))
+    return hashed.select("id", "place", "window", "hash", *[
+        F.slice(form, F.col("place") + 1, window).alias(name) for form, name in (("values", "values"), ("named", "templates"))])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -78,25 +86,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     most of them. Items without words are never found.
     """
     items = template_windows(benchmark, item_column, item_text_column, window)
+    has_slot = F.arrays_overlap("templates", F.array(*map(F.lit, (NUMBER, NAME, UNIT))))
     # Stored, so that the join is planned by the real size of the benchmark.
-    items = materialize(items.select(F.col("id").alias("item"), F.col("place").alias("item_place"), "hash",
-                                     F.col("slots").alias("item_slots")), "benchmark-windows")
-    totals = items.groupBy("item").agg(F.count_distinct("hash").alias("item_windows"))
+    items = materialize(items.select(
+        F.col("id").alias("item"), F.col("place").alias("item_place"), "window", "hash",
+        F.when(has_slot, F.arrays_zip("templates", F.col("values").alias("value"))).alias("slots")), "benchmark-windows")
+    totals = items.groupBy("item").agg(F.count_distinct("window").alias("item_windows"))
     found = materialize(
-        template_windows(docs, id_column, text_column, window).join(items, "hash")
-        .select("id", "item", "hash", (F.col("place") - F.col("item_place")).alias("shift"), "slots", "item_slots"),
+        template_windows(docs, id_column, text_column, window).drop("window").join(items, "hash")
+        .select("id", "item", "window", (F.col("place") - F.col("item_place")).alias("shift"), "slots",
+                F.when(F.col("slots").isNotNull(), F.col("values")).alias("values")),
         "template-matches")
     # Values are compared where document and item run in step. Other places may
     # hold a window of the item by chance, so each alignment is judged alone.
     alignments = (found.where("slots is not null")
-                  .select("id", "item", "shift", F.explode(F.arrays_zip("slots", "item_slots")).alias("pair"))
-                  .where(F.col("pair.slots.template").isin(NUMBER, NAME, UNIT))
-                  .groupBy("id", "item", "shift", F.col("pair.item_slots.value").alias("value"))
-                  .agg(F.min("pair.slots.value").alias("least"), F.max("pair.slots.value").alias("most"))
+                  .select("id", "item", "shift", F.explode(F.arrays_zip("slots", "values")).alias("pair"))
+                  .where(F.col("pair.slots.templates").isin(NUMBER, NAME, UNIT))
+                  .groupBy("id", "item", "shift", F.col("pair.slots.value").alias("value"))
+                  .agg(F.min("pair.values").alias("least"), F.max("pair.values").alias("most"))
                   .groupBy("id", "item", "shift").agg(F.count("value").alias("agreed"),
                                                       F.bool_and(F.col("least") == F.col("most")).alias("consistent")))
     return (found.join(alignments, ["id", "item", "shift"], "left").where(F.coalesce("consistent", F.lit(True)))
-            .groupBy("id", "item").agg(F.count_distinct("hash").alias("windows"),
+            .groupBy("id", "item").agg(F.count_distinct("window").alias("windows"),
                                        F.coalesce(F.max("agreed"), F.lit(0)).alias("slots"))
             .join(totals, "item").withColumn("share", F.col("windows") / F.col("item_windows"))
             .where(F.col("share") >= least_share)

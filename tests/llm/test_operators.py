@@ -2,6 +2,7 @@
 brute-force versions of what the tables do not show."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -58,6 +59,16 @@ def test_changed_values_are_found_only_if_consistent(spark):
     assert [(r.doc_id, r.item_id) for r in sorted(leaks)] == [(0, 7), (3, 7)]
 
 
+def test_questions_are_found_in_any_case_and_punctuation_and_with_other_names(spark):
+    question = "Tom has 5 apples. Tom buys 3 more, then gives Mary (his sister) 2 apples.\nHow many has Tom now?"
+    renamed = question.replace("Tom", "Anna").replace("Mary", "Peter")
+    texts = [question, renamed, re.sub(r"[^\w\s]", "", question), re.sub(r"[^\w\s]", "", renamed), question.lower(),
+             question.upper(), question.replace(" ", "\n  "), renamed.replace(" ", "\n"), question.replace("Tom", "Anna", 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    leaks = find_leaks(docs, spark.createDataFrame([(7, question)], "item_id long, text string")).collect()
+    assert {r.doc_id for r in leaks} == set(range(8))
+
+
 def test_preferences_share_the_common_turns(spark):
     schema = "conv_id long, turn long, role string, text string"
     # Made-up conversations.
