@@ -3,13 +3,15 @@ character classes and common words from those of its language.
 
 The divergence is the Jensen-Shannon distance to a reference, in bits squared
 off (0 for equal distributions, 1 for disjoint ones). Short texts scatter
-around their reference, so the accepted divergence falls with the length, and
-texts under ``MIN_WORDS`` words are not judged by it.
+around their reference, so the accepted divergence falls with the length: that of
+the words is what a random sample of as many words would show. Texts under
+``MIN_WORDS`` words are not judged by it.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 import unicodedata
 from collections import Counter
 from dataclasses import dataclass
@@ -26,6 +28,11 @@ WINDOW = 8
 # The divergence is judged from this many words on.
 MIN_WORDS = 50
 
+# The word divergence that every text may have, and the standard deviations by
+# which a short text may exceed the mean of random samples of its length.
+WORD_DIVERGENCE = 0.1
+SAMPLE_DEVIATIONS = 3
+
 # Shares of the characters of edited prose: small and uncased letters, capitals,
 # digits, white space, punctuation, other symbols.
 CLASS_SHARES = {
@@ -102,9 +109,10 @@ def measure(text: str | None, lang: str | None) -> Measures:
     base_failed = n < 20 or 100 * repeated > 30 * n
     class_gap = word_gap = None
     if n >= MIN_WORDS:
-        class_gap, word_gap = _divergences(text, encoded, n, lang)
+        class_gap, word_gap, closest = _divergences(text, encoded, n, lang)
     strange = class_gap is not None and (
-        class_gap > max(0.02, 4 / n) or word_gap > max(0.1, 13 / n))
+        class_gap > max(0.02, 4 / n)
+        or word_gap > WORD_DIVERGENCE and word_gap > sampled_word_divergence(closest, n))
     return Measures(
         n_words=n,
         word_chars=len(text) - sum(map(text.count, WHITE_SPACE)),
@@ -182,23 +190,47 @@ def _references() -> dict[str, tuple[np.ndarray, dict[bytes, int], np.ndarray]]:
 
 
 def _divergences(text: str, encoded: bytes, n_words: int,
-                 lang: str | None) -> tuple[float | None, float | None]:
+                 lang: str | None) -> tuple[float | None, float | None, str | None]:
+    """The divergences of the classes and words, and the language they refer to."""
     references = _references()
     if lang is not None and lang not in references:
-        return None, None
+        return None, None, None
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     classes = np.bincount(_class_table()[codes], minlength=6) / len(codes)
     counts = Counter(encoded.lower().split())
 
-    def gaps(reference):
-        class_shares, places, word_shares = reference
+    def gaps(name):
+        class_shares, places, word_shares = references[name]
         common = np.array([counts.get(word, 0) for word in places])
         words = np.append(common, n_words - common.sum()) / n_words
-        return divergence(classes, class_shares), divergence(words, word_shares)
+        return divergence(classes, class_shares), divergence(words, word_shares), name
 
     if lang is not None:
-        return gaps(references[lang])
-    return min(map(gaps, references.values()), key=sum)
+        return gaps(lang)
+    return min(map(gaps, references), key=lambda found: found[0] + found[1])
+
+
+@functools.cache
+def _sampled_word_divergence(lang: str, n_words: int) -> float:
+    shares = _references()[lang][2][:, None]
+    k = np.arange(n_words + 1)
+    ways = np.array([math.lgamma(n_words + 1) - math.lgamma(i + 1) - math.lgamma(n_words - i + 1) for i in k])
+    chances = np.exp(ways + k * np.log(shares) + (n_words - k) * np.log1p(-shares))
+    found = k / n_words
+    middle = (found + shares) / 2
+    gaps = (found * np.log2(np.maximum(found, 1e-300) / middle) + shares * np.log2(shares / middle)) / 2
+    means = (chances * gaps).sum(axis=1)
+    variances = (chances * gaps ** 2).sum(axis=1) - means ** 2
+    return float(means.sum() + SAMPLE_DEVIATIONS * math.sqrt(variances.sum()))
+
+
+def sampled_word_divergence(lang: str, n_words: int) -> float:
+    """The word divergence that random samples of ``n_words`` words hardly exceed.
+
+    It falls with the length; from 200 words on, that of 200 is returned, which is
+    far under ``WORD_DIVERGENCE``.
+    """
+    return _sampled_word_divergence(lang, min(n_words, 200))
 
 
 def divergence(p: np.ndarray, q: np.ndarray) -> float:

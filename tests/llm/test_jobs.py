@@ -144,11 +144,14 @@ def test_document_quality_counts(spark, folder, documents):
 def test_quality_verdict_agrees_with_the_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     judged = jobs.document_quality(spark, folder).join(jobs.read_table(spark, folder, "labels"), "doc_id")
-    judged = judged.where("n_words >= 100").select("quality", "kept").collect()
-    good = [r["kept"] for r in judged if r["quality"] == 1]
-    poor = [r["kept"] for r in judged if r["quality"] == 0]
-    assert sum(good) / len(good) > 0.99
-    assert sum(poor) / len(poor) < 0.1
+    judged = judged.where("n_words >= 50").select("quality", "kept", "n_words").collect()
+    # Short texts tell less about their words, so more poor ones may pass.
+    for least, most, passing in ((50, 101, 0.2), (100, float("inf"), 0.1)):
+        some = [r for r in judged if least <= r["n_words"] <= most]
+        good = [r["kept"] for r in some if r["quality"] == 1]
+        poor = [r["kept"] for r in some if r["quality"] == 0]
+        assert sum(good) / len(good) > 0.99
+        assert sum(poor) / len(poor) < passing
 
 
 def test_leaked_documents_hold_whole_items(spark, folder, documents):
