@@ -1,16 +1,20 @@
 """The licence of every file, from notices in its text or from its directories.
 
-Each line of a text is compared with short licence notices by the cosine of
-their TF-IDF vectors. Files without a notice of their own take the licence of
-the nearest directory above them that has a licence file.
+A file's licence is the one that an SPDX line names. Failing that, the whole text
+and its leading comment are compared with full licence texts and the usual file
+headers, and then each line with short notices, all by the cosine of TF-IDF
+vectors. Files without a notice of their own take the licence of the nearest
+directory above them that has a licence file.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from importlib import resources
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,6 +40,32 @@ NOTICES = {
     "LicenseRef-AllRightsReserved": "All rights reserved.",
 }
 
+_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the
+GNU {0} as published by the Free Software Foundation, either version {1} of the License, or (at your option) any
+later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details.
+You should have received a copy of the GNU {0} along with this program. If not, see https://www.gnu.org/licenses/."""
+
+# What stands at the top of source files; the full texts are in license_texts.
+HEADERS = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
+an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+specific language governing permissions and limitations under the License.""",
+    "GPL-2.0": _GNU_HEADER.format("General Public License", "2"),
+    "GPL-3.0": _GNU_HEADER.format("General Public License", "3"),
+    "LGPL-2.1": _GNU_HEADER.format("Lesser General Public License", "2.1"),
+    "LGPL-3.0": _GNU_HEADER.format("Lesser General Public License", "3"),
+    "AGPL-3.0": _GNU_HEADER.format("Affero General Public License", "3"),
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "BSD-3-Clause": """Use of this source code is governed by a BSD-style license that can be found in the LICENSE
+file.""",
+}
+
+_SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+-]+(?: (?:OR|AND|WITH) [\w.+-]+)*)")
+_LEADING_COMMENT = re.compile(r"(?:\s++|/\*.*?\*/|<!--.*?-->|\"{3}.*?\"{3}|(?:#|//|--|;|%)[^\n]*+)*+", re.DOTALL)
 _WORD = re.compile(r"[a-z]+(?:-[a-z]+)*|[0-9]+(?:\.[0-9]+)*")
 
 
@@ -46,6 +76,44 @@ def words(text: str) -> list[str]:
 VOCABULARY = frozenset(word for notice in NOTICES.values() for word in words(notice))
 
 
+class LicenseTexts:
+    """The full texts and headers as weighted vectors, to compare whole texts with.
+
+    Words count by the logarithm of their number, and more the fewer templates
+    have them, so that common words alone never make a text look like a licence.
+    """
+
+    def __init__(self):
+        folder = resources.files(__package__) / "license_texts"
+        templates = [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in folder.iterdir()
+                     if file.name.endswith(".txt")]
+        templates = [(name, words(text)) for name, text in sorted([*templates, *HEADERS.items()])]
+        found = Counter(word for _, text in templates for word in set(text))
+        self.weights = {word: math.log(len(templates) / n) + 1 for word, n in found.items()}
+        self.unknown = math.log(len(templates)) + 1
+        self.vectors = [(name, self.vector(text)) for name, text in templates]
+
+    def vector(self, text: list[str]) -> dict[str, float]:
+        raw = {word: (1 + math.log(n)) * self.weights.get(word, self.unknown) for word, n in Counter(text).items()}
+        length = math.sqrt(sum(x * x for x in raw.values()))
+        return {word: x / length for word, x in raw.items()}
+
+    def best(self, lines: list[list[str]]) -> tuple[float, str | None]:
+        """The closest template to the lines, without those of mostly other words, and its cosine."""
+        own = [word for line in lines if 4 * sum(word in self.weights for word in line) >= 3 * len(line) for word in line]
+        # A text that is mostly something else only mentions a licence.
+        if not own or 2 * len(own) < sum(map(len, lines)):
+            return 0.0, None
+        vector = self.vector(own)
+        return max((sum(x * template.get(word, 0.0) for word, x in vector.items()), name)
+                   for name, template in self.vectors)
+
+
+@functools.cache
+def license_texts() -> LicenseTexts:
+    return LicenseTexts()
+
+
 def notice_word_counts(files: DataFrame, text_column: str = "text") -> tuple[int, dict[str, int]]:
     """The number of files, and of those that hold each word of the notices."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,18 +144,26 @@ class Notices:
         return {word: x / length for word, x in raw.items()}
 
     def best(self, text: str | None) -> tuple[str | None, float | None]:
-        """The closest notice to any line of the text, and its cosine."""
-        found = (0.0, None)
-        for line in (text or "").split("\n"):
-            own = words(line)
-            # A line with few words of the notices is too far from all of them.
-            if 2 * sum(word in VOCABULARY for word in own) > len(own):
-                vector = self.vector(own)
-                for name, notice in self.vectors.items():
-                    cosine = sum(x * vector.get(word, 0.0) for word, x in notice.items())
-                    found = max(found, (cosine, name), key=lambda pair: pair[0])
+        """The licence that a text names or comes closest to, and its cosine."""
+        text = text or ""
+        if named := _SPDX.search(text):
+            return named[1], 1.0
+        lines = [words(line) for line in text.split("\n")]
+        comment = [words(line) for line in _LEADING_COMMENT.match(text)[0].split("\n")]
+        found = max(license_texts().best(lines), license_texts().best(comment), key=lambda pair: pair[0])
+        # Lines of a licence's own text may look like the notice of another.
+        if found[0] < LEAST_COSINE:
+            found = max(map(self.best_of_line, lines), key=lambda pair: pair[0])
         return (found[1], round(found[0], 6)) if found[0] >= LEAST_COSINE else (None, None)
 
+    def best_of_line(self, own: list[str]) -> tuple[float, str | None]:
+        # A line with few words of the notices is too far from all of them.
+        if 2 * sum(word in VOCABULARY for word in own) <= len(own):
+            return 0.0, None
+        vector = self.vector(own)
+        return max(((sum(x * vector.get(word, 0.0) for word, x in notice.items()), name)
+                    for name, notice in self.vectors.items()), key=lambda pair: pair[0])
+
 
 def scan_licenses(files: DataFrame, id_column: str = "doc_id", path_column: str = "path",
                   text_column: str = "text") -> DataFrame:

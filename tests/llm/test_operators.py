@@ -3,6 +3,7 @@ brute-force versions of what the tables do not show."""
 
 import random
 import re
+from importlib import resources
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerscope.llm.components import connected_components
 from ledgerscope.llm.decontamination import drop_leaks, find_leaks
 from ledgerscope.llm.jobs import tokenizer_definition
-from ledgerscope.llm.licenses import scan_licenses
+from ledgerscope.llm.licenses import HEADERS, Notices, scan_licenses
 from ledgerscope.llm.main_text import main_text
 from ledgerscope.llm.mixing import mix_sources
 from ledgerscope.llm.personal_data import find_personal_data, find_spans
@@ -103,6 +104,21 @@ def test_licenses_come_from_the_nearest_directory(spark):
                    5: ("Apache-2.0", "a/b/COPYING"), 6: ("MIT", "a")}
 
 
+def test_licences_are_known_by_their_texts_and_headers():
+    notices = Notices(1000, {})
+    for file in (resources.files("ledgerscope.llm") / "license_texts").iterdir():
+        text = "Copyright (c) 2020 Some Person. All rights reserved.\n\n" + file.read_text("utf-8")
+        assert notices.best(text)[0] == file.name.removesuffix(".txt")
+    for name, header in HEADERS.items():
+        lines = ["Reads numbers from tables.", "Copyright (C) 2020 Some Person", "", *header.split("\n")]
+        code = "\n\nimport numbers\n" + "total = first + second\n" * 50
+        assert notices.best("".join(f"# {line}\n" for line in lines) + code)[0] == name
+        assert notices.best("/*\n" + "".join(f" * {line}\n" for line in lines) + " */" + code)[0] == name
+    assert notices.best("// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;")[0] == "MIT OR Apache-2.0"
+    prose = "You may read this to the end of the day, and if it is not of use to you, the work will be there for any other."
+    assert notices.best(prose) == notices.best("# " + prose) == (None, None)
+
+
 def test_main_text_of_pages_without_landmarks():
     body = "".join(f"<p>{'A sentence of the article, long enough to count. ' * 4}</p><p>Short {i}.</p>" for i in range(4))
     aside = "<ul class='menu'><li><a href=x>Home</a></li><li><a href=y>News</a></li></ul>"
