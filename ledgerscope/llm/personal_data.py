@@ -114,10 +114,18 @@ def _phones(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _ibans(text: str) -> Iterator[tuple[int, int]]:
-    for start, end in _matches(_IBAN, text):
-        number = text[start:end].replace(" ", "")
-        if 15 <= len(number) <= 34 and mod97(number):
-            yield start, end
+    """Confirmed numbers; a word after one may look like its last group, so shorter ends are tried too."""
+    place = 0
+    while match := _IBAN.search(text, place):
+        start, end = match.span()
+        while end > start:
+            number = text[start:end].replace(" ", "")
+            if 15 <= len(number) <= 34 and mod97(number):
+                yield start, end
+                break
+            end = text.rfind(" ", start, end)
+        # Another number may begin inside what was taken for this one.
+        place = max(end, start + 4)
 
 
 def luhn(digits: str) -> bool:

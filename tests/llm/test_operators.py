@@ -134,6 +134,13 @@ def test_confirmed_account_numbers():
     assert [(s["kind"], text[s["start"]:s["end"]]) for s in find_spans(text)][:1] == [("iban", "GB82 WEST 1234 5698 7654 32")]
 
 
+def test_account_numbers_end_before_the_next_word():
+    # Published sample numbers.
+    text = "Pay to BE68 5390 0754 7034 BIC GKCCBEBB or AB12 WORD GB82 WEST 1234 5698 7654 32 BE68 5390 0754 7034 GB82 WEST 1234 5698 7654 32"
+    found = [text[s["start"]:s["end"]] for s in find_spans(text) if s["kind"] == "iban"]
+    assert found == ["BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32"] * 2
+
+
 def test_links_join_all_close_fingerprints(spark):
     """Also where more than PAIRWISE_GROUP candidates meet."""
     rng = random.Random(5)
