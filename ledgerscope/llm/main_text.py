@@ -7,12 +7,14 @@ regions. The page's text is that of its strongest region: the ``article`` or
 ``main`` element that holds most of it or, on pages without one, everything
 from the first to the last content line. Short paragraphs inside the region
 stay. Parts marked as navigation, adverts, notices, comments and the like never
-count as text, wherever they stand.
+count as text, wherever they stand. A class such as ``has-sidebar`` marks no part
+if most of the page's content lines are inside.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -40,6 +42,9 @@ ASIDE_WORDS = frozenset(
     "consent notice notices alert popup modal overlay newsletter subscribe signup paywall sidebar menu nav "
     "navbar navigation breadcrumb breadcrumbs pagination pager footer comment comments disqus respond replies "
     "share sharing social related recommended recommendations teaser widget toolbar".split())
+# Those that also name the layout of what they wrap, which may be the article.
+LAYOUT_WORDS = frozenset("ad ads banner sidebar menu nav navbar navigation breadcrumb breadcrumbs footer share sharing "
+                         "social promo overlay widget toolbar".split())
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert "
                         "menu menubar toolbar".split())
 # Elements whose class describes the whole page; only a comment or teaser can be an article itself.
@@ -68,6 +73,7 @@ class Line:
     heading: bool
     visible: bool
     link_share: float
+    wrappers: tuple[int, ...]
 
 
 @dataclass
@@ -76,6 +82,7 @@ class _Element:
     hidden: bool
     header: bool
     region: int
+    wrappers: tuple[int, ...]  # elements around it that their class alone may hide
 
 
 @dataclass
@@ -93,9 +100,10 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.part = _Part()
-        self.open = [_Element("", False, False, 0)]
+        self.open = [_Element("", False, False, 0, ())]
         self.places: dict[str, list[int]] = {}
         self.regions = 0
+        self.wrappers = 0
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
@@ -115,9 +123,13 @@ class PageLines(HTMLParser):
                 region = self.regions
         names = set(map(str.lower, _NAME_PARTS.findall(f"{given.get('class') or ''} {given.get('id') or ''}")))
         hidden = above.hidden or tag in HIDDEN or _is_aside(tag, given, names)
+        wrappers = above.wrappers
+        if not hidden and tag not in PAGE_ELEMENTS | REGIONS and names & LAYOUT_WORDS:
+            self.wrappers += 1
+            wrappers += (self.wrappers,)
         header = above.header or tag == "header" or "header" in names and tag not in HEADINGS | PAGE_ELEMENTS | REGIONS
         self.places.setdefault(tag, []).append(len(self.open))
-        self.open.append(_Element(tag, hidden, header, region))
+        self.open.append(_Element(tag, hidden, header, region, wrappers))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -162,7 +174,7 @@ class PageLines(HTMLParser):
             # The header of a page is no text; that of an article holds its heading.
             visible = not element.hidden and (not element.header or heading and element.region > 0)
             self.lines.append(Line(shown, self.part.tags, element.region, heading, visible,
-                                   self.part.linked / len(text)))
+                                   self.part.linked / len(text), element.wrappers))
         self.part = _Part()
 
 
@@ -173,7 +185,7 @@ def _is_aside(tag: str, given: dict, names: set[str]) -> bool:
         return False
     if tag == "article":
         return bool(names & NOT_ARTICLES)
-    return bool(names & ASIDE_WORDS) or (given.get("role") or "").lower() in ASIDE_ROLES
+    return bool(names & ASIDE_WORDS - LAYOUT_WORDS) or (given.get("role") or "").lower() in ASIDE_ROLES
 
 
 def content_lines(lines: list[Line]) -> np.ndarray:
@@ -184,6 +196,18 @@ def content_lines(lines: list[Line]) -> np.ndarray:
     return smooth >= min(smooth.std(), smooth.mean())
 
 
+def hide_asides(lines: list[Line], content: np.ndarray) -> None:
+    """Hides the lines in elements with a layout word, but for those that hold most of the content."""
+    held, total = Counter(), 0
+    for line, counts in zip(lines, content):
+        if line.visible and counts and line.link_share < 0.5:
+            total += len(line.text)
+            for wrapper in line.wrappers:
+                held[wrapper] += len(line.text)
+    for line in lines:
+        line.visible = line.visible and all(2 * held[wrapper] > total for wrapper in line.wrappers)
+
+
 def main_text(html: str | None) -> str:
     if not html:
         return ""
@@ -194,6 +218,7 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     content = content_lines(lines)
+    hide_asides(lines, content)
     if page.regions:
         sizes = np.zeros(page.regions + 1)
         for line, counts in zip(lines, content):

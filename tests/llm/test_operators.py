@@ -129,6 +129,15 @@ def test_main_text_of_pages_without_landmarks():
     assert main_text(None) == main_text("") == main_text("<p>") == ""
 
 
+def test_main_text_inside_wrappers_named_after_the_layout():
+    text = "A sentence of the article, long enough to count. " * 4
+    aside = "<div class='sidebar'><p>Something else to read, of some length.</p></div>"
+    for name in ("elementor-widget-container", "has-sidebar", "no-sidebar"):
+        for tag in ("article", "section"):
+            page = f"<body><div class='{name}'><{tag}><p>{text}</p><p>{text}</p></{tag}>{aside}</div></body>"
+            assert main_text(page) == "\n".join([text.strip()] * 2)
+
+
 def test_confirmed_account_numbers():
     text = "Account GB82 WEST 1234 5698 7654 32, not GB82 WEST 1234 5698 7654 33. SSN 123-45-6789; part 123-45-6780."
     assert [(s["kind"], text[s["start"]:s["end"]]) for s in find_spans(text)][:1] == [("iban", "GB82 WEST 1234 5698 7654 32")]
