@@ -3,10 +3,9 @@
 The parser's events are read once and cut into lines, one per block element.
 Each line has its number of characters per tag. The ratios are smoothed with a
 Gaussian over neighbouring lines, and lines above a threshold form the content
-regions. The page's text is that of its strongest region: the ``article`` or
-``main`` element that holds most of it or, on pages without one, everything
-from the first to the last content line. Short paragraphs inside the region
-stay. Parts marked as navigation, adverts, notices, comments and the like never
+regions. The page's text is that of all ``article`` and ``main`` elements with
+content lines or, on pages without such, everything from the first to the last
+content line. Short paragraphs inside stay, lists of links do not. Parts marked as navigation, adverts, notices, comments and the like never
 count as text, wherever they stand. A class such as ``has-sidebar`` marks no part
 if most of the page's content lines are inside.
 """
@@ -219,20 +218,18 @@ def main_text(html: str | None) -> str:
         return ""
     content = content_lines(lines)
     hide_asides(lines, content)
-    if page.regions:
-        sizes = np.zeros(page.regions + 1)
-        for line, counts in zip(lines, content):
-            if line.visible and line.region:
-                # Text outside the content lines only decides where there is nothing else.
-                sizes[line.region] += len(line.text) if counts else 1e-6 * len(line.text)
-        if sizes.any():
-            best = int(sizes.argmax())
-            return "\n".join(line.text for line in lines if line.visible and line.region == best)
     chosen = [i for i, line in enumerate(lines) if line.visible and content[i] and line.link_share < 0.5]
+    if not chosen:  # very short texts may have no content line
+        chosen = [i for i, line in enumerate(lines) if line.visible and line.region and line.link_share < 0.5]
     if not chosen:
         return ""
-    first, last = chosen[0], chosen[-1]
-    while first and lines[first - 1].heading and lines[first - 1].visible:
-        first -= 1
-    return "\n".join(line.text for line in lines[first:last + 1]
-                     if line.visible and (line.link_share < 0.5 or line.heading))
+    regions = {lines[i].region for i in chosen} - {0}
+    if regions:
+        # Smoothing lowers the first and last paragraphs, so the element sets the bounds.
+        found = [line for line in lines if line.region in regions]
+    else:
+        first, last = chosen[0], chosen[-1]
+        while first and lines[first - 1].heading and lines[first - 1].visible:
+            first -= 1
+        found = lines[first:last + 1]
+    return "\n".join(line.text for line in found if line.visible and (line.link_share < 0.5 or line.heading))

@@ -138,6 +138,13 @@ def test_main_text_inside_wrappers_named_after_the_layout():
             assert main_text(page) == "\n".join([text.strip()] * 2)
 
 
+def test_main_text_has_all_articles_and_no_lists_of_links():
+    text = "A sentence of the article, long enough to count. " * 4
+    links = "<ul><li><a href=x>Some other page</a></li><li><a href=y>One more page</a></li></ul>"
+    page = f"<body><article><h2>First</h2><p>{text}</p>{links}</article><article><p>{text * 2}</p><p>End.</p></article></body>"
+    assert main_text(page) == "\n".join(["First", text.strip(), (text * 2).strip(), "End."])
+
+
 def test_confirmed_account_numbers():
     text = "Account GB82 WEST 1234 5698 7654 32, not GB82 WEST 1234 5698 7654 33. SSN 123-45-6789; part 123-45-6780."
     assert [(s["kind"], text[s["start"]:s["end"]]) for s in find_spans(text)][:1] == [("iban", "GB82 WEST 1234 5698 7654 32")]
