@@ -109,33 +109,40 @@ def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def compress(ids: np.ndarray, base: int, rounds: int = 8, pairs_a_round: int = 1024,
-             least: int = 64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, base: int, pairs_a_round: int = 8192,
+             least: int = 4) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: ``(rules, lengths, symbols)`` that stand for ``ids`` (all under ``base``).
 
-    Each round replaces the pairs that occur most often, ``least`` times at the
-    least, and where two replacements would overlap makes every other one.
+    Each round replaces the pairs that occur most often, and where two replacements
+    would overlap makes every other one, until no pair occurs ``least`` times. A rule
+    takes the room of three symbols, so it pays from four replacements on.
     """
     symbols = ids.astype(np.uint32)
     rules, lengths = [np.empty((0, 2), np.uint32)], np.ones(base, np.int64)
-    for _ in range(rounds):
-        if len(symbols) < 2 * least:
-            break
+    exact = False
+    while len(symbols) > least:
         left, right = symbols[:-1], symbols[1:]
-        slots = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) >> np.uint32(14)
+        if exact:
+            slots = np.unique(left.astype(np.uint64) << np.uint64(32) | right, return_inverse=True)[1]
+        else:
+            slots = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) >> np.uint32(14)
         counts = np.bincount(slots, minlength=1 << 18)
+        size = len(counts)
         bar = max(least, int(np.partition(counts, -pairs_a_round)[-pairs_a_round]))
         places = np.flatnonzero((counts >= bar)[slots])
         # One pair stands for each slot; others that fell into it have to wait.
         own = slots[places]
-        sample = np.zeros(1 << 18, np.int64)
+        sample = np.zeros(size, np.int64)
         sample[own] = places
         same = (left[places] == left[sample[own]]) & (right[places] == right[sample[own]])
         places, own = places[same], own[same]
-        frequent = np.flatnonzero(np.bincount(own, minlength=1 << 18) >= least)
+        frequent = np.flatnonzero(np.bincount(own, minlength=size) >= least)
         if not len(frequent):
-            break
-        number = np.full(1 << 18, -1)
+            if exact:
+                break
+            exact = True  # frequent pairs may still hide in the slots of others
+            continue
+        number = np.full(size, -1)
         number[frequent] = np.arange(len(frequent)) + len(lengths)
         places, which = places[number[own] >= 0], number[own][number[own] >= 0]
         new = np.stack((left[sample[frequent]], right[sample[frequent]]), axis=1)

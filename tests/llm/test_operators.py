@@ -3,6 +3,7 @@ brute-force versions of what the tables do not show."""
 
 import random
 import re
+from collections import Counter
 from importlib import resources
 
 import numpy as np
@@ -186,6 +187,14 @@ def test_grammar_round_trip():
         assert (expand(*packed, 1000, len(ids) // 3, len(ids) // 2) == ids[len(ids) // 3:len(ids) // 2]).all()
 
 
+def test_grammar_leaves_no_frequent_pair():
+    passage = np.random.default_rng(3).integers(0, 50_000, 2_000)
+    ids = np.concatenate([part for i in range(5) for part in (passage, [50_000 + i])])
+    rules, lengths, symbols = compress(ids, 60_000)
+    assert (expand(rules, lengths, symbols, 60_000) == ids).all()
+    assert lengths.max() > 1_000 and max(Counter(zip(symbols.tolist(), symbols[1:].tolist())).values()) < 4
+
+
 def test_encoder_agrees_with_the_tokenizer_on_odd_white_space():
     encoder = Encoder(tokenizer_definition())
     texts = ["", " ", "a  b", "a\n\n\nb c", " x", "\n\nq\n", "a\tb c", "it's  \n ok  b", "a\x85b", "a\n b", "a <|endoftext|> b"]
