@@ -15,6 +15,7 @@ from ledgerscope.llm import tokens
 from ledgerscope.llm.decontamination import find_leaks
 from ledgerscope.llm.main_text import main_texts
 from ledgerscope.llm.mixing import mix_sources
+from ledgerscope.llm.periodic_runs import find_periodic_runs
 from ledgerscope.llm.personal_data import find_personal_data
 from ledgerscope.llm.quality import quality_measures
 from ledgerscope.llm.simhash import near_duplicate_groups
@@ -101,3 +102,22 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quality measures and verdict of every document."""
     return quality_measures(read_table(spark, source_dir, "documents"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Where each document repeats itself with a fixed period.
+
+    ``start, length, period, exponent_milli`` describe the run with the most
+    periods, ``exponent_milli`` being a thousand times their number.
+    ``runs_sha256`` and ``collapsed_sha256`` identify all runs and the text with
+    one period of each left."""
+    found = find_periodic_runs(docs)
+    most = F.array_min(F.transform("runs", lambda run: F.struct(
+        (-run["length"] / run["period"]).alias("order"), run["start"].alias("start"),
+        run["period"].alias("period"), run["length"].alias("length"))))
+    lines = F.transform("runs", lambda run: F.concat(
+        F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
