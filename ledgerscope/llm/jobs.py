@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.llm import tokens
@@ -18,6 +18,7 @@ from ledgerscope.llm.mixing import mix_sources
 from ledgerscope.llm.periodic_runs import find_periodic_runs
 from ledgerscope.llm.personal_data import find_personal_data
 from ledgerscope.llm.quality import quality_measures
+from ledgerscope.llm.secret_scan import find_secrets
 from ledgerscope.llm.simhash import near_duplicate_groups
 from ledgerscope.llm.url_filter import judge_urls
 from ledgerscope.sources.tables import materialize
@@ -56,8 +57,11 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     order; ``base_sha256`` identifies the spans of the four counted kinds.
     """
     found = find_personal_data(read_table(spark, source_dir, "documents"))
-    counted = ("email", "ip", "card", "phone")
+    return found.select("doc_id", *_span_columns(("email", "ip", "card", "phone")), F.col("spans.score").alias("scores"))
 
+
+def _span_columns(counted: tuple[str, ...]) -> list[Column]:
+    """How many spans each of the ``counted`` kinds has, the digest of these spans, and all."""
     def number(kind):
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
@@ -66,8 +70,15 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
             spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
 
     base = F.filter("spans", lambda span: span["kind"].isin(*counted))
-    return found.select("doc_id", *map(number, counted), F.sha2(listed(base), 256).alias("base_sha256"),
-                        listed(F.col("spans")).alias("spans"), F.col("spans.score").alias("scores"))
+    return [*map(number, counted), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")]
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts and spans of credentials in every document; ``spans`` lists ``kind:start:end``.
+
+    ``base_sha256`` identifies the spans of the three counted kinds."""
+    found = find_secrets(read_table(spark, source_dir, "documents"))
+    return found.select("doc_id", *_span_columns(("assign", "access", "hex")))
 
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

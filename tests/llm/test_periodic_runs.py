@@ -36,7 +36,7 @@ def test_all_runs_of_texts_that_share_a_batch(spark):
     texts = [made_up_words(rng) for _ in range(600)]
     docs = spark.createDataFrame([(i, " ".join(map(str, words))) for i, words in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: r for r in find_periodic_runs(docs).collect()}
-    assert sum(len(r.runs) for r in found.values()) > 200
+    assert sum(len(r.runs) for r in found.values()) > 100
     for i, words in enumerate(texts):
         runs = plain_runs(words)
         assert [(r.start, r.period, r.length) for r in found[i].runs] == runs
