@@ -64,7 +64,7 @@ def test_repaired_turns_and_their_summary(spark):
     assert [r[1:] for r in rows if r[0] is None] == [(None, "user", "And y.", None, "K", "user"), (0, "user", "x.", None, "R", "assistant")]
     lines = "system:Rules.\nuser:Hello?\nassistant:Hi."
     summary = {r[0]: tuple(r)[1:] for r in summarize_repairs(edits).collect()}
-    assert summary[1] == (2, 1, 1, 0, 2, 4, "KKKDD", hashlib.sha256(lines.encode()).hexdigest())
+    assert summary[1] == (2, 1, 1, 0, 1, 4, "KKKDD", hashlib.sha256(lines.encode()).hexdigest())
     assert summary[2][5:7] == (2, "D") and summary[3][:7] == (0, 1, 0, 0, 0, 2, "D")
 
 
