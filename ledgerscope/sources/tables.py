@@ -66,16 +66,6 @@ def publish_and_read(df: DataFrame, root: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(target.folder)
 
 
-def add_part(df: DataFrame, folder: str, part: str) -> None:
-    """Add ``df`` to a table as its part of that name, unless it is there already."""
-    spark, target = df.sparkSession, f"{folder}/{part}"
-    hpath, fs = _path(spark, target)
-    if not fs.exists(hpath):
-        new = f"{folder}/_new-{new_run_id()}"
-        df.write.parquet(new)
-        _move(spark, new, target)
-
-
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, cutting its lineage.
 

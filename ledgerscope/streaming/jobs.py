@@ -2,9 +2,10 @@
 
 The fact table is read as a stream of its files. Each batch is reduced the way
 the batch jobs reduce the whole table, with adaptive execution, and stored as
-the batch's part of a table of partial results. The current result sums up the
-parts. A batch that is processed again after a stop finds its part stored and
-adds nothing.
+the batch's part of a table of partial results. The current result combines the
+parts, and older parts are combined as the stream goes on, so that their number
+stays small. A batch that is processed again after a stop finds its part stored
+and adds nothing.
 
 Progress lives in a checkpoint folder per job and source. Each job runs until
 the available files are consumed and returns the current result.
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 from ledgerscope.operators.cleaning import ANALYSIS_COLUMNS
 from ledgerscope.operators.filters import known_year
 from ledgerscope.operators.joins import payments_star
+from ledgerscope.operators.params import as_literals
 from ledgerscope.plans import analysis, audits, reports
 from ledgerscope.session import output_root
+from ledgerscope.sources.parts import add_batch, read_parts
 from ledgerscope.sources.schemas import FACT_PAYMENT
-from ledgerscope.sources.tables import add_part
-from ledgerscope.sources.warehouse import load_table, load_warehouse, path_exists, stream_table, table_path
+from ledgerscope.sources.warehouse import load_table, load_warehouse, stream_table, table_path
 
 LATENESS_DAYS = 2
+SILENT_DAYS = 180
 
 
 def job_dir(spark: SparkSession, name: str, source_dir: str, output_dir: str | None) -> str:
@@ -37,33 +40,50 @@ def job_dir(spark: SparkSession, name: str, source_dir: str, output_dir: str | N
     return f"{output_dir or output_root(spark) + '/streams'}/{name}/{tag}"
 
 
-def stored_parts(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame:
-    """All parts of a table of partial results; ``like`` has its columns."""
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], like.schema)
-    return spark.read.schema(like.schema).parquet(folder).select(like.columns)
+Combine = Callable[[DataFrame], DataFrame]
+
+
+def sums_by(*keys: str) -> Combine:
+    """Combines parts by adding up all columns but the keys."""
+    def combine(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*keys).agg(*[F.sum(field.name).cast(field.dataType).alias(field.name)
+                                          for field in parts.schema if field.name not in keys])
+    return combine
+
+
+def latest_by(*keys: str) -> Combine:
+    """Combines parts by the greatest value of every column but the keys."""
+    def combine(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*keys).agg(*[F.max(name).alias(name) for name in parts.columns if name not in keys])
+    return combine
+
+
+def all_rows(parts: DataFrame) -> DataFrame:
+    return parts
 
 
 def run_batches(spark: SparkSession, source_dir: str, folder: str, max_files_per_trigger: int | None,
-                reduce: Callable[[DataFrame, int], dict[str, DataFrame]]) -> dict[str, DataFrame]:
-    """Reduce every new batch of payments to parts of the tables that ``reduce``
-    names, and return these tables."""
+                reduce: Callable[[DataFrame, int], dict[str, DataFrame]], combine: dict[str, Combine]) -> dict[str, DataFrame]:
+    """Reduce every new batch of payments to parts of the tables that ``combine``
+    names, and return these tables, each with its parts combined."""
     def store(batch: DataFrame, batch_id: int) -> None:
         # Streams plan without adaptive execution unless told otherwise.
         batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
         for name, part in reduce(batch, batch_id).items():
-            add_part(part, f"{folder}/{name}", f"batch={batch_id:012d}")
+            add_batch(part, f"{folder}/{name}", batch_id, combine[name])
 
     payments = stream_table(spark, table_path(source_dir, "fact_payment"), FACT_PAYMENT, max_files_per_trigger)
     (payments.writeStream.foreachBatch(store).option("checkpointLocation", f"{folder}/_checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
     nothing = reduce(spark.createDataFrame([], FACT_PAYMENT), 0)
-    return {name: stored_parts(spark, f"{folder}/{name}", like) for name, like in nothing.items()}
+    return {name: combine[name](read_parts(spark, f"{folder}/{name}", like)) for name, like in nothing.items()}
 
 
-def _partial_result(spark, source_dir, output_dir, name, max_files, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _partial_result(spark, source_dir, output_dir, name, max_files, reduce: Callable[[DataFrame], DataFrame],
+                    combine: Combine) -> DataFrame:
     folder = job_dir(spark, name, source_dir, output_dir)
-    return run_batches(spark, source_dir, folder, max_files, lambda batch, _: {"parts": reduce(batch)})["parts"]
+    return run_batches(spark, source_dir, folder, max_files, lambda batch, _: {"parts": reduce(batch)},
+                       {"parts": combine})["parts"]
 
 
 def projects_per_year_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
@@ -72,8 +92,9 @@ def projects_per_year_stream(spark: SparkSession, source_dir: str, output_dir: s
     warehouse = load_warehouse(spark, source_dir)
     parts = _partial_result(
         spark, source_dir, output_dir, "yearly_projects", max_files_per_trigger,
-        lambda batch: reports.star_report(replace(warehouse, fact=batch), ["year"], known_year()))
-    return parts.groupBy("year").agg(F.sum("payment_count").alias("project_count")).orderBy("year")
+        lambda batch: reports.star_report(replace(warehouse, fact=batch), ["year"], known_year()),
+        sums_by("year"))
+    return parts.select("year", F.col("payment_count").alias("project_count")).orderBy("year")
 
 
 def monthly_margins_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
@@ -85,10 +106,9 @@ def monthly_margins_stream(spark: SparkSession, source_dir: str, output_dir: str
     parts = _partial_result(
         spark, source_dir, output_dir, "monthly_margins", max_files_per_trigger,
         lambda batch: reports.star_report(replace(warehouse, fact=batch), ["month", "month_name"],
-                                          F.col("month").between(1, 12)))
-    return parts.groupBy("month", "month_name").agg(
-        F.sum("profit_margin").cast("decimal(28,2)").alias("profit_margin"),
-        F.sum("payment_count").alias("payment_count")).orderBy("month")
+                                          F.col("month").between(1, 12)),
+        sums_by("month", "month_name"))
+    return parts.select("month", "month_name", "profit_margin", "payment_count").orderBy("month")
 
 
 def margin_by_month_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
@@ -100,18 +120,16 @@ def margin_by_month_stream(spark: SparkSession, source_dir: str, output_dir: str
 def customer_payment_totals_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-customer payment counts and amounts kept current from the stream."""
-    parts = _partial_result(spark, source_dir, output_dir, "customer_payment_totals", max_files_per_trigger,
-                            reports.paid_by_customer)
-    paid = parts.groupBy("customer_key").agg(F.sum("_rows").alias("_rows"), F.sum("_amount").alias("_amount"))
+    paid = _partial_result(spark, source_dir, output_dir, "customer_payment_totals", max_files_per_trigger,
+                           reports.paid_by_customer, sums_by("customer_key"))
     return reports.expand_customer_totals(paid, load_table(spark, source_dir, "dim_customer"), with_unpaid=False)
 
 
 def orphan_key_audit_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Referential checks of arriving payments, kept current."""
-    parts = _partial_result(spark, source_dir, output_dir, "orphan_key_audit", max_files_per_trigger,
-                            audits.key_counts)
-    counts = parts.groupBy("fk_column", "key").agg(F.sum("rows").alias("rows"))
+    counts = _partial_result(spark, source_dir, output_dir, "orphan_key_audit", max_files_per_trigger,
+                             audits.key_counts, sums_by("fk_column", "key"))
     return audits.audit_foreign_keys(counts, audits.dimension_keys(audits.load_dimensions(spark, source_dir)))
 
 
@@ -128,9 +146,8 @@ def clean_payments_stream(spark: SparkSession, source_dir: str, output_dir: str
     The stored parts hold each batch's distinct clean rows and are the memory
     for the deduplication, so it covers all batches, also after a restart."""
     wide = _wide(spark, source_dir)
-    parts = _partial_result(spark, source_dir, output_dir, "clean_payments", max_files_per_trigger,
-                            lambda batch: analysis.clean(wide(batch)))
-    return parts.dropDuplicates(list(ANALYSIS_COLUMNS))
+    return _partial_result(spark, source_dir, output_dir, "clean_payments", max_files_per_trigger,
+                           lambda batch: analysis.clean(wide(batch)), lambda parts: parts.dropDuplicates(list(ANALYSIS_COLUMNS)))
 
 
 def payment_quarantine_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
@@ -138,7 +155,7 @@ def payment_quarantine_stream(spark: SparkSession, source_dir: str, output_dir:
     """Arriving payments that cleaning would discard, with their reason."""
     wide = _wide(spark, source_dir)
     return _partial_result(spark, source_dir, output_dir, "payment_quarantine", max_files_per_trigger,
-                           lambda batch: analysis.quarantine(wide(batch)))
+                           lambda batch: analysis.quarantine(wide(batch)), all_rows)
 
 
 def daily_payments(spark: SparkSession, source_dir: str, output_dir: str | None = None,
@@ -159,11 +176,10 @@ def daily_payments(spark: SparkSession, source_dir: str, output_dir: str | None
     folder = job_dir(spark, "daily_payments", source_dir, output_dir)
     dates = load_table(spark, source_dir, "dim_date").select("date_key", F.col("full_date").alias("payment_date"))
     loads = load_table(spark, source_dir, "etl_lineage").select("lineage_key", "load_started")
-    clock_like = spark.createDataFrame([], "load_started timestamp_ntz, at long")
+    clock_like = spark.createDataFrame([], "load_started timestamp_ntz")
 
     def last_closed(before: int | None = None):
-        clock = stored_parts(spark, f"{folder}/clock", clock_like)
-        clock = clock if before is None else clock.where(F.col("at") < before)
+        clock = read_parts(spark, f"{folder}/clock", clock_like, before)
         return clock.agg(F.date_sub(F.to_date(F.max("load_started")), lateness_days + 1)).first()[0]
 
     def reduce(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
@@ -178,15 +194,13 @@ def daily_payments(spark: SparkSession, source_dir: str, output_dir: str | None
             "daily_totals": totals,
             "late_payments": placed.where(late).select(
                 "payment_key", "payment_date", "load_started", "lag_days", "payment_amount"),
-            "clock": placed.agg(F.max("load_started").alias("load_started"),
-                                F.lit(batch_id).cast("long").alias("at")),
+            "clock": placed.agg(F.max("load_started").alias("load_started")),
         }
 
-    tables = run_batches(spark, source_dir, folder, max_files_per_trigger, reduce)
+    tables = run_batches(spark, source_dir, folder, max_files_per_trigger, reduce, {
+        "daily_totals": sums_by("payment_date"), "late_payments": all_rows, "clock": latest_by()})
     closed = F.coalesce(F.col("payment_date") <= F.lit(last_closed()), F.lit(False))
-    totals = tables["daily_totals"].groupBy("payment_date").agg(
-        F.sum("payment_count").alias("payment_count"),
-        F.sum("amount_total").cast("decimal(28,2)").alias("amount_total")).withColumn("closed", closed)
+    totals = tables["daily_totals"].withColumn("closed", closed)
     return totals, tables["late_payments"]
 
 
@@ -195,3 +209,49 @@ def daily_payments_watermarked_stream(spark: SparkSession, source_dir: str, outp
                                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The daily totals of ``daily_payments``."""
     return daily_payments(spark, source_dir, output_dir, lateness_days, max_files_per_trigger)[0]
+
+
+def silent_customers(last_payments: DataFrame, days: int = SILENT_DAYS) -> DataFrame:
+    """``source_customer_key, last_payment_date, silent_days`` of customers whose last
+    payment lies more than ``days`` before the latest of all."""
+    latest = last_payments.agg(F.max("last_payment_date").alias("latest"))
+    silent = last_payments.select("*", *as_literals(latest)).withColumn("silent_days", F.datediff("latest", "last_payment_date"))
+    return silent.where(F.col("silent_days") > days).drop("latest")
+
+
+def silence_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None, days: int = SILENT_DAYS,
+                    max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The customers silent at present, and the report that each batch gave rise to.
+
+    What is kept of a customer is the date of the last payment. Each batch moves
+    the latest date of all on, so customers without new payments fall silent too. The
+    reports have ``source_customer_key, last_payment_date, silent, batch`` whenever a
+    customer fell silent or, through a payment that came in later, is silent no more.
+    """
+    folder = job_dir(spark, "silent_customers", source_dir, output_dir)
+    customers = load_table(spark, source_dir, "dim_customer").select("customer_key", "source_customer_key").distinct()
+    dates = load_table(spark, source_dir, "dim_date").select("date_key", "full_date").where("full_date is not null")
+    latest = latest_by("source_customer_key")
+
+    def reduce(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        by_key = batch.join(dates, F.col("payment_date_key") == F.col("date_key")).groupBy("customer_key").agg(
+            F.max("full_date").alias("last_payment_date"))
+        new = latest(by_key.join(customers, "customer_key").drop("customer_key"))
+        known = latest(read_parts(spark, f"{folder}/last_payments", new, batch_id))
+        before = silent_customers(known, days).select("source_customer_key", F.lit(True).alias("was_silent"))
+        now = latest(known.unionByName(new))
+        after = silent_customers(now, days).select("source_customer_key", F.lit(True).alias("silent"))
+        changed = now.join(before, "source_customer_key", "left").join(after, "source_customer_key", "left").select(
+            "source_customer_key", "last_payment_date", F.coalesce("silent", F.lit(False)).alias("silent"),
+            F.coalesce("was_silent", F.lit(False)).alias("was_silent"), F.lit(batch_id).cast("long").alias("batch"))
+        return {"reports": changed.where("silent != was_silent").drop("was_silent"), "last_payments": new}
+
+    tables = run_batches(spark, source_dir, folder, max_files_per_trigger, reduce,
+                         {"reports": all_rows, "last_payments": latest})
+    return silent_customers(tables["last_payments"], days), tables["reports"]
+
+
+def silent_customers_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Customers who have paid nothing for 180 days, kept current from the stream."""
+    return silence_reports(spark, source_dir, output_dir, max_files_per_trigger=max_files_per_trigger)[0]

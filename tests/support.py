@@ -10,10 +10,20 @@ import os
 
 import duckdb
 
-from ledgerscope.plans import analysis, audits, charts, reconciliation, reports, snapshot
+from ledgerscope.plans import (
+    analysis,
+    audits,
+    charts,
+    payers,
+    reconciliation,
+    reports,
+    snapshot,
+    subtotals,
+    versions,
+)
 from ledgerscope.sources.schemas import WAREHOUSE_SCHEMAS
 
-JOB_MODULES = (reports, analysis, charts, audits, snapshot, reconciliation)
+JOB_MODULES = (reports, analysis, charts, audits, snapshot, reconciliation, payers, subtotals, versions)
 
 
 def data_root() -> str:
