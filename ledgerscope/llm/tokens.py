@@ -122,16 +122,22 @@ def compress(ids: np.ndarray, base: int, pairs_a_round: int = 8192,
     exact = False
     while len(symbols) > least:
         left, right = symbols[:-1], symbols[1:]
+        # Pairs fall into slots. One in a slot of few pairs is rare itself.
+        bits = 21 if exact else 18
+        slots = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) >> np.uint32(32 - bits)
+        counts = np.bincount(slots, minlength=1 << bits)
         if exact:
-            slots = np.unique(left.astype(np.uint64) << np.uint64(32) | right, return_inverse=True)[1]
+            places = np.flatnonzero((counts >= least)[slots])
+            own = np.unique(left[places].astype(np.uint64) << np.uint64(32) | right[places], return_inverse=True)[1]
+            counts = np.bincount(own, minlength=1)
+            bar = _bar(counts, pairs_a_round, least)
+            common = (counts >= bar)[own]
+            places, own = places[common], own[common]
         else:
-            slots = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) >> np.uint32(14)
-        counts = np.bincount(slots, minlength=1 << 18)
+            places = np.flatnonzero((counts >= _bar(counts, pairs_a_round, least))[slots])
+            own = slots[places]
         size = len(counts)
-        bar = max(least, int(np.partition(counts, -pairs_a_round)[-pairs_a_round]))
-        places = np.flatnonzero((counts >= bar)[slots])
         # One pair stands for each slot; others that fell into it have to wait.
-        own = slots[places]
         sample = np.zeros(size, np.int64)
         sample[own] = places
         same = (left[places] == left[sample[own]]) & (right[places] == right[sample[own]])
@@ -154,12 +160,19 @@ def compress(ids: np.ndarray, base: int, pairs_a_round: int = 8192,
         kept = np.ones(len(symbols), bool)
         kept[places + 1] = False
         symbols[places] = which
+        # Soon few frequent pairs are left but for those in the slots of others.
+        exact = exact or len(places) < len(symbols) // 200
         symbols = symbols[kept]
         rules.append(new)
         lengths = np.concatenate((lengths, lengths[new].sum(axis=1)))
     return np.concatenate(rules), lengths[base:], symbols
 
 
+def _bar(counts: np.ndarray, most: int, least: int) -> int:
+    """How often a pair has to occur to be among the ``most`` commonest."""
+    return max(least, int(np.partition(counts, -most)[-most]) if len(counts) > most else 0)
+
+
 def expand(rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, base: int,
            start: int = 0, stop: int | None = None) -> np.ndarray:
     """The ids from position ``start`` up to ``stop`` of a compressed sequence."""
