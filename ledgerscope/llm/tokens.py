@@ -119,22 +119,25 @@ def compress(ids: np.ndarray, base: int, pairs_a_round: int = 8192,
     """
     symbols = ids.astype(np.uint32)
     rules, lengths = [np.empty((0, 2), np.uint32)], np.ones(base, np.int64)
-    exact = False
+    exact, newest = False, 0
     while len(symbols) > least:
         left, right = symbols[:-1], symbols[1:]
-        # Pairs fall into slots. One in a slot of few pairs is rare itself.
-        bits = 21 if exact else 18
-        slots = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) >> np.uint32(32 - bits)
-        counts = np.bincount(slots, minlength=1 << bits)
+        if not newest:
+            # Pairs fall into slots. One in a slot of few pairs is rare itself.
+            bits = 21 if exact else 18
+            slots = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)) >> np.uint32(32 - bits)
+            counts = np.bincount(slots, minlength=1 << bits)
         if exact:
-            places = np.flatnonzero((counts >= least)[slots])
+            # What has become frequent since a round that took all holds one of its symbols.
+            places = np.flatnonzero((left >= newest) | (right >= newest) if newest else (counts >= least)[slots])
             own = np.unique(left[places].astype(np.uint64) << np.uint64(32) | right[places], return_inverse=True)[1]
             counts = np.bincount(own, minlength=1)
             bar = _bar(counts, pairs_a_round, least)
             common = (counts >= bar)[own]
             places, own = places[common], own[common]
         else:
-            places = np.flatnonzero((counts >= _bar(counts, pairs_a_round, least))[slots])
+            bar = _bar(counts, pairs_a_round, least)
+            places = np.flatnonzero((counts >= bar)[slots])
             own = slots[places]
         size = len(counts)
         # One pair stands for each slot; others that fell into it have to wait.
@@ -144,9 +147,9 @@ def compress(ids: np.ndarray, base: int, pairs_a_round: int = 8192,
         places, own = places[same], own[same]
         frequent = np.flatnonzero(np.bincount(own, minlength=size) >= least)
         if not len(frequent):
-            if exact:
+            if exact and not newest:
                 break
-            exact = True  # frequent pairs may still hide in the slots of others
+            exact, newest = True, 0  # frequent pairs may still hide in the slots of others
             continue
         number = np.full(size, -1)
         number[frequent] = np.arange(len(frequent)) + len(lengths)
@@ -162,6 +165,7 @@ def compress(ids: np.ndarray, base: int, pairs_a_round: int = 8192,
         symbols[places] = which
         # Soon few frequent pairs are left but for those in the slots of others.
         exact = exact or len(places) < len(symbols) // 200
+        newest = len(lengths) if exact and bar == least else 0
         symbols = symbols[kept]
         rules.append(new)
         lengths = np.concatenate((lengths, lengths[new].sum(axis=1)))
