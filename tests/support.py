@@ -14,8 +14,10 @@ from ledgerscope.plans import (
     analysis,
     audits,
     charts,
+    expectation,
     payers,
     reconciliation,
+    refunds,
     reports,
     snapshot,
     subtotals,
@@ -23,7 +25,8 @@ from ledgerscope.plans import (
 )
 from ledgerscope.sources.schemas import WAREHOUSE_SCHEMAS
 
-JOB_MODULES = (reports, analysis, charts, audits, snapshot, reconciliation, payers, subtotals, versions)
+JOB_MODULES = (reports, analysis, charts, audits, snapshot, reconciliation, payers, subtotals, versions, refunds,
+               expectation)
 
 
 def data_root() -> str:
