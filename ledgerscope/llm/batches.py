@@ -54,27 +54,33 @@ def filter_rows(df: DataFrame, columns: list[str], keep: Callable[..., bool]) ->
     return df.mapInArrow(run, df.schema)
 
 
+def by_size(batch: pa.RecordBatch, bytes_at_once: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``bytes_at_once`` of text in the last column each,
+    but for longer texts."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(zero_copy_only=False)
+    # Rows whose texts end in the same stretch of the batch go together.
+    stretch = np.cumsum(sizes, dtype=np.int64) // bytes_at_once
+    cuts = [0, *(np.flatnonzero(np.diff(stretch)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def map_texts(df: DataFrame, function: Callable[[pa.RecordBatch], list], schema: str,
               bytes_at_once: int = 2 << 20) -> DataFrame:
     """One output row per input row, worked out for many texts together.
 
     ``df`` ends with its text column. ``function`` gets rows with about
-    ``bytes_at_once`` of text, a longer text alone, and returns their new columns.
+    ``bytes_at_once`` of text and returns their new columns.
     """
     arrow_schema = to_arrow_schema(_schema(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(zero_copy_only=False)
-            # Rows whose texts end in the same stretch of the batch go together.
-            stretch = np.cumsum(sizes, dtype=np.int64) // bytes_at_once
-            cuts = [0, *(np.flatnonzero(np.diff(stretch)) + 1).tolist(), batch.num_rows]
-            for start, end in zip(cuts, cuts[1:]):
-                if end > start:
-                    columns = function(batch.slice(start, end - start))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(values, field.type) for values, field in zip(columns, arrow_schema)],
-                        schema=arrow_schema)
+            for part in by_size(batch, bytes_at_once):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values, field.type) for values, field in zip(function(part), arrow_schema)],
+                    schema=arrow_schema)
 
     return df.mapInArrow(run, schema)
 

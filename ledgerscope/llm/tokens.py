@@ -33,13 +33,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerscope.llm.batches import ROWS_AT_ONCE
+from ledgerscope.llm.batches import by_size
 
 END_OF_DOCUMENT = 2
 
 # Ids gathered before a block is compressed; a longer document is a block alone.
 BLOCK_TOKENS = 1 << 20
 
+# Text encoded at once: the more, the fewer of its words come again later.
+ENCODED_BYTES = 4 << 20
+
 # Pieces of text whose ids a Python worker remembers.
 REMEMBERED_PIECES = 1_000_000
 
@@ -227,8 +230,7 @@ def token_blocks(docs: DataFrame, tokenizer: str, order: Column | str = "doc_id"
             return pa.RecordBatch.from_pylist([row], schema=_block_schema())
 
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                some = batch.slice(start, ROWS_AT_ONCE)
+            for some in by_size(batch, ENCODED_BYTES):
                 for name, ids in zip(some.column(0).to_pylist(), encoder.encode(some.column(1).to_pylist())):
                     count = len(ids) // 4 + 1
                     if parts and size + count > BLOCK_TOKENS:
