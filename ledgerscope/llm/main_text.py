@@ -5,9 +5,11 @@ Each line has its number of characters per tag. The ratios are smoothed with a
 Gaussian over neighbouring lines, and lines above a threshold form the content
 regions. The page's text is that of all ``article`` and ``main`` elements with
 content lines or, on pages without such, everything from the first to the last
-content line. Short paragraphs inside stay, lists of links do not. Parts marked as navigation, adverts, notices, comments and the like never
-count as text, wherever they stand. A class such as ``has-sidebar`` marks no part
-if most of the page's content lines are inside.
+content line and the short paragraphs beside them. Lists of links are left out.
+
+Navigation, adverts, notices, comments and the like never count as text. Where only
+a class or a form marks such a part, it is one unless it holds most of the page's
+content: ``has-sidebar`` and ``has-comments`` may name what surrounds the article.
 """
 
 from __future__ import annotations
@@ -25,13 +27,16 @@ from ledgerscope.llm.batches import map_rows
 SMOOTHING = np.exp(-np.arange(-2, 3) ** 2 / 2)
 
 # Elements that hold no article text.
-HIDDEN = frozenset("title script style template noscript iframe object svg canvas nav footer aside form "
-                   "button select textarea input dialog menu audio video".split())
+HIDDEN = frozenset("title script style template noscript iframe object svg canvas nav footer aside button "
+                   "select textarea input dialog menu audio video".split())
 # Elements without content, which have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements inside a line of text; all others begin a new line.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
                    "q ruby rt rp s samp small span strike strong sub sup time tt u var wbr".split())
+# Elements that make up running text; what holds them is the text's container.
+TEXT = INLINE | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table tbody thead tr td th figure "
+                          "figcaption".split())
 REGIONS = frozenset(("article", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
@@ -72,6 +77,8 @@ class Line:
     heading: bool
     visible: bool
     link_share: float
+    single_link: bool  # a paragraph that is one link
+    container: int
     wrappers: tuple[int, ...]
 
 
@@ -81,6 +88,7 @@ class _Element:
     hidden: bool
     header: bool
     region: int
+    container: int
     wrappers: tuple[int, ...]  # elements around it that their class alone may hide
 
 
@@ -90,6 +98,7 @@ class _Part:
     texts: list[str] = field(default_factory=list)
     tags: int = 0
     linked: int = 0
+    links: int = 0
 
 
 class PageLines(HTMLParser):
@@ -99,16 +108,21 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.part = _Part()
-        self.open = [_Element("", False, False, 0, ())]
+        self.open = [_Element("", False, False, 0, 0, ())]
         self.places: dict[str, list[int]] = {}
         self.regions = 0
+        self.containers = 0
         self.wrappers = 0
+        # Forms and wrappers named after a part beside the article, each with the wrappers around it.
+        self.asides: dict[int, set[int]] = {}
+        self.titled: set[int] = set()  # wrappers with a heading of the first level
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self._end_line()
             self._close_implied(tag)
         self.part.tags += 1
+        self.part.links += tag == "a"
         if tag == "br":
             self.part.texts.append(" ")
         if tag in VOID:
@@ -121,14 +135,22 @@ class PageLines(HTMLParser):
                 self.regions += 1
                 region = self.regions
         names = set(map(str.lower, _NAME_PARTS.findall(f"{given.get('class') or ''} {given.get('id') or ''}")))
-        hidden = above.hidden or tag in HIDDEN or _is_aside(tag, given, names)
+        hidden = above.hidden or tag in HIDDEN or _is_hidden(tag, given, names)
         wrappers = above.wrappers
-        if not hidden and tag not in PAGE_ELEMENTS | REGIONS and names & LAYOUT_WORDS:
+        if not hidden and tag not in PAGE_ELEMENTS | REGIONS and (tag == "form" or names & ASIDE_WORDS):
             self.wrappers += 1
+            if tag == "form" or names & ASIDE_WORDS - LAYOUT_WORDS:
+                self.asides[self.wrappers] = set(wrappers)
             wrappers += (self.wrappers,)
+        if tag == "h1":
+            self.titled.update(wrappers)
+        container = above.container
+        if tag not in TEXT:
+            self.containers += 1
+            container = self.containers
         header = above.header or tag == "header" or "header" in names and tag not in HEADINGS | PAGE_ELEMENTS | REGIONS
         self.places.setdefault(tag, []).append(len(self.open))
-        self.open.append(_Element(tag, hidden, header, region, wrappers))
+        self.open.append(_Element(tag, hidden, header, region, container, wrappers))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -173,18 +195,19 @@ class PageLines(HTMLParser):
             # The header of a page is no text; that of an article holds its heading.
             visible = not element.hidden and (not element.header or heading and element.region > 0)
             self.lines.append(Line(shown, self.part.tags, element.region, heading, visible,
-                                   self.part.linked / len(text), element.wrappers))
+                                   self.part.linked / len(text), self.part.links == 1 and bool(self.places.get("p")),
+                                   element.container, element.wrappers))
         self.part = _Part()
 
 
-def _is_aside(tag: str, given: dict, names: set[str]) -> bool:
+def _is_hidden(tag: str, given: dict, names: set[str]) -> bool:
     if "hidden" in given or given.get("aria-hidden") == "true" or _NO_DISPLAY.search(given.get("style") or ""):
         return True
     if tag in PAGE_ELEMENTS:
         return False
     if tag == "article":
         return bool(names & NOT_ARTICLES)
-    return bool(names & ASIDE_WORDS - LAYOUT_WORDS) or (given.get("role") or "").lower() in ASIDE_ROLES
+    return (given.get("role") or "").lower() in ASIDE_ROLES
 
 
 def content_lines(lines: list[Line]) -> np.ndarray:
@@ -195,16 +218,35 @@ def content_lines(lines: list[Line]) -> np.ndarray:
     return smooth >= min(smooth.std(), smooth.mean())
 
 
-def hide_asides(lines: list[Line], content: np.ndarray) -> None:
-    """Hides the lines in elements with a layout word, but for those that hold most of the content."""
-    held, total = Counter(), 0
-    for line, counts in zip(lines, content):
-        if line.visible and counts and line.link_share < 0.5:
-            total += len(line.text)
+def hide_asides(page: PageLines, content: np.ndarray) -> None:
+    """Hides the lines in elements whose class names a part beside the article.
+
+    An element that holds most of the content is such a part only if its name says
+    so outright, as ``comments`` does, it has no title, and the article stands elsewhere.
+    """
+    counted = [line for line, counts in zip(page.lines, content) if line.visible and counts and line.link_share < 0.5]
+
+    def main_wrappers(lines: list[Line]) -> set[int]:
+        held = Counter()
+        for line in lines:
             for wrapper in line.wrappers:
                 held[wrapper] += len(line.text)
-    for line in lines:
-        line.visible = line.visible and all(2 * held[wrapper] > total for wrapper in line.wrappers)
+        total = sum(len(line.text) for line in lines)
+        return {wrapper for wrapper, n in held.items() if 2 * n > total}
+
+    def article_elsewhere(aside: int) -> bool:
+        around = page.asides[aside]
+        return any(line.region and page.asides.keys() & line.wrappers <= around
+                   or line.heading and around.issuperset(line.wrappers)
+                   for line in page.lines if line.visible and aside not in line.wrappers)
+
+    shown = {wrapper for wrapper in main_wrappers(counted) & page.asides.keys()
+             if wrapper in page.titled or not article_elsewhere(wrapper)}
+    for line in page.lines:
+        line.visible = line.visible and page.asides.keys() & line.wrappers <= shown
+    shown |= main_wrappers([line for line in counted if line.visible])
+    for line in page.lines:
+        line.visible = line.visible and shown.issuperset(line.wrappers)
 
 
 def main_text(html: str | None) -> str:
@@ -217,19 +259,29 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     content = content_lines(lines)
-    hide_asides(lines, content)
+    hide_asides(page, content)
     chosen = [i for i, line in enumerate(lines) if line.visible and content[i] and line.link_share < 0.5]
     if not chosen:  # very short texts may have no content line
-        chosen = [i for i, line in enumerate(lines) if line.visible and line.region and line.link_share < 0.5]
+        chosen = [i for i, line in enumerate(lines)
+                  if line.visible and (line.region or line.heading) and line.link_share < 0.5]
     if not chosen:
         return ""
     regions = {lines[i].region for i in chosen} - {0}
     if regions:
         # Smoothing lowers the first and last paragraphs, so the element sets the bounds.
-        found = [line for line in lines if line.region in regions]
+        found = [i for i, line in enumerate(lines) if line.region in regions]
     else:
-        first, last = chosen[0], chosen[-1]
+        containers = {lines[i].container for i in chosen}
+        beside = [i for i, line in enumerate(lines) if line.visible and line.container in containers]
+        first, last = min(chosen[0], beside[0]), max(chosen[-1], beside[-1])
         while first and lines[first - 1].heading and lines[first - 1].visible:
             first -= 1
-        found = lines[first:last + 1]
-    return "\n".join(line.text for line in found if line.visible and (line.link_share < 0.5 or line.heading))
+        found = range(first, last + 1)
+    return "\n".join(lines[i].text for i in found if lines[i].visible and _is_text(lines, i))
+
+
+def _is_text(lines: list[Line], i: int) -> bool:
+    """Whether a line is no part of a list of links."""
+    if lines[i].link_share < 0.5 or lines[i].heading:
+        return True
+    return lines[i].single_link and all(line.link_share < 0.5 for line in lines[max(0, i - 1):i] + lines[i + 1:i + 2])

@@ -146,6 +146,34 @@ def test_main_text_has_all_articles_and_no_lists_of_links():
     assert main_text(page) == "\n".join(["First", text.strip(), (text * 2).strip(), "End."])
 
 
+@pytest.mark.parametrize("name", ["has-comments", "related", "newsletter"])
+def test_main_text_inside_wrappers_named_after_other_parts(name):
+    text = "A sentence of the article, long enough to count. " * 4
+    for article in (f"<h1>Title</h1><p>{text}</p>", f"<article><p>Title</p><p>{text}</p></article>"):
+        page = f"<body><div class='{name}'>{article}<div class='comments'><p>A reader's comment.</p></div></div></body>"
+        assert main_text(page) == "Title\n" + text.strip()
+
+
+def test_long_comments_stay_out_of_short_articles():
+    comments = f"<section class='comments'><h2>Comments</h2><article><p>{'A long comment by a reader. ' * 40}</p></article></section>"
+    for article in ("<article><p>A short article of one sentence.</p></article>", "<h1>A short article of one sentence.</h1>"):
+        assert main_text(f"<body>{article}{comments}</body>") == "A short article of one sentence."
+
+
+def test_main_text_of_a_page_inside_one_form():
+    text = "A sentence of the article, long enough to count. " * 4
+    page = f"<body><form><ul class='menu'><li><a href=x>Home</a></li></ul><h1>Title</h1><p>{text}</p><button>Go</button></form></body>"
+    assert main_text(page) == "Title\n" + text.strip()
+
+
+def test_main_text_keeps_short_and_linked_paragraphs():
+    text = "A sentence of the article, long enough to count. " * 4
+    parts = ["Title", "Short lead.", text.strip(), text.strip(), "A linked paragraph.", text.strip(), "Bye.", "Last."]
+    body = "".join(f"<p><a href=x>{part}</a></p>" if "linked" in part else f"<p>{part}</p>" for part in parts)
+    for page in (f"<body><div>{body}</div><div>Imprint</div></body>", f"<body><article>{body}</article><div>Imprint</div></body>"):
+        assert main_text(page) == "\n".join(parts)
+
+
 def test_confirmed_account_numbers():
     text = "Account GB82 WEST 1234 5698 7654 32, not GB82 WEST 1234 5698 7654 33. SSN 123-45-6789; part 123-45-6780."
     assert [(s["kind"], text[s["start"]:s["end"]]) for s in find_spans(text)][:1] == [("iban", "GB82 WEST 1234 5698 7654 32")]
