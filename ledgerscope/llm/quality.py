@@ -28,34 +28,39 @@ WINDOW = 8
 # The divergence is judged from this many words on.
 MIN_WORDS = 50
 
-# The word divergence that every text may have, and the standard deviations by
-# which a short text may exceed the mean of random samples of its length.
-WORD_DIVERGENCE = 0.1
+# Divergences that every text may have. Two kinds of prose differ by up to 0.01 in their
+# characters, and news, with more names and figures, by up to 0.02 from both.
+# Passages of 75 words from manuals reach 0.12 in their words.
+CLASS_DIVERGENCE = 0.04
+WORD_DIVERGENCE = 0.12
+
+# The standard deviations by which a short text may exceed the mean of random samples of its length.
 SAMPLE_DEVIATIONS = 3
 
-# Shares of the characters of edited prose: small and uncased letters, capitals,
-# digits, white space, punctuation, other symbols.
+# Shares of the characters: small and uncased letters, capitals, digits, white space, punctuation,
+# other symbols. First in articles of the Universal Declaration of Human Rights, then in the manual
+# pages of a Linux system; a text is compared with the closer one.
 CLASS_SHARES = {
-    "en": (0.795, 0.014, 0.0005, 0.167, 0.0235, 0.00002),
-    "fr": (0.795, 0.014, 0.0005, 0.167, 0.0237, 0.00002),
-    "de": (0.809, 0.013, 0.0005, 0.155, 0.0221, 0.00002),
-    "es": (0.802, 0.013, 0.0005, 0.162, 0.0227, 0.00002),
+    "en": ((0.7983, 0.0099, 0.0041, 0.1652, 0.0226, 0.0), (0.7526, 0.0285, 0.0115, 0.1641, 0.0380, 0.0053)),
+    "fr": ((0.7900, 0.0093, 0.0035, 0.1704, 0.0268, 0.0), (0.7721, 0.0215, 0.0064, 0.1563, 0.0399, 0.0039)),
+    "de": ((0.7816, 0.0527, 0.0043, 0.1402, 0.0211, 0.0), (0.7670, 0.0505, 0.0056, 0.1349, 0.0386, 0.0034)),
+    "es": ((0.8020, 0.0089, 0.0042, 0.1628, 0.0221, 0.0), (0.7739, 0.0220, 0.0065, 0.1561, 0.0359, 0.0056)),
 }
 
-# The most common words of each language with their shares of all words, in percent.
+# Common words with their mean shares of all words in the same texts, in percent.
 WORD_SHARES = {
-    "en": {"the": 5.4, "of": 3.3, "and": 2.1, "to": 1.7, "a": 1.4, "in": 1.2, "is": 1.0,
-           "that": 0.9, "it": 0.8, "for": 0.7, "was": 0.6, "on": 0.6, "with": 0.6, "as": 0.5,
-           "be": 0.5, "this": 0.4, "by": 0.4, "are": 0.4, "at": 0.4, "from": 0.4},
-    "fr": {"de": 5.4, "la": 3.2, "le": 2.1, "et": 1.7, "les": 1.4, "des": 1.2, "en": 1.0,
-           "un": 0.9, "du": 0.8, "une": 0.7, "que": 0.6, "est": 0.6, "pour": 0.6, "qui": 0.5,
-           "dans": 0.5, "au": 0.4, "sur": 0.4, "par": 0.4, "pas": 0.4, "avec": 0.4},
-    "de": {"der": 5.3, "die": 3.2, "und": 2.1, "in": 1.7, "den": 1.4, "von": 1.2, "zu": 1.1,
-           "das": 0.9, "mit": 0.8, "sich": 0.7, "des": 0.6, "auf": 0.6, "für": 0.6, "ist": 0.5,
-           "im": 0.5, "nicht": 0.4, "dem": 0.4, "ein": 0.4, "eine": 0.4, "als": 0.4},
-    "es": {"de": 5.3, "la": 3.1, "que": 2.1, "el": 1.7, "en": 1.3, "y": 1.2, "los": 1.0,
-           "se": 0.9, "del": 0.8, "las": 0.7, "un": 0.7, "por": 0.7, "con": 0.5, "no": 0.5,
-           "una": 0.5, "para": 0.4, "su": 0.4, "es": 0.4, "al": 0.4, "lo": 0.3},
+    "en": {"the": 6.8, "and": 4.2, "of": 4.0, "to": 2.5, "in": 2.4, "or": 2.2, "a": 2.0, "is": 1.9, "be": 1.4,
+           "all": 0.8, "are": 0.7, "as": 0.7, "this": 0.7, "which": 0.7, "for": 0.7, "no": 0.6, "with": 0.6,
+           "by": 0.5, "it": 0.5, "an": 0.5},
+    "fr": {"de": 7.3, "la": 4.0, "et": 3.6, "les": 2.3, "le": 1.6, "à": 1.6, "en": 1.5, "des": 1.3, "ou": 1.2,
+           "que": 1.0, "dans": 1.0, "un": 0.9, "a": 0.8, "par": 0.7, "sont": 0.7, "du": 0.7, "qui": 0.6, "ne": 0.6,
+           "soit": 0.6, "sera": 0.4},
+    "de": {"und": 4.8, "der": 4.2, "die": 3.2, "in": 2.1, "oder": 2.0, "das": 1.2, "auf": 1.0, "von": 1.0,
+           "mit": 0.9, "sind": 0.8, "da": 0.7, "zu": 0.7, "sie": 0.7, "einer": 0.6, "ein": 0.6, "bei": 0.5,
+           "des": 0.5, "darf": 0.5, "würde": 0.4, "im": 0.4},
+    "es": {"de": 6.7, "la": 4.6, "y": 3.0, "el": 2.4, "a": 2.3, "los": 2.2, "en": 2.1, "que": 1.7, "o": 1.4,
+           "se": 1.0, "para": 1.0, "un": 1.0, "con": 0.8, "del": 0.8, "por": 0.7, "como": 0.6, "e": 0.6, "otra": 0.4,
+           "sus": 0.4, "están": 0.4},
 }
 
 MEASURES_SCHEMA = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
@@ -111,7 +116,7 @@ def measure(text: str | None, lang: str | None) -> Measures:
     if n >= MIN_WORDS:
         class_gap, word_gap, closest = _divergences(text, encoded, n, lang)
     strange = class_gap is not None and (
-        class_gap > max(0.02, 4 / n)
+        class_gap > max(CLASS_DIVERGENCE, 4 / n)
         or word_gap > WORD_DIVERGENCE and word_gap > sampled_word_divergence(closest, n))
     return Measures(
         n_words=n,
@@ -161,7 +166,7 @@ def count_repeated_words(words: list[bytes], window: int = WINDOW) -> int:
 
 @functools.cache
 def _class_table() -> np.ndarray:
-    """The character class (an index into CLASS_SHARES) of every code point."""
+    """The character class (a place in the tuples of CLASS_SHARES) of every code point."""
     def of(code: int) -> int:
         kind = unicodedata.category(chr(code))
         if kind in ("Lu", "Lt"):
@@ -178,14 +183,14 @@ def _class_table() -> np.ndarray:
 
 
 @functools.cache
-def _references() -> dict[str, tuple[np.ndarray, dict[bytes, int], np.ndarray]]:
-    """Per language: class shares, the place of each common word, word shares."""
+def _references() -> dict[str, tuple[list[np.ndarray], dict[bytes, int], np.ndarray]]:
+    """Per language: class shares of each kind of prose, the place of each common word, word shares."""
     found = {}
     for lang, shares in WORD_SHARES.items():
         words = np.array([*shares.values(), 100 - sum(shares.values())]) / 100
-        classes = np.array(CLASS_SHARES[lang])
+        classes = [np.array(kind) / sum(kind) for kind in CLASS_SHARES[lang]]
         places = {word.encode(): i for i, word in enumerate(shares)}
-        found[lang] = (classes / classes.sum(), places, words)
+        found[lang] = (classes, places, words)
     return found
 
 
@@ -200,10 +205,10 @@ def _divergences(text: str, encoded: bytes, n_words: int,
     counts = Counter(encoded.lower().split())
 
     def gaps(name):
-        class_shares, places, word_shares = references[name]
+        kinds, places, word_shares = references[name]
         common = np.array([counts.get(word, 0) for word in places])
         words = np.append(common, n_words - common.sum()) / n_words
-        return divergence(classes, class_shares), divergence(words, word_shares), name
+        return min(divergence(classes, kind) for kind in kinds), divergence(words, word_shares), name
 
     if lang is not None:
         return gaps(lang)

@@ -18,10 +18,11 @@ from ledgerscope.llm.main_text import main_text
 from ledgerscope.llm.mixing import mix_sources
 from ledgerscope.llm.personal_data import find_personal_data, find_spans
 from ledgerscope.llm.preferences import format_preferences
-from ledgerscope.llm.quality import keep_good_documents, quality_measures
+from ledgerscope.llm.quality import keep_good_documents, measure, quality_measures
 from ledgerscope.llm.simhash import PAIRWISE_GROUP, close_links, drop_near_duplicates, near_duplicate_groups
 from ledgerscope.llm.tokens import Encoder, compress, expand, stored_documents, token_blocks
 from ledgerscope.llm.url_filter import judge_urls
+from tests.llm.prose import PROSE
 
 LONG = "word " * 50_000 + "9" * 50_000 + " " + "a" * 50_000
 # Made up for these tests; the columns after the fourth clash with names that operators use inside.
@@ -52,6 +53,19 @@ def test_document_operators_take_odd_and_empty_tables(spark, docs):
     assert scan_licenses(files).where("license is null").count() == n
 
 
+@pytest.mark.parametrize("kind", PROSE, ids="-".join)
+def test_real_prose_of_every_kind_is_kept(kind):
+    assert measure(PROSE[kind], kind[0]).kept and measure(PROSE[kind], None).kept
+    letters = list(PROSE[kind])
+    random.Random(1).shuffle(letters)
+    assert not measure(("".join(letters) + " ") * 2, kind[0]).kept
+
+
+@pytest.mark.parametrize("name", ["GPL-2.0", "MPL-2.0", "Apache-2.0", "LGPL-2.1"])
+def test_long_legal_texts_are_kept(name):
+    assert measure((resources.files("ledgerscope.llm") / "license_texts" / f"{name}.txt").read_text("utf-8"), "en").kept
+
+
 def test_changed_values_are_found_only_if_consistent(spark):
     question = "A train covers 120 km in 3 hours. It needs 3 hours again for the next 120 km of the same long way."
     texts = [question.replace("120", "90").replace("3", "2"), question.replace("120", "90", 1), "Another text. " * 9,
