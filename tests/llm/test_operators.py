@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.components import connected_components
-from ledgerscope.llm.decontamination import drop_leaks, find_leaks
+from ledgerscope.llm.decontamination import WINDOW, drop_leaks, find_leaks, template_windows
 from ledgerscope.llm.jobs import tokenizer_definition
 from ledgerscope.llm.licenses import HEADERS, Notices, scan_licenses
 from ledgerscope.llm.main_text import main_text
@@ -85,6 +85,36 @@ def test_questions_are_found_in_any_case_and_punctuation_and_with_other_names(sp
     assert {r.doc_id for r in leaks} == set(range(8))
 
 
+def test_questions_are_found_with_other_numbers_however_written(spark):
+    questions = ["A box of 12kg holds 4 boxes of 3kg each and some paper. How much does the paper weigh?",
+                 "Anna has three apples and buys twenty-five more at the market. How many apples does Anna have?",
+                 "Sort the numbers 5 12 7 9 3 8 41 6 into ascending order and name the largest of them."]
+    changed = [questions[0].replace("12kg", "20 kg").replace("3kg", "4kg").replace("4 boxes", "5 boxes"),
+               questions[1].replace("three", "seven").replace("twenty-five", "12"),
+               questions[2].replace("5 12 7 9 3 8 41 6", "1 2 30 4 50 6 7 80")]
+    docs = spark.createDataFrame(list(enumerate(changed)), "doc_id long, text string")
+    leaks = find_leaks(docs, spark.createDataFrame(list(enumerate(questions)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(0, 0), (1, 1), (2, 2)}
+
+
+def test_short_questions_are_found_inside_documents(spark):
+    texts = ["In the quiz they asked: who wrote Hamlet? Nobody knew.", "Who wrote Hamlet?", "They asked who wrote Macbeth, twice.",
+             "Why? Nobody knew.", "who wrote", "Why?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "Why?")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(0, 1), (1, 1), (5, 2)}
+
+
+def test_tables_of_numbers_meet_no_lists_of_numbers(spark):
+    rng = random.Random(2)
+    numbers = [" ".join(str(rng.randrange(10 ** 6)) for _ in range(n)) for n in (100_000, 30)]
+    docs = spark.createDataFrame([(1, numbers[0]), (2, "x " + numbers[1])], "doc_id long, text string")
+    items = spark.createDataFrame([(7, numbers[1])], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()] == [(2, 7)]
+    hashes = template_windows(docs.where("doc_id = 1"), "doc_id", F.col("text")).select("hash")
+    assert hashes.count() == hashes.distinct().count() == 100_000 - WINDOW + 1
+
+
 def test_preferences_share_the_common_turns(spark):
     schema = "conv_id long, turn long, role string, text string"
     # Made-up conversations.
