@@ -28,17 +28,32 @@ LEAST_COSINE = 0.75
 # Names of files whose licence holds for their directory.
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([._-].*)?$"
 
-NOTICES = {
-    "MIT": "Released under the MIT License.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "LicenseRef-AllRightsReserved": "All rights reserved.",
+# For each licence the word without which a line does not name it, and its names in short notices.
+NAMES = {
+    "MIT": ("mit", ["MIT License"]),
+    "Apache-2.0": ("apache", ["Apache License, Version 2.0", "Apache License 2.0"]),
+    "GPL-2.0": ("gnu", ["GNU General Public License, version 2", "GNU General Public License v2.0"]),
+    "GPL-3.0": ("gnu", ["GNU General Public License, version 3", "GNU General Public License v3.0"]),
+    "LGPL-2.1": ("lesser", ["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1"]),
+    "LGPL-3.0": ("lesser", ["GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0"]),
+    "AGPL-3.0": ("affero", ["GNU Affero General Public License, version 3", "GNU Affero General Public License v3.0"]),
+    "MPL-2.0": ("mozilla", ["Mozilla Public License, v. 2.0", "Mozilla Public License 2.0"]),
+    "BSD-3-Clause": ("bsd", ["BSD 3-Clause License"]),
+    "CC-BY-4.0": ("by", ["CC BY 4.0"]),
+    "CC-BY-SA-4.0": ("by-sa", ["CC BY-SA 4.0"]),
+    "CC-BY-NC-4.0": ("by-nc", ["CC BY-NC 4.0"]),
 }
+FORMS = ("{}", "Licensed under {}.", "Licensed under the {}.", "Released under the {}.",
+         "This work is licensed under the {}.", "This project is licensed under the {}.",
+         "This project is licensed under the {} - see the LICENSE file for details.",
+         "This Source Code Form is subject to the terms of the {}.")
+OTHER_NOTICES = [
+    ("BSD-3-Clause", "bsd-style", "Use of this source code is governed by a BSD-style license."),
+    ("LicenseRef-AllRightsReserved", "reserved", "All rights reserved."),
+]
+# ``(licence, naming word, text)`` of each notice.
+NOTICES = OTHER_NOTICES + [(license_id, word, form.format(name)) for license_id, (word, names) in NAMES.items()
+                           for name in names for form in FORMS]
 
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the
 GNU {0} as published by the Free Software Foundation, either version {1} of the License, or (at your option) any
@@ -64,7 +79,8 @@ the MPL was not distributed with this file, You can obtain one at https://mozill
 file.""",
 }
 
-_SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+-]+(?: (?:OR|AND|WITH) [\w.+-]+)*)")
+_SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?: (?:OR|AND|WITH) \(*[\w.+-]+\)*)*)")
+_IN_BRACKETS = re.compile(r"\(([^()]*)\)")
 _LEADING_COMMENT = re.compile(r"(?:\s++|/\*.*?\*/|<!--.*?-->|\"{3}.*?\"{3}|(?:#|//|--|;|%)[^\n]*+)*+", re.DOTALL)
 _WORD = re.compile(r"[a-z]+(?:-[a-z]+)*|[0-9]+(?:\.[0-9]+)*")
 
@@ -73,7 +89,8 @@ def words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
-VOCABULARY = frozenset(word for notice in NOTICES.values() for word in words(notice))
+VOCABULARY = frozenset(word for _, _, notice in NOTICES for word in words(notice))
+NAMING_WORDS = frozenset(word for _, word, _ in NOTICES)
 
 
 class LicenseTexts:
@@ -136,7 +153,7 @@ class Notices:
     def __init__(self, n_files: int, counts: dict[str, int]):
         self.weights = {word: math.log((1 + n_files) / (1 + counts.get(word, 0))) + 1 for word in VOCABULARY}
         self.unknown = math.log(1 + n_files) + 1  # of words that no notice has
-        self.vectors = {name: self.vector(words(notice)) for name, notice in NOTICES.items()}
+        self.vectors = [(name, word, self.vector(words(notice))) for name, word, notice in NOTICES]
 
     def vector(self, line: list[str]) -> dict[str, float]:
         raw = {word: n * self.weights.get(word, self.unknown) for word, n in Counter(line).items()}
@@ -147,7 +164,8 @@ class Notices:
         """The licence that a text names or comes closest to, and its cosine."""
         text = text or ""
         if named := _SPDX.search(text):
-            return named[1], 1.0
+            whole = _IN_BRACKETS.fullmatch(named[1])
+            return whole[1] if whole else named[1], 1.0
         lines = [words(line) for line in text.split("\n")]
         comment = [words(line) for line in _LEADING_COMMENT.match(text)[0].split("\n")]
         found = max(license_texts().best(lines), license_texts().best(comment), key=lambda pair: pair[0])
@@ -158,11 +176,11 @@ class Notices:
 
     def best_of_line(self, own: list[str]) -> tuple[float, str | None]:
         # A line with few words of the notices is too far from all of them.
-        if 2 * sum(word in VOCABULARY for word in own) <= len(own):
+        if NAMING_WORDS.isdisjoint(own) or 2 * sum(word in VOCABULARY for word in own) <= len(own):
             return 0.0, None
         vector = self.vector(own)
         return max(((sum(x * vector.get(word, 0.0) for word, x in notice.items()), name)
-                    for name, notice in self.vectors.items()), key=lambda pair: pair[0])
+                    for name, naming, notice in self.vectors if naming in vector), key=lambda pair: pair[0])
 
 
 def scan_licenses(files: DataFrame, id_column: str = "doc_id", path_column: str = "path",

@@ -149,6 +149,32 @@ def test_licenses_come_from_the_nearest_directory(spark):
                    5: ("Apache-2.0", "a/b/COPYING"), 6: ("MIT", "a")}
 
 
+@pytest.mark.parametrize("text, name", [
+    ("This project is licensed under the MIT License", "MIT"), ("# MIT License\n\nCopyright (c) 2020 Some Person", "MIT"),
+    ("## License\nThis project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.", "MIT"),
+    ("Apache License 2.0", "Apache-2.0"), ("Licensed under the GNU General Public License v2.0", "GPL-2.0"),
+    ("// SPDX-License-Identifier: (GPL-2.0 OR MIT)", "GPL-2.0 OR MIT"),
+    ("/* SPDX-License-Identifier: (GPL-2.0 WITH Linux-syscall-note) OR MIT */", "(GPL-2.0 WITH Linux-syscall-note) OR MIT"),
+    ("Released under the license.", None), ("Version 2.0", None), ("He went to MIT by train.", None)])
+def test_short_licence_notices(text, name):
+    assert Notices(1000, {}).best(text)[0] == Notices(1000, {"the": 900, "license": 300, "mit": 100}).best(text)[0] == name
+
+
+def test_directories_inherit_like_a_search_upwards(spark):
+    rng, notices = random.Random(3), ["Released under the MIT License.", "Apache License 2.0", "no notice", None]
+    paths = {"/".join([*rng.choices("ab", k=rng.randrange(5)), rng.choice(["LICENSE", "x.py", "y.py"])]) for _ in range(80)}
+    files = [(i, path, rng.choice(notices)) for i, path in enumerate(sorted(paths))]
+    own = {path: {notices[0]: "MIT", notices[1]: "Apache-2.0"}.get(text) for _, path, text in files}
+
+    def search(path):
+        parts = path.split("/")[:-1]
+        above = ["/".join([*parts[:n], "LICENSE"]) for n in range(len(parts), -1, -1)]
+        return own[path] or next((own[file] for file in above if own.get(file)), None)
+
+    found = scan_licenses(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()
+    assert {r.path: r.license for r in found} == {path: search(path) for path in own}
+
+
 def test_licences_are_known_by_their_texts_and_headers():
     notices = Notices(1000, {})
     for file in (resources.files("ledgerscope.llm") / "license_texts").iterdir():
