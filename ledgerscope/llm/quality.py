@@ -35,7 +35,8 @@ CLASS_DIVERGENCE = 0.04
 WORD_DIVERGENCE = 0.12
 
 # The standard deviations by which a short text may exceed the mean of random samples of its length.
-SAMPLE_DEVIATIONS = 3
+# Words of real texts come in clusters: 99 of 100 passages of 50 or 75 words from English manual pages stay within 6.
+SAMPLE_DEVIATIONS = 6
 
 # Shares of the characters: small and uncased letters, capitals, digits, white space, punctuation,
 # other symbols. First in articles of the Universal Declaration of Human Rights, then in the manual
