@@ -9,6 +9,10 @@ them are the same whichever comes first. ``clean_table`` therefore filters
 before it deduplicates, so the deduplicating shuffle only moves rows that
 survive; ``cleaning_stage_counts`` still reports every stage in the stated
 order from one aggregation.
+
+Hardly any of the wide rows repeat, so equal rows are brought together before they
+are grouped. Grouping first, where the rows happen to lie, would hold nearly all
+rows of a task in memory and leave as many to shuffle.
 """
 
 from __future__ import annotations
@@ -52,6 +56,11 @@ def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.drop(*names)
 
 
+def equal_rows_together(df: DataFrame) -> DataFrame:
+    """``df`` shuffled so that equal rows lie in one partition (nulls compare equal)."""
+    return df.repartition(*df.columns)
+
+
 def deduplicate(df: DataFrame) -> DataFrame:
     """Whole-row distinct (nulls compare equal)."""
     return df.dropDuplicates()
@@ -126,11 +135,10 @@ def cleaning_stage_counts(star: DataFrame, columns: Sequence[str] = ANALYSIS_COL
                           tokens: Sequence[str] = (PLACEHOLDER,)) -> DataFrame:
     """Row counts after each cleaning stage, from one shuffle.
 
-    The wide rows are grouped by the analysis columns (partial aggregation
-    collapses repeats before the shuffle); each distinct row then counts once
-    for the later stages and its multiplicity counts for the first.
+    The wide rows are grouped by the analysis columns; each distinct row then
+    counts once for the later stages and its multiplicity counts for the first.
     """
-    kept = select_columns(star, columns)
+    kept = equal_rows_together(select_columns(star, columns))
     groups = kept.groupBy(*kept.columns).agg(F.count(F.lit(1)).alias("_rows"))
     no_null = ~any_null(kept)
     clean = no_null & ~any_placeholder(kept, tokens)

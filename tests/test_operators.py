@@ -10,7 +10,12 @@ from hypothesis import strategies as st
 
 from ledgerscope.functions.formatting import fixed_decimal_label
 from ledgerscope.functions.numeric import rint_round
-from ledgerscope.operators.cleaning import clean_table, drop_placeholders, sentinel_to_null
+from ledgerscope.operators.cleaning import (
+    clean_table,
+    cleaning_stage_counts,
+    drop_placeholders,
+    sentinel_to_null,
+)
 from ledgerscope.operators.density import kde_curves
 from ledgerscope.operators.histogram import histogram
 from ledgerscope.operators.stats import box_stats, covariance_matrix, mahalanobis, winsorize
@@ -179,3 +184,16 @@ def test_distance_is_null_without_an_inverse(spark):
         got = mahalanobis(df, ["a", "b", "c"]).collect()
         assert len(got) == len(data) and all(row.distance is None for row in got)
     assert mahalanobis(df.limit(0), ["a", "b", "c"]).collect() == []
+
+
+def grouped_before_shuffle(df):
+    """Whether rows are grouped before the shuffle that brings equal ones together."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "Aggregate" in plan.rsplit("Exchange hashpartitioning", 1)[1]
+
+
+def test_stage_counts_bring_equal_rows_together_first(spark):
+    rows = [("a", 1), ("a", 1), (None, 1), (None, 1), ("N/A", 2), ("b", 3)]
+    counts = cleaning_stage_counts(spark.createDataFrame(rows, "name string, n int"), ["name", "n"])
+    assert [r.row_count for r in counts.orderBy("stage_order").collect()] == [6, 4, 3, 2]
+    assert not grouped_before_shuffle(counts)
