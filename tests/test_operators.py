@@ -14,6 +14,7 @@ from ledgerscope.operators.cleaning import (
     clean_table,
     cleaning_stage_counts,
     drop_placeholders,
+    duplicate_rows,
     sentinel_to_null,
 )
 from ledgerscope.operators.density import kde_curves
@@ -197,3 +198,9 @@ def test_stage_counts_bring_equal_rows_together_first(spark):
     counts = cleaning_stage_counts(spark.createDataFrame(rows, "name string, n int"), ["name", "n"])
     assert [r.row_count for r in counts.orderBy("stage_order").collect()] == [6, 4, 3, 2]
     assert not grouped_before_shuffle(counts)
+
+
+def test_duplicate_rows_bring_equal_rows_together_first(spark):
+    found = duplicate_rows(spark.createDataFrame([("a", 1), ("a", 1), (None, 1), (None, 1), ("b", 3)], "name string, n int"), ["name", "n"])
+    assert sorted(map(str, found.collect())) == ["Row(name='a', n=1, occurrences=2)", "Row(name=None, n=1, occurrences=2)"]
+    assert not grouped_before_shuffle(found)
