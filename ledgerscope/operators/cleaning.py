@@ -63,7 +63,7 @@ def equal_rows_together(df: DataFrame) -> DataFrame:
 
 def deduplicate(df: DataFrame) -> DataFrame:
     """Whole-row distinct (nulls compare equal)."""
-    return df.dropDuplicates()
+    return equal_rows_together(df).dropDuplicates()
 
 
 def text_columns(df: DataFrame) -> list[str]:

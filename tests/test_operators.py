@@ -13,6 +13,7 @@ from ledgerscope.functions.numeric import rint_round
 from ledgerscope.operators.cleaning import (
     clean_table,
     cleaning_stage_counts,
+    deduplicate,
     drop_placeholders,
     duplicate_rows,
     sentinel_to_null,
@@ -204,3 +205,9 @@ def test_duplicate_rows_bring_equal_rows_together_first(spark):
     found = duplicate_rows(spark.createDataFrame([("a", 1), ("a", 1), (None, 1), (None, 1), ("b", 3)], "name string, n int"), ["name", "n"])
     assert sorted(map(str, found.collect())) == ["Row(name='a', n=1, occurrences=2)", "Row(name=None, n=1, occurrences=2)"]
     assert not grouped_before_shuffle(found)
+
+
+def test_deduplicating_brings_equal_rows_together_first(spark):
+    once = deduplicate(spark.createDataFrame([("a", 1), ("a", 1), (None, 1), (None, 1), ("b", 3)], "name string, n int"))
+    assert sorted(map(str, once.collect())) == ["Row(name='a', n=1)", "Row(name='b', n=3)", "Row(name=None, n=1)"]
+    assert not grouped_before_shuffle(once)
