@@ -68,6 +68,13 @@ def test_all_double_payments_are_found(spark):
     assert double_payments.double_payments(payments.limit(0)).count() == 0
 
 
+def test_payments_are_shuffled_once_to_find_double_ones(spark):
+    rows = [(f"P{i}", dt.date(2024, 2, 20), 100, "abab") for i in range(5)]
+    payments = spark.createDataFrame(rows, "source_key string, payment_date date, payment_amount int, customer_name string")
+    plan = double_payments.double_payments(payments)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_payers_of_any_period_are_within_five_percent(spark, folder):
     paid = reference_sql()["customer_retention"].split(", started")[0] + " SELECT month, source_customer_key FROM paid"
