@@ -56,14 +56,16 @@ def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.drop(*names)
 
 
-def equal_rows_together(df: DataFrame) -> DataFrame:
-    """``df`` shuffled so that equal rows lie in one partition (nulls compare equal)."""
-    return df.repartition(*df.columns)
+def equal_rows_together(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``df`` shuffled so that rows equal in ``columns`` (default: all) lie in one
+    partition (nulls compare equal)."""
+    return df.repartition(*(columns or df.columns))
 
 
-def deduplicate(df: DataFrame) -> DataFrame:
-    """Whole-row distinct (nulls compare equal)."""
-    return equal_rows_together(df).dropDuplicates()
+def deduplicate(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row for each combination of ``columns`` (default: all; nulls compare equal)."""
+    columns = list(columns or df.columns)
+    return equal_rows_together(df, columns).dropDuplicates(columns)
 
 
 def text_columns(df: DataFrame) -> list[str]:

@@ -20,7 +20,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscope.operators.cleaning import ANALYSIS_COLUMNS
+from ledgerscope.operators.cleaning import ANALYSIS_COLUMNS, deduplicate
 from ledgerscope.operators.filters import known_year
 from ledgerscope.operators.joins import payments_star
 from ledgerscope.operators.params import as_literals
@@ -147,7 +147,7 @@ def clean_payments_stream(spark: SparkSession, source_dir: str, output_dir: str
     for the deduplication, so it covers all batches, also after a restart."""
     wide = _wide(spark, source_dir)
     return _partial_result(spark, source_dir, output_dir, "clean_payments", max_files_per_trigger,
-                           lambda batch: analysis.clean(wide(batch)), lambda parts: parts.dropDuplicates(list(ANALYSIS_COLUMNS)))
+                           lambda batch: analysis.clean(wide(batch)), lambda parts: deduplicate(parts, ANALYSIS_COLUMNS))
 
 
 def payment_quarantine_stream(spark: SparkSession, source_dir: str, output_dir: str | None = None,

@@ -211,3 +211,9 @@ def test_deduplicating_brings_equal_rows_together_first(spark):
     once = deduplicate(spark.createDataFrame([("a", 1), ("a", 1), (None, 1), (None, 1), ("b", 3)], "name string, n int"))
     assert sorted(map(str, once.collect())) == ["Row(name='a', n=1)", "Row(name='b', n=3)", "Row(name=None, n=1)"]
     assert not grouped_before_shuffle(once)
+
+
+def test_deduplicating_by_some_columns_leaves_the_others_as_they_are(spark):
+    once = deduplicate(spark.createDataFrame([("a", -0.0), ("a", -0.0), (None, 1.5), (None, 1.5)], "name string, x double"), ["name"])
+    assert sorted(map(str, once.collect())) == ["Row(name='a', x=-0.0)", "Row(name=None, x=1.5)"]
+    assert not grouped_before_shuffle(once)

@@ -11,6 +11,7 @@ from ledgerscope.plans import analysis, audits, reports
 from ledgerscope.sources import parts
 from ledgerscope.streaming import jobs
 from tests.support import assert_same_rows, sf_dir
+from tests.test_operators import grouped_before_shuffle
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +49,11 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, split_warehouse, st
     assert_same_rows(again, expected)
 
 
+def test_clean_rows_of_all_batches_are_brought_together_before_deduplicating(spark, split_warehouse):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert not grouped_before_shuffle(jobs.clean_payments_stream(spark, split_warehouse, output_dir=out))
+
+
 @pytest.mark.parametrize("files_at_once", [None, 2, 1])
 def test_daily_totals_and_late_payments_hold_every_payment(spark, split_warehouse, files_at_once):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
